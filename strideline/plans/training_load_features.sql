@@ -1,0 +1,29 @@
+-- Daily training-load features: zero-filled load, trailing row sums and workload ratios.
+-- uses: regime_labels
+WITH b AS (
+  SELECT subject_id, activity_date, regime_hrv, regime_resting_hr, average_hrv, lowest_heart_rate, readiness_score,
+    coalesce(workout_count, 0) AS workout_count, coalesce(total_distance_meters, 0.0) AS distance_m,
+    coalesce(total_elapsed_time, 0) AS elapsed_sec, coalesce(total_kilojoules, 0.0) AS kilojoules,
+    CAST(CASE WHEN coalesce(workout_count, 0) > 0 THEN 1 ELSE 0 END AS INTEGER) AS is_workout_day
+  FROM regime_labels
+), s AS (
+  SELECT *,
+    sum(distance_m) OVER w7 AS distance_7d, CAST(sum(elapsed_sec) OVER w7 AS BIGINT) AS elapsed_7d,
+    sum(kilojoules) OVER w7 AS kj_7d, CAST(sum(is_workout_day) OVER w7 AS BIGINT) AS workout_days_7d,
+    sum(distance_m) OVER w14 AS distance_14d, CAST(sum(elapsed_sec) OVER w14 AS BIGINT) AS elapsed_14d,
+    sum(kilojoules) OVER w14 AS kj_14d, CAST(sum(is_workout_day) OVER w14 AS BIGINT) AS workout_days_14d,
+    sum(distance_m) OVER w28 AS distance_28d, CAST(sum(elapsed_sec) OVER w28 AS BIGINT) AS elapsed_28d,
+    CAST(sum(is_workout_day) OVER w28 AS BIGINT) AS workout_days_28d,
+    CAST(count(*) OVER w28 AS BIGINT) AS rows_in_28d_window
+  FROM b
+  WINDOW w7 AS (PARTITION BY subject_id ORDER BY activity_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+         w14 AS (PARTITION BY subject_id ORDER BY activity_date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW),
+         w28 AS (PARTITION BY subject_id ORDER BY activity_date ROWS BETWEEN 27 PRECEDING AND CURRENT ROW)
+)
+SELECT subject_id, activity_date, regime_hrv, regime_resting_hr, average_hrv, lowest_heart_rate, readiness_score,
+  workout_count, distance_m, elapsed_sec, kilojoules, is_workout_day, distance_7d, elapsed_7d, kj_7d, workout_days_7d,
+  distance_14d, elapsed_14d, kj_14d, workout_days_14d, distance_28d, elapsed_28d, workout_days_28d, rows_in_28d_window,
+  CASE WHEN rows_in_28d_window = 28 AND distance_28d > 0 THEN (distance_7d / 7.0) / (distance_28d / 28.0) END AS acwr_distance,
+  CASE WHEN rows_in_28d_window = 28 AND elapsed_28d > 0
+       THEN (CAST(elapsed_7d AS DOUBLE) / 7.0) / (CAST(elapsed_28d AS DOUBLE) / 28.0) END AS acwr_elapsed
+FROM s
