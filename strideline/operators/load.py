@@ -215,3 +215,42 @@ def cohort_pre_transition_percentiles(described: DataFrame) -> DataFrame:
         "mean_percentile",
         F.coalesce("n_top_decile", F.lit(0).cast("bigint")).alias("n_top_decile"),
     )
+
+
+PERMUTATION_SCHEMA = (
+    "subject_id bigint, feature string, comparison_to string, observed_diff double, p_value double, "
+    "n_pre bigint, n_comparison bigint"
+)
+TRANSITION_GROUPS = {PRE_HRV: (PRE_HRV,), PRE_RHR: (PRE_RHR,), PRE_COMBINED: (PRE_HRV, PRE_RHR)}
+
+
+def permutation_grid(labels: DataFrame, n_draws: int = 10_000, seed: int = 42) -> DataFrame:
+    """Permutation tests of pre-transition load against the comparison windows:
+    six features by three transition groups per subject.
+
+    One Arrow group per (subject, feature) holds that subject's daily values,
+    so group size is bounded by the days of one subject.  Values are ordered by
+    date before drawing and every test is seeded from (seed, subject, feature,
+    group), so results do not depend on partitioning or task order."""
+    import pandas as pd
+
+    from .stats.permutation import permutation_test, stable_seed
+
+    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+        import numpy as np
+
+        subject, feature = int(key[0]), key[1]
+        vals = pdf[pdf["value"].notna()].sort_values(["activity_date", "window_label"])
+        comp = vals.loc[vals["window_label"] == COMPARISON, "value"].to_numpy(dtype=float)
+        rows = []
+        for group, members in TRANSITION_GROUPS.items():
+            pre = vals.loc[vals["window_label"].isin(members), "value"].to_numpy(dtype=float)
+            rng = np.random.default_rng(stable_seed(seed, subject, feature, group))
+            diff, p = permutation_test(pre, comp, n_draws, rng)
+            rows.append((subject, feature, group, diff, p, len(pre), len(comp)))
+        return pd.DataFrame(rows, columns=["subject_id", "feature", "comparison_to", "observed_diff", "p_value",
+                                           "n_pre", "n_comparison"])
+
+    return (long_features(labels)
+            .groupBy("subject_id", "feature")
+            .applyInPandas(run, PERMUTATION_SCHEMA))

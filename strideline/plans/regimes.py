@@ -61,32 +61,3 @@ def signal_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return regimes.series_profile(daily_summary_frame(spark, data_dir))
-
-
-def window_labels_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    marked = RawTables(spark, data_dir).marked_changes
-    return load.label_windows(features_frame(spark, data_dir), marked)
-
-
-def window_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return window_labels_frame(spark, data_dir)
-
-
-def window_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load.window_label_counts(window_labels_frame(spark, data_dir))
-
-
-def pre_transition_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load.pre_transition_features(window_labels_frame(spark, data_dir))
-
-
-def describe_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load.describe_comparison(window_labels_frame(spark, data_dir))
-
-
-def feature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load.feature_histogram(window_labels_frame(spark, data_dir))
-
-
-def cohort_pre_transition_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load.cohort_pre_transition_percentiles(describe_comparison(spark, data_dir))

@@ -4,7 +4,9 @@ independent checks of the Spark jobs.
 Each statement is a ``.sql`` file beside the job that computes it, written
 against views named after the raw tables.  A header line
 ``-- uses: a, b`` names other statements whose results the file reads as
-tables; :func:`reference_sql` inlines them as common table expressions.
+tables; :func:`reference_sql` inlines them as common table expressions.  A
+line ``-- needs: t`` names a table the statement reads that is itself the
+output of a job with no SQL statement (such as the change-points).
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import re
 from importlib import resources
 
 _USES = re.compile(r"^--\s*uses:\s*(.+)$", re.MULTILINE)
+_NEEDS = re.compile(r"^--\s*needs:\s*(.+)$", re.MULTILINE)
 _PACKAGES = ("strideline.plans",)
 
 
@@ -33,6 +36,24 @@ def available() -> list[str]:
     return sorted(names)
 
 
+def needed_tables(name: str) -> list[str]:
+    """Tables beyond the raw ones that the statement (or a dependency) reads,
+    such as change-points computed by a job that SQL cannot state."""
+    out: list[str] = []
+    for n in [name, *_all_deps(name)]:
+        m = _NEEDS.search(_raw_text(n))
+        for t in (m.group(1).split(",") if m else []):
+            if t.strip() not in out:
+                out.append(t.strip())
+    return out
+
+
+def _all_deps(name: str) -> list[str]:
+    seen: list[str] = []
+    _ordered_deps(name, seen)
+    return seen
+
+
 def _deps(name: str) -> list[str]:
     m = _USES.search(_raw_text(name))
     return [d.strip() for d in m.group(1).split(",")] if m else []

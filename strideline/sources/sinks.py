@@ -62,3 +62,15 @@ def write_csv(df: DataFrame, study: str, name: str) -> str:
 def write_quarantine(df: DataFrame, name: str) -> None:
     """Record rejected input (``file_name``, ``reason``) for audit."""
     df.write.mode("append").parquet(output_path(df.sparkSession, "quarantine", name))
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to a fresh folder of the shared output
+    location and read it back.  Used where a costly result (such as the
+    change-points, computed in Python workers) feeds several outputs: the
+    work runs once and the lineage is cut, so a lost executor re-reads the
+    table instead of recomputing it."""
+    spark = df.sparkSession
+    path = output_path(spark, "work", f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

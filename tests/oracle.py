@@ -11,12 +11,15 @@ import duckdb
 import pandas as pd
 
 
-def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
+def duckdb_frame(sql: str, data_dir: str, extra: dict | None = None) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for name, frame in (extra or {}).items():
+        con.register(f"{name}_frame", frame)
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM {name}_frame")
     return con.execute(sql).fetchdf()
 
 
@@ -60,11 +63,11 @@ def _close(a, b, rel=1e-9, abs_=1e-9):
     return a == b
 
 
-def assert_same_rows(spark_df, sql: str, data_dir: str, rel: float = 1e-9) -> int:
+def assert_same_rows(spark_df, sql: str, data_dir: str, rel: float = 1e-9, extra: dict | None = None) -> int:
     """Assert the Spark DataFrame and the DuckDB statement return the same
     multiset of rows over the same columns; returns the row count."""
     got = spark_df.toPandas()
-    want = duckdb_frame(sql, data_dir)
+    want = duckdb_frame(sql, data_dir, extra)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     cols = list(got.columns)
     g = sorted(rows_of(got, cols), key=_key)

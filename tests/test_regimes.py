@@ -1,6 +1,6 @@
 import pytest
 
-from strideline.plans import regimes
+from strideline.plans import loadstudy, regimes
 from strideline.reference_sql import reference_sql
 
 from .oracle import assert_same_rows
@@ -8,6 +8,8 @@ from .oracle import assert_same_rows
 QUERIES = [
     "regime_labels", "training_load_features", "regime_dashboard_extract", "dashboard_measures", "regime_shift",
     "regime_summary", "baseline_disagreement", "acwr_exposure", "signal_series", "series_profile",
+]
+LOAD_QUERIES = [
     "window_labels", "window_label_counts", "pre_transition_features", "describe_comparison", "feature_histogram",
     "cohort_pre_transition_percentiles",
 ]
@@ -16,6 +18,12 @@ QUERIES = [
 @pytest.mark.parametrize("name", QUERIES)
 def test_regime_and_load_queries_match_sql(spark, sf001, name):
     df = getattr(regimes, name)(spark, sf001)
+    assert assert_same_rows(df, reference_sql(name), sf001) > 0
+
+
+@pytest.mark.parametrize("name", LOAD_QUERIES)
+def test_load_queries_match_sql(spark, sf001, name):
+    df = getattr(loadstudy, name)(spark, sf001)
     assert assert_same_rows(df, reference_sql(name), sf001) >= 0
 
 
@@ -23,5 +31,5 @@ def test_regime_and_load_queries_match_sql(spark, sf001, name):
 def test_load_study_queries_match_sql_with_transitions(spark, sf01, name):
     # sf0.01 marks no change-point inside a series, so the pre-transition rows
     # are checked on the larger tables.
-    df = getattr(regimes, name)(spark, sf01)
+    df = getattr(loadstudy, name)(spark, sf01)
     assert assert_same_rows(df, reference_sql(name), sf01) > 0
