@@ -59,9 +59,12 @@ def write_csv(df: DataFrame, study: str, name: str) -> str:
     return path
 
 
-def write_quarantine(df: DataFrame, name: str) -> None:
-    """Record rejected input (``file_name``, ``reason``) for audit."""
-    df.write.mode("append").parquet(output_path(df.sparkSession, "quarantine", name))
+def write_quarantine(df: DataFrame, name: str) -> str:
+    """Record rejected input (``file_name``, ``reason``) of one run for audit,
+    in a new folder per run; returns the folder."""
+    path = new_snapshot_path(df.sparkSession, name).replace("/snapshots/", "/quarantine/", 1)
+    df.write.mode("errorifexists").parquet(path)
+    return path
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

@@ -46,5 +46,4 @@ def sf0001():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    return os.path.join(os.path.dirname(_data_root().rstrip("/")), "testdata", "odd") \
-        if not os.path.isdir(os.path.join(_data_root(), "odd")) else os.path.join(_data_root(), "odd")
+    return os.path.join(_data_root(), "odd")
