@@ -55,16 +55,20 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 class RawTables:
-    """Lazy access to the raw tables of one data folder."""
+    """Lazy access to the raw tables of one data folder; ``overrides`` replaces
+    some of them (for example by freshly loaded snapshots)."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.overrides = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_SCHEMAS:
-            return read_table(self.spark, self.data_dir, name)
+            return self.table(name)
         raise AttributeError(name)
 
     def table(self, name: str) -> DataFrame:
+        if name in self.overrides:
+            return conform(self.overrides[name], name)
         return read_table(self.spark, self.data_dir, name)
