@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ship_package
 from .windows import trailing_rows
 
 FEATURES = ["distance_14d", "elapsed_14d", "kj_14d", "workout_days_14d", "acwr_distance", "acwr_elapsed"]
@@ -251,6 +252,7 @@ def permutation_grid(labels: DataFrame, n_draws: int = 10_000, seed: int = 42) -
         return pd.DataFrame(rows, columns=["subject_id", "feature", "comparison_to", "observed_diff", "p_value",
                                            "n_pre", "n_comparison"])
 
+    ship_package(labels.sparkSession)
     return (long_features(labels)
             .groupBy("subject_id", "feature")
             .applyInPandas(run, PERMUTATION_SCHEMA))

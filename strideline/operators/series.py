@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ship_package
 from .stats import changepoint, stationarity
 
 SERIES_KEYS = ["subject_id", "signal"]
@@ -40,6 +41,7 @@ def change_points(series: DataFrame, penalty: float = 10.0, min_size: int = 14)
             "cp_date": pd.Series([dates[i] for i in ends], dtype="object"),
         })
 
+    ship_package(series.sparkSession)
     return (series.select("subject_id", "signal", "activity_date", "value")
             .groupBy(*SERIES_KEYS).applyInPandas(per_series, CHANGE_POINT_SCHEMA))
 
@@ -69,6 +71,7 @@ def stationarity_tests(series: DataFrame) -> DataFrame:
             "kpss_p": [k[1] if k else None],
         })
 
+    ship_package(series.sparkSession)
     tested = (series.select("subject_id", "signal", "activity_date", "value")
               .groupBy(*SERIES_KEYS).applyInPandas(per_series, STATIONARITY_SCHEMA))
     adf_reject = F.col("adf_p") < 0.05

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ..session import ship_package
 from .common import new_state_dir, read_batches, stream_source, write_batch
 
 SERIES_SCHEMA = "subject_id bigint, signal string, activity_date date, value double"
@@ -80,6 +81,7 @@ def run_stream(spark: SparkSession, source: str, state_dir: str, max_files_per_t
     reader = spark.readStream.schema(SERIES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    ship_package(spark)
     rows = reader.parquet(stream_source(spark, source))
     verdicts = rows.groupBy("subject_id", "signal").applyInPandasWithState(
         _update, VERDICT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
