@@ -122,55 +122,58 @@ def long_features(labels: DataFrame) -> DataFrame:
 
 def describe_comparison(labels: DataFrame) -> DataFrame:
     """Per subject and feature: the comparison distribution's summary, the
-    pre-transition values and their percentile ranks within it."""
+    pre-transition values and their percentile ranks within it.
+
+    The pre-transition values are put on every row of their (subject,
+    feature) group with window aggregates, and the group is then aggregated on
+    the same keys, so one shuffle serves both steps and no self-join is
+    needed."""
     long = long_features(labels)
-    comp = F.col("window_label") == COMPARISON
-    cv = F.when(comp, F.col("value"))
-    summary = long.groupBy("subject_id", "feature").agg(
-        F.count(cv).alias("comparison_n"),
+    group = Window.partitionBy("subject_id", "feature")
+    is_comp = F.col("window_label") == COMPARISON
+
+    def earliest(label: str):
+        hit = F.col("window_label") == label
+        return F.min_by(F.when(hit, F.struct("value")), F.when(hit, F.col("activity_date"))).over(group)["value"]
+
+    probed = long.select("*", earliest(PRE_HRV).alias("pre_hrv_value"), earliest(PRE_RHR).alias("pre_rhr_value"))
+    cv = F.when(is_comp, F.col("value"))
+    n = F.count(cv)
+
+    def pct(probe: str):
+        le = F.count(F.when(is_comp & (F.col("value") <= F.col(probe)), 1))
+        return F.when(F.first(probe).isNotNull() & (n > 0), 100.0 * le / n)
+
+    return probed.groupBy("subject_id", "feature").agg(
+        n.alias("comparison_n"),
         F.avg(cv).alias("comparison_mean"),
         F.median(cv).alias("comparison_median"),
         F.stddev_samp(cv).alias("comparison_std"),
         F.min(cv).alias("comparison_min"),
         F.max(cv).alias("comparison_max"),
-        F.min_by(F.when(F.col("window_label") == PRE_HRV, F.struct("value")),
-                 F.when(F.col("window_label") == PRE_HRV, F.col("activity_date")))["value"].alias("pre_hrv_value"),
-        F.min_by(F.when(F.col("window_label") == PRE_RHR, F.struct("value")),
-                 F.when(F.col("window_label") == PRE_RHR, F.col("activity_date")))["value"].alias("pre_rhr_value"),
-    )
-    # Percentile ranks: count comparison values at or below each probe.  The
-    # probes are one value per (subject, feature), so this is a keyed join.
-    probes = summary.select("subject_id", "feature", "pre_hrv_value", "pre_rhr_value")
-    comp_vals = long.filter(comp & F.col("value").isNotNull()).select("subject_id", "feature", "value")
-    ranks = (comp_vals.join(probes, ["subject_id", "feature"])
-             .groupBy("subject_id", "feature")
-             .agg(F.count(F.when(F.col("value") <= F.col("pre_hrv_value"), 1)).alias("hrv_le"),
-                  F.count(F.when(F.col("value") <= F.col("pre_rhr_value"), 1)).alias("rhr_le")))
-    out = summary.join(ranks, ["subject_id", "feature"], "left")
-    n = F.col("comparison_n")
-
-    def pct(value_col: str, le_col: str):
-        return F.when(F.col(value_col).isNotNull() & (n > 0), 100.0 * F.col(le_col) / n)
-
-    return out.select(
-        "subject_id", "feature", "comparison_n", "comparison_mean", "comparison_median", "comparison_std",
-        "comparison_min", "comparison_max",
-        "pre_hrv_value", pct("pre_hrv_value", "hrv_le").alias("pre_hrv_percentile"),
-        "pre_rhr_value", pct("pre_rhr_value", "rhr_le").alias("pre_rhr_percentile"),
+        F.first("pre_hrv_value").alias("pre_hrv_value"),
+        pct("pre_hrv_value").alias("pre_hrv_percentile"),
+        F.first("pre_rhr_value").alias("pre_rhr_value"),
+        pct("pre_rhr_value").alias("pre_rhr_percentile"),
     )
 
 
 def feature_histogram(labels: DataFrame, bins: int = 20) -> DataFrame:
     """Equal-width bins of each feature's comparison values per subject; every
-    bin is listed, empty ones with n = 0, and the top bin includes the maximum."""
+    bin is listed, empty ones with n = 0, and the top bin includes the maximum.
+
+    The range is put on each value with window aggregates and the bin counts
+    are gathered into one array per (subject, feature), all on one
+    partitioning; the array is then exploded into the bin rows."""
     vals = (long_features(labels)
             .filter((F.col("window_label") == COMPARISON) & F.col("value").isNotNull())
             .select("subject_id", "feature", "value"))
-    rng = vals.groupBy("subject_id", "feature").agg(F.min("value").alias("lo0"), F.max("value").alias("hi0"))
-    rng = rng.select(
-        "subject_id", "feature",
-        F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
-        F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
+    group = Window.partitionBy("subject_id", "feature")
+    lo0, hi0 = F.min("value").over(group), F.max("value").over(group)
+    ranged = vals.select(
+        "subject_id", "feature", "value",
+        F.when(lo0 == hi0, lo0 - 0.5).otherwise(lo0).alias("lo"),
+        F.when(lo0 == hi0, hi0 + 0.5).otherwise(hi0).alias("hi"),
     ).withColumn("w", (F.col("hi") - F.col("lo")) / bins)
     # Candidate bin from the division, then nudged by one where rounding put a
     # value on the wrong side of the same edge expressions the output reports.
@@ -181,17 +184,16 @@ def feature_histogram(labels: DataFrame, bins: int = 20) -> DataFrame:
     fixed = (F.when((F.col("b0") > 1) & (F.col("value") < low_edge), F.col("b0") - 1)
              .when((F.col("b0") < bins) & (F.col("value") >= high_edge), F.col("b0") + 1)
              .otherwise(F.col("b0")))
-    binned = (vals.join(rng, ["subject_id", "feature"])
-              .select("subject_id", "feature", "value", "lo", "w", guess.alias("b0"))
-              .select("subject_id", "feature", fixed.alias("bin"))
-              .groupBy("subject_id", "feature", "bin").agg(F.count(F.lit(1)).alias("n")))
-    grid = rng.select("subject_id", "feature", "lo", "w",
-                      F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    return (grid.join(binned, ["subject_id", "feature", "bin"], "left")
-            .select("subject_id", "feature", "bin",
-                    (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("bin_low"),
-                    (F.col("lo") + F.col("bin") * F.col("w")).alias("bin_high"),
-                    F.coalesce("n", F.lit(0).cast("bigint")).alias("n")))
+    binned = ranged.withColumn("b0", guess).withColumn("bin", fixed)
+    counts = binned.groupBy("subject_id", "feature").agg(
+        F.first("lo").alias("lo"), F.first("w").alias("w"),
+        F.array(*[F.count(F.when(F.col("bin") == b, 1)) for b in range(1, bins + 1)]).alias("counts"))
+    rows = F.posexplode("counts").alias("i", "n")
+    return (counts.select("subject_id", "feature", "lo", "w", rows)
+            .select("subject_id", "feature", (F.col("i") + 1).cast("int").alias("bin"),
+                    (F.col("lo") + F.col("i") * F.col("w")).alias("bin_low"),
+                    (F.col("lo") + (F.col("i") + 1) * F.col("w")).alias("bin_high"),
+                    F.col("n").cast("bigint").alias("n")))
 
 
 def cohort_pre_transition_percentiles(described: DataFrame) -> DataFrame:

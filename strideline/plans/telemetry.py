@@ -50,8 +50,11 @@ def nearest_watch_reading(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_hr_frame(spark: SparkSession, data_dir: str, samples: DataFrame | None = None) -> DataFrame:
+    """Samples with backfilled heart rate.  The samples are read three times
+    (own heart rate, backfill targets, backfilled rows), so they come from the
+    stored sample table rather than re-parsing the channel JSON each time."""
     if samples is None:
-        samples = telemetry.activity_streams(RawTables(spark, data_dir).raw_streams)
+        samples = stored_samples(spark, data_dir)
     nearest = telemetry.nearest_reading(_matches(spark, data_dir, samples))
     return telemetry.streams_with_hr(samples, nearest)
 
