@@ -237,3 +237,45 @@ def cohort_latency_summary(latency: DataFrame) -> DataFrame:
         F.median("latency_days").alias("median_latency_days"),
         F.max("latency_days").alias("max_latency_days"),
     )
+
+
+BOCPD_SCHEMA = (
+    "subject_id bigint, signal string, activity_date date, value double, change_probability double, "
+    "map_run_length bigint, mean_run_length double, prob_run_at_most_7 double"
+)
+
+
+def bocpd_change_probability(series: DataFrame, hazard: float = 1 / 30, burn_in: int = 14) -> DataFrame:
+    """Online Bayesian change-point detection per series: for every day, the
+    probability that a new regime starts that day, the most likely and the
+    expected run length, and the probability that the current regime is at
+    most a week old.
+
+    The Normal-Gamma prior is centred on the mean of the first ``burn_in``
+    values with their variance as scale (one unit of prior weight); the
+    expected regime length ``1 / hazard`` defaults to 30 days."""
+    from .stats import bocpd
+
+    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("activity_date")
+        y = pdf["value"].to_numpy(dtype=float)
+        head = y[:burn_in]
+        mu0 = float(head.mean()) if len(head) else 0.0
+        var0 = float(head.var(ddof=1)) if len(head) > 1 else 0.0
+        beta0 = var0 if var0 > 0 else max(abs(mu0), 1.0) * 1e-2
+        cp, rmap, rmean, upto7 = bocpd.run_length_filter(y, hazard=hazard, mu0=mu0, kappa0=1.0, alpha0=1.0,
+                                                         beta0=beta0)
+        return pd.DataFrame({
+            "subject_id": pdf["subject_id"].astype("int64").to_numpy(),
+            "signal": pdf["signal"].to_numpy(),
+            "activity_date": pdf["activity_date"].to_numpy(),
+            "value": y,
+            "change_probability": cp,
+            "map_run_length": rmap.astype("int64"),
+            "mean_run_length": rmean,
+            "prob_run_at_most_7": upto7,
+        })
+
+    ship_package(series.sparkSession)
+    return (series.select("subject_id", "signal", "activity_date", "value")
+            .groupBy(*SERIES_KEYS).applyInPandas(per_series, BOCPD_SCHEMA))

@@ -116,3 +116,9 @@ def regime_study(spark: SparkSession, data_dir: str) -> DataFrame:
             .join(tests.select(*keys, "verdict"), keys, "left")
             .select("subject_id", "signal", "cp_number", "cp_date", "before_mean", "after_mean", "delta",
                     "pct_change", "direction", "rolling_flag_date", "latency_days", "verdict"))
+
+
+def bocpd_change_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Online change-point probabilities of every signal series, the real-time
+    counterpart of the batch change-point detector."""
+    return series.bocpd_change_probability(series_frame(spark, data_dir))

@@ -60,3 +60,15 @@ def test_permutation_grid_independent_of_partitioning(spark, sf01):
     assert a.equals(b)
     assert len(a) == 18 * labels.select("subject_id").distinct().count()
     assert a["p_value"].notna().any()
+
+
+def test_bocpd_resets_run_length_after_planted_shift(spark):
+    start = dt.date(2025, 1, 1)
+    rows = [(3, "average_hrv", start + dt.timedelta(days=i), (50.0 if i < 60 else 75.0) + (i % 5) * 0.5)
+            for i in range(90)]
+    df = spark.createDataFrame(rows, "subject_id bigint, signal string, activity_date date, value double")
+    out = series.bocpd_change_probability(df).orderBy("activity_date").toPandas()
+    assert len(out) == 90
+    assert out["map_run_length"].iloc[59] >= 50
+    assert out["map_run_length"].iloc[-1] <= 31
+    assert out["change_probability"].between(0, 1).all()

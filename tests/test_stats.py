@@ -149,3 +149,22 @@ def test_permutation_large_group_uses_key_draws():
 def test_empty_side_gives_nulls():
     assert permutation.permutation_test([], [1.0], 100, np.random.default_rng(0)) == (None, None)
     assert permutation.permutation_test([1.0], [], 100, np.random.default_rng(0)) == (None, None)
+
+
+def test_bocpd_log_space_matches_direct_recursion():
+    from strideline.operators.stats import bocpd
+
+    rng = np.random.default_rng(5)
+    y = np.concatenate([rng.normal(50, 3, 20), rng.normal(60, 3, 15)])
+    cp, _, _, _ = bocpd.run_length_filter(y, hazard=1 / 30, mu0=50, beta0=9)
+    direct = bocpd.run_length_filter_direct(y, hazard=1 / 30, mu0=50, beta0=9)
+    assert np.allclose(cp, direct, rtol=1e-9, atol=1e-12)
+
+
+def test_bocpd_long_stable_run_does_not_underflow():
+    from strideline.operators.stats import bocpd
+
+    y = np.concatenate([np.full(600, 50.0) + np.sin(np.arange(600)) * 0.01, np.full(30, 70.0)])
+    cp, rmap, _, _ = bocpd.run_length_filter(y, mu0=50, beta0=1)
+    assert np.isfinite(cp).all()
+    assert rmap[599] == 600 and rmap[-1] <= 31
