@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import daily, regimes, staging, telemetry
+from ..operators.keys import subject_list
 from ..operators.load import training_load_features
 from ..session import output_path
 from ..sources import exports as xml_exports
@@ -30,7 +31,7 @@ def _refresh_exports(raw: RawTables, table: str, rows_fn) -> DataFrame:
     ts = batch_time(exports, "exported_at", None)
     latest = xml_exports.latest_exports(exports)
     new = rows_fn(xml_exports.export_records(latest), ts)
-    kept = raw.table(table).join(latest.select("subject_id"), "subject_id", "left_anti")
+    kept = raw.table(table).join(subject_list(latest), "subject_id", "left_anti")
     return conform(kept.unionByName(conform(new, table)), table)
 
 
@@ -176,6 +177,7 @@ def refresh_daily_incrementally(spark: SparkSession, raw: RawTables, state_dir:
     changed = changed_subjects(old_fp, new_fp)
     if versions and changed.isEmpty():
         return old_mart.select(*INCREMENTAL_COLUMNS)
+    changed = subject_list(changed)
     only = {t: raw.table(t).join(changed, "subject_id", "left_semi") for t in DAILY_INPUTS}
     fresh = daily.daily_health_summary(
         staging.stage_sleep(only["raw_sleep"]), staging.stage_heart_rate(only["raw_heart_rate"]),

@@ -201,3 +201,32 @@ def test_regime_means_use_the_whole_series(spark):
     cps = spark.createDataFrame([(1, "average_hrv", 1, day(1))], series.CHANGE_POINT_SCHEMA)
     (r,) = series.regime_means(s, cps).collect()
     assert (r.before_mean, r.after_mean, r.delta, r.pct_change, r.direction) == (10.0, 8.0, 2.0, 20.0, "↓ DOWN")
+
+
+def test_heart_rate_record_without_value_fails_the_load(spark):
+    from strideline.sources import exports
+
+    # A made-up export with one heart-rate record missing its value.
+    body = ('<?xml version="1.0"?><HealthData>'
+            '<Record type="HKQuantityTypeIdentifierHeartRate" sourceName="W" unit="count/min" '
+            'startDate="2026-01-01 07:00:00 -0600" endDate="2026-01-01 07:00:00 -0600" '
+            'creationDate="2026-01-01 07:00:00 -0600"/></HealthData>')
+    ex = spark.createDataFrame([("exports/1/export.xml", 1, T0, body)], RAW_SCHEMAS["landed_exports"])
+    rows = exports.heart_rate_rows(exports.export_records(ex), F.lit(T0))
+    with pytest.raises(Exception, match="without value"):
+        rows.collect()
+
+
+def test_nested_records_are_not_loaded(spark):
+    from strideline.sources import exports
+
+    # Made-up export: one root record, one record nested in a correlation.
+    body = ('<HealthData><Record type="HKQuantityTypeIdentifierBodyMass" sourceName="S &amp; Co" unit="kg" '
+            'startDate="2026-01-01 07:00:00 -0600" endDate="2026-01-01 07:00:00 -0600" '
+            'creationDate="2026-01-01 07:00:00 -0600" value=""/>'
+            '<Correlation type="C"><Record type="HKQuantityTypeIdentifierBodyMass" sourceName="N" value="1"/>'
+            '</Correlation></HealthData>')
+    ex = spark.createDataFrame([("exports/1/export.xml", 1, T0, body)], RAW_SCHEMAS["landed_exports"])
+    (r,) = exports.body_composition_rows(exports.export_records(ex), F.lit(T0)).collect()
+    assert (r.source, r.value, r.start_date) == ("S & Co", None, dt.datetime(2026, 1, 1, 7))
+    assert r.id == "2026-01-01 07:00:00 -0600_S & Co_HKQuantityTypeIdentifierBodyMass"
