@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ship_package
-from .windows import trailing_rows
+from .windows import trailing_days, trailing_rows
 
 FEATURES = ["distance_14d", "elapsed_14d", "kj_14d", "workout_days_14d", "acwr_distance", "acwr_elapsed"]
 PRE_HRV = "pre_hrv_transition"
@@ -29,8 +29,12 @@ def acwr(acute_sum, chronic_sum, rows, acute: int = 7, chronic: int = 28):
     return F.when(ok, (acute_sum.cast("double") / acute) / (chronic_sum.cast("double") / chronic))
 
 
-def training_load_features(regimes: DataFrame) -> DataFrame:
-    """Zero-filled daily load, trailing row sums and workload ratios."""
+def training_load_features(regimes: DataFrame, frame: str = "rows") -> DataFrame:
+    """Zero-filled daily load, trailing sums and workload ratios.
+
+    ``frame="rows"`` (the default) counts the subject's daily rows, partial
+    windows kept; ``frame="days"`` counts calendar days instead, so days
+    without a row add nothing to a window."""
     base = regimes.select(
         "subject_id", "activity_date", "regime_hrv", "regime_resting_hr", "average_hrv", "lowest_heart_rate",
         "readiness_score",
@@ -40,7 +44,10 @@ def training_load_features(regimes: DataFrame) -> DataFrame:
         F.coalesce("total_kilojoules", F.lit(0.0)).alias("kilojoules"),
     ).withColumn("is_workout_day", F.when(F.col("workout_count") > 0, 1).otherwise(0))
     key, order = ["subject_id"], "activity_date"
-    w7, w14, w28 = (trailing_rows(key, order, n) for n in (7, 14, 28))
+    if frame not in ("rows", "days"):
+        raise ValueError(f"frame must be 'rows' or 'days', not {frame!r}")
+    make = trailing_rows if frame == "rows" else trailing_days
+    w7, w14, w28 = (make(key, order, n) for n in (7, 14, 28))
     out = base.select(
         "*",
         F.sum("distance_m").over(w7).alias("distance_7d"),
@@ -239,7 +246,7 @@ def permutation_grid(labels: DataFrame, n_draws: int = 10_000, seed: int = 42) -
 
     from .stats.permutation import permutation_test, stable_seed
 
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key, pdf):
         import numpy as np
 
         subject, feature = int(key[0]), key[1]

@@ -118,15 +118,45 @@ def rolling_baseline(series: DataFrame, window: int = 30, min_periods: int = 10)
     )
 
 
-def detection_latency(cps: DataFrame, baseline: DataFrame) -> DataFrame:
+def prior_regime_baselines(series: DataFrame, cps: DataFrame) -> DataFrame:
+    """Mean and sample SD of the regime each change-point ends: the values
+    after the previous change-point (or from the series start) up to and
+    including this one."""
+    prev = F.lag("cp_date").over(Window.partitionBy(*SERIES_KEYS).orderBy("cp_date"))
+    c = cps.select("subject_id", "signal", "cp_date", prev.alias("prev_cp"))
+    j = c.join(series, SERIES_KEYS).filter(
+        (F.col("activity_date") <= F.col("cp_date"))
+        & (F.col("prev_cp").isNull() | (F.col("activity_date") > F.col("prev_cp"))))
+    return j.groupBy("subject_id", "signal", "cp_date").agg(
+        F.avg("value").alias("ref_mean"), F.stddev_samp("value").alias("ref_sd"))
+
+
+def detection_latency(cps: DataFrame, baseline: DataFrame, reference: str = "series",
+                      series: DataFrame | None = None) -> DataFrame:
     """Days from each change-point to the first later date whose rolling mean
-    is more than one series SD from the series mean; null when never."""
-    flagged = (baseline
-               .filter(F.col("rolling_mean_30").isNotNull()
-                       & (F.abs(F.col("rolling_mean_30") - F.col("series_mean")) > F.col("series_sd")))
-               .select("subject_id", "signal", F.col("activity_date").alias("flag_date")))
+    is more than one SD from the reference mean; null when never.
+
+    ``reference="series"`` (the default) compares with the mean and SD of the
+    whole series; ``reference="prior_regime"`` with those of the regime the
+    change-point ends (``series`` is then required)."""
     c = cps.select("subject_id", "signal", F.col("cp_date").alias("pelt_cp_date"))
-    first = (c.join(flagged, SERIES_KEYS)
+    rolled = baseline.filter(F.col("rolling_mean_30").isNotNull())
+    if reference == "series":
+        flagged = (rolled
+                   .filter(F.abs(F.col("rolling_mean_30") - F.col("series_mean")) > F.col("series_sd"))
+                   .select("subject_id", "signal", F.col("activity_date").alias("flag_date")))
+        pairs = c.join(flagged, SERIES_KEYS)
+    elif reference == "prior_regime":
+        if series is None:
+            raise ValueError("reference='prior_regime' needs the series")
+        refs = prior_regime_baselines(series, cps).withColumnRenamed("cp_date", "pelt_cp_date")
+        pairs = (c.join(refs, ["subject_id", "signal", "pelt_cp_date"])
+                 .join(rolled.select("subject_id", "signal", F.col("activity_date").alias("flag_date"),
+                                     "rolling_mean_30"), SERIES_KEYS)
+                 .filter(F.abs(F.col("rolling_mean_30") - F.col("ref_mean")) > F.col("ref_sd")))
+    else:
+        raise ValueError(f"reference must be 'series' or 'prior_regime', not {reference!r}")
+    first = (pairs
              .filter(F.col("flag_date") > F.col("pelt_cp_date"))
              .groupBy("subject_id", "signal", "pelt_cp_date")
              .agg(F.min("flag_date").alias("rolling_flag_date")))

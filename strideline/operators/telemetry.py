@@ -111,13 +111,17 @@ def _epoch_micros(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.expr(EPOCH), ts)
 
 
-def watch_readings(heart_rate: DataFrame, offset_hours: int = 5) -> DataFrame:
+def watch_readings(heart_rate: DataFrame, offset_hours: int = 5, zone: str | None = None) -> DataFrame:
     """Watch readings (source ending in ``Apple<NBSP>Watch``) moved from local
-    wall clock to UTC by a fixed offset."""
+    wall clock to UTC: by a fixed offset of ``offset_hours``, or, when ``zone``
+    names a time zone (such as ``America/Chicago``), by that zone's offset on
+    each reading's date, daylight saving included."""
+    if zone is None:
+        utc = F.timestamp_add("HOUR", F.lit(offset_hours), F.col("start_date"))
+    else:
+        utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), F.col("start_date"))
     return (heart_rate.filter(F.col("source").endswith(WATCH_SUFFIX))
-            .select("subject_id",
-                    F.timestamp_add("HOUR", F.lit(offset_hours), F.col("start_date")).alias("reading_ts_utc"),
-                    "heart_rate"))
+            .select("subject_id", utc.alias("reading_ts_utc"), "heart_rate"))
 
 
 def backfill_targets(samples: DataFrame, activities: DataFrame) -> DataFrame:

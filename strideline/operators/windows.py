@@ -32,3 +32,10 @@ def forward_fill(df: DataFrame, partition: Sequence[str], order: str, cols: Sequ
 def trailing_rows(partition: Sequence[str], order: str, n: int):
     """Frame of the current row and up to ``n - 1`` preceding rows."""
     return Window.partitionBy(*partition).orderBy(order).rowsBetween(1 - n, Window.currentRow)
+
+
+def trailing_days(partition: Sequence[str], order: str, n: int):
+    """Frame of the current day and the ``n - 1`` calendar days before it
+    (``order`` must be a date column); days without a row count as empty."""
+    key = F.datediff(F.col(order), F.lit("1970-01-01"))
+    return Window.partitionBy(*partition).orderBy(key).rangeBetween(1 - n, Window.currentRow)

@@ -230,3 +230,38 @@ def test_nested_records_are_not_loaded(spark):
     (r,) = exports.body_composition_rows(exports.export_records(ex), F.lit(T0)).collect()
     assert (r.source, r.value, r.start_date) == ("S & Co", None, dt.datetime(2026, 1, 1, 7))
     assert r.id == "2026-01-01 07:00:00 -0600_S & Co_HKQuantityTypeIdentifierBodyMass"
+
+
+def test_calendar_day_frames_skip_missing_days(spark):
+    d = _regime_input(spark, 10, [1] * 10).filter(F.col("activity_date") != day(5))
+    lab = regimes.label_regimes(d, _changes(spark, []))
+    rows = {r.activity_date: r for r in load.training_load_features(lab, frame="days").collect()}
+    by_rows = {r.activity_date: r for r in load.training_load_features(lab).collect()}
+    assert rows[day(9)].distance_7d == 6.0 and by_rows[day(9)].distance_7d == 7.0
+
+
+def test_latency_against_prior_regime(spark):
+    vals = [10.0] * 30 + [20.0] * 30
+    s = spark.createDataFrame([(1, "average_hrv", day(i), v) for i, v in enumerate(vals)],
+                              "subject_id bigint, signal string, activity_date date, value double")
+    cps = spark.createDataFrame([(1, "average_hrv", 1, day(29))], series.CHANGE_POINT_SCHEMA)
+    base = series.rolling_baseline(s)
+    (prior,) = series.detection_latency(cps, base, reference="prior_regime", series=s).collect()
+    (whole,) = series.detection_latency(cps, base).collect()
+    # The prior regime is constant (SD 0), so the first rolling mean above 10 flags.
+    assert prior.latency_days == 1
+    # Against the whole series (mean 15, SD 5.04) the rolling mean reaches 20 at
+    # most, 5 from the mean, which is not more than one SD: never flagged.
+    assert whole.latency_days is None and whole.rolling_flag_date is None
+
+
+def test_named_zone_follows_daylight_saving(spark):
+    # Two watch readings (no-break space in the name) and one name with an
+    # ordinary space, which must not count as a watch.
+    hr = spark.createDataFrame([(1, "W Apple\u00a0Watch", dt.datetime(2026, 1, 15, 8), 60.0),
+                                (1, "W Apple\u00a0Watch", dt.datetime(2026, 7, 15, 8), 61.0),
+                                (1, "W Apple Watch", dt.datetime(2026, 7, 15, 8), 62.0)],
+                               "subject_id bigint, source string, start_date timestamp_ntz, heart_rate double")
+    got = sorted((r.heart_rate, r.reading_ts_utc.hour)
+                 for r in telemetry.watch_readings(hr, zone="America/Chicago").collect())
+    assert got == [(60.0, 14), (61.0, 13)]
