@@ -15,7 +15,7 @@ __all__ = ["stream_sleep_pages", "stream_heart_rate_daily", "online_deviation_al
 
 # Files the derived signal rows are spread over, so the stream sees several
 # micro-batches with rows of a series arriving out of date order.
-SIGNAL_FILES = 8
+SIGNAL_FILES = 4
 
 
 def online_deviation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import staging, telemetry
-from ..sources.sinks import materialize, write_mart, write_partitioned
+from ..sources.sinks import materialize, write_bucketed, write_mart
 from ..sources.tables import RawTables
 
-# Hash buckets of the stored sample table; activities spread evenly over them
-# whatever the size of a subject.
-SAMPLE_BUCKETS = 64
+# Bucket count of the stored sample table; raise it with the data size (a few
+# hundred MB to a few GB per bucket).
+SAMPLE_BUCKETS_KEY = "strideline.sample.buckets"
+DEFAULT_SAMPLE_BUCKETS = 16
 
 
 def _activities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,11 +19,13 @@ def _activities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the typed sample table and store it partitioned by a hash bucket
-    of the activity, for the jobs that read it afterwards."""
+    """Build the typed sample table and store it bucketed by
+    ``(subject_id, activity_id)`` and sorted by sample within each bucket, so
+    later joins and aggregations by activity read it without a shuffle."""
     samples = telemetry.activity_streams(RawTables(spark, data_dir).raw_streams)
-    bucket = F.pmod(F.xxhash64("subject_id", "activity_id"), F.lit(SAMPLE_BUCKETS)).cast("int")
-    return write_partitioned(samples.withColumn("sample_bucket", bucket), "activity_streams", ["sample_bucket"])
+    buckets = int(spark.conf.get(SAMPLE_BUCKETS_KEY, str(DEFAULT_SAMPLE_BUCKETS)))
+    return write_bucketed(samples, "activity_streams", buckets, ["subject_id", "activity_id"],
+                          ["subject_id", "activity_id", "sample_index"])
 
 
 def activity_streams(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,12 +24,17 @@ def write_mart(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_partitioned(df: DataFrame, name: str, partition_cols: list[str]) -> DataFrame:
-    """Replace a table stored partitioned by ``partition_cols``."""
+def write_bucketed(df: DataFrame, name: str, buckets: int, keys: list[str], sort: list[str]) -> DataFrame:
+    """Replace table ``strideline_<name>`` with ``df`` bucketed by ``keys``
+    (stored under the output folder) and return it through the catalog, so
+    scans know the bucketing and joins or aggregations on ``keys`` need no
+    shuffle."""
     spark = df.sparkSession
-    path = output_path(spark, "tables", name)
-    df.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
-    return spark.read.parquet(path)
+    table = f"strideline_{name}"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    (df.write.mode("overwrite").bucketBy(buckets, *keys).sortBy(*sort)
+     .option("path", output_path(spark, "tables", name)).saveAsTable(table))
+    return spark.table(table)
 
 
 def new_snapshot_path(spark: SparkSession, name: str) -> str:
