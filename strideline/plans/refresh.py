@@ -194,6 +194,9 @@ def refresh_daily_incrementally(spark: SparkSession, raw: RawTables, state_dir:
 
 
 def incremental_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a daily mart for ``data_dir`` current, recomputing changed subjects only."""
+    """Keep a daily mart for ``data_dir`` current, recomputing changed subjects
+    only.  The stored mart keeps every daily column; the result shows the key,
+    the sleep and load headline columns."""
     key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return refresh_daily_incrementally(spark, RawTables(spark, data_dir), output_path(spark, "incremental", key))
+    mart = refresh_daily_incrementally(spark, RawTables(spark, data_dir), output_path(spark, "incremental", key))
+    return mart.select(*INCREMENTAL_FIRST)
