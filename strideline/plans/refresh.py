@@ -21,20 +21,11 @@ from ..sources import exports as xml_exports
 from ..sources import pages as landed
 from ..sources.sinks import append_table, write_mart, write_quarantine, write_snapshot
 from ..sources.tables import RAW_SCHEMAS, RawTables, conform
-from .ingest import batch_time, merge_activities, merge_pages
+from .ingest import batch_time, merge_activities, merge_pages, refresh_subjects, subject_table_path
 
 DAILY_INPUTS = ["raw_sleep", "raw_heart_rate", "raw_body_composition", "raw_activities"]
 
 
-def _refresh_exports(raw: RawTables, table: str, rows_fn) -> DataFrame:
-    exports = raw.landed_exports
-    ts = batch_time(exports, "exported_at", None)
-    latest = xml_exports.latest_exports(exports)
-    new = rows_fn(xml_exports.export_records(latest), ts)
-    kept = raw.table(table).join(subject_list(latest), "subject_id", "left_anti")
-    return conform(kept.unionByName(conform(new, table)), table)
-
-
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the loaders in order, then rebuild staging views and marts.
 
@@ -63,12 +54,13 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     append_table(appended, "raw_streams")
     fresh["raw_streams"] = raw.raw_streams.unionByName(appended)
     steps.append((len(steps) + 1, "load", "raw_streams"))
-    fresh["raw_heart_rate"] = write_snapshot(_refresh_exports(raw, "raw_heart_rate", xml_exports.heart_rate_rows),
-                                             "raw_heart_rate")
-    steps.append((len(steps) + 1, "load", "raw_heart_rate"))
-    fresh["raw_body_composition"] = write_snapshot(
-        _refresh_exports(raw, "raw_body_composition", xml_exports.body_composition_rows), "raw_body_composition")
-    steps.append((len(steps) + 1, "load", "raw_body_composition"))
+    exports = raw.landed_exports
+    ts = batch_time(exports, "exported_at", None)
+    for table, rows_fn in (("raw_heart_rate", xml_exports.heart_rate_rows),
+                           ("raw_body_composition", xml_exports.body_composition_rows)):
+        fresh[table] = refresh_subjects(raw.table(table), exports, rows_fn, ts, table,
+                                        subject_table_path(spark, table, data_dir))
+        steps.append((len(steps) + 1, "load", table))
 
     cur = RawTables(spark, data_dir, fresh)
     views = {
