@@ -30,3 +30,10 @@ def regime_name(number: Column) -> Column:
 def count_where(cond: Column) -> Column:
     """Number of rows where ``cond`` is true (nulls count as false)."""
     return F.count(F.when(cond, F.lit(1)))
+
+
+def wall_clock_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal of a naive ``datetime`` (or ISO text) that
+    does not pass through the session or process time zone."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import wall_clock_literal
 from ..plans.ingest import merge_pages
 from ..sources.tables import RAW_SCHEMAS, read_table
 from .common import _fs_exists, new_state_dir, stream_source
@@ -65,7 +66,7 @@ def run_stream(spark: SparkSession, landing: str, stored: DataFrame, state_dir:
         ts = batch.agg(F.max("fetched_at")).first()[0]
         if ts is None:
             return
-        merged, rejected = merge_pages(base, batch, "sleep", F.lit(ts).cast("timestamp_ntz"), "raw_sleep")
+        merged, rejected = merge_pages(base, batch, "sleep", wall_clock_literal(ts), "raw_sleep")
         rejected.write.mode("overwrite").parquet(_quarantine(state_dir, batch_id))
         merged.write.mode("overwrite").parquet(_snapshot(state_dir, batch_id))
 
