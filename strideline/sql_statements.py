@@ -4,7 +4,7 @@ independent checks of the Spark jobs.
 Each statement is a ``.sql`` file beside the job that computes it, written
 against views named after the raw tables.  A header line
 ``-- uses: a, b`` names other statements whose results the file reads as
-tables; :func:`reference_sql` inlines them as common table expressions.  A
+tables; :func:`sql_statement` inlines them as common table expressions.  A
 line ``-- needs: t`` names a table the statement reads that is itself the
 output of a job with no SQL statement (such as the change-points).
 """
@@ -70,7 +70,7 @@ def _body(name: str) -> str:
     return _raw_text(name).strip().rstrip(";")
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The full DuckDB statement for ``name`` with its dependencies inlined."""
     deps: list[str] = []
     _ordered_deps(name, deps)

@@ -1,7 +1,7 @@
 import pytest
 
 from strideline.plans import daily
-from strideline.reference_sql import reference_sql
+from strideline.sql_statements import sql_statement
 
 from .oracle import assert_same_rows
 
@@ -14,9 +14,9 @@ QUERIES = [
 @pytest.mark.parametrize("name", QUERIES)
 def test_staging_and_daily_match_sql(spark, sf001, name):
     df = getattr(daily, name)(spark, sf001)
-    assert assert_same_rows(df, reference_sql(name), sf001) > 0
+    assert assert_same_rows(df, sql_statement(name), sf001) > 0
 
 
 def test_daily_health_summary_matches_sql(spark, sf001):
     df = daily.daily_health_summary(spark, sf001)
-    assert assert_same_rows(df, reference_sql("daily_health_summary"), sf001) > 0
+    assert assert_same_rows(df, sql_statement("daily_health_summary"), sf001) > 0

@@ -1,7 +1,7 @@
 import pytest
 
 from strideline.plans import loadstudy, regimes
-from strideline.reference_sql import reference_sql
+from strideline.sql_statements import sql_statement
 
 from .oracle import assert_same_rows
 
@@ -18,13 +18,13 @@ LOAD_QUERIES = [
 @pytest.mark.parametrize("name", QUERIES)
 def test_regime_and_load_queries_match_sql(spark, sf001, name):
     df = getattr(regimes, name)(spark, sf001)
-    assert assert_same_rows(df, reference_sql(name), sf001) > 0
+    assert assert_same_rows(df, sql_statement(name), sf001) > 0
 
 
 @pytest.mark.parametrize("name", LOAD_QUERIES)
 def test_load_queries_match_sql(spark, sf001, name):
     df = getattr(loadstudy, name)(spark, sf001)
-    assert assert_same_rows(df, reference_sql(name), sf001) >= 0
+    assert assert_same_rows(df, sql_statement(name), sf001) >= 0
 
 
 @pytest.mark.parametrize("name", ["pre_transition_features", "describe_comparison", "window_label_counts"])
@@ -32,4 +32,4 @@ def test_load_study_queries_match_sql_with_transitions(spark, sf01, name):
     # sf0.01 marks no change-point inside a series, so the pre-transition rows
     # are checked on the larger tables.
     df = getattr(loadstudy, name)(spark, sf01)
-    assert assert_same_rows(df, reference_sql(name), sf01) > 0
+    assert assert_same_rows(df, sql_statement(name), sf01) > 0

@@ -6,7 +6,7 @@ import pytest
 
 from strideline.operators import load, series
 from strideline.plans import loadstudy, study
-from strideline.reference_sql import reference_sql
+from strideline.sql_statements import sql_statement
 
 from .oracle import assert_same_rows
 
@@ -22,14 +22,14 @@ def cps_sf01(spark, sf01):
 
 
 def test_rolling_baseline_matches_sql(spark, sf001):
-    assert assert_same_rows(study.rolling_baseline(spark, sf001), reference_sql("rolling_baseline"), sf001) > 0
+    assert assert_same_rows(study.rolling_baseline(spark, sf001), sql_statement("rolling_baseline"), sf001) > 0
 
 
 @pytest.mark.parametrize("name", DOWNSTREAM)
 def test_change_point_consumers_match_sql(spark, sf01, cps_sf01, name):
     assert len(cps_sf01) > 0
     df = getattr(study, name)(spark, sf01)
-    assert assert_same_rows(df, reference_sql(name), sf01, extra={"change_points": cps_sf01}) > 0
+    assert assert_same_rows(df, sql_statement(name), sf01, extra={"change_points": cps_sf01}) > 0
 
 
 def test_change_points_on_planted_shift(spark):

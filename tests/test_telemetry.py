@@ -1,7 +1,7 @@
 import pytest
 
 from strideline.plans import telemetry
-from strideline.reference_sql import reference_sql
+from strideline.sql_statements import sql_statement
 
 from .oracle import assert_same_rows
 
@@ -14,4 +14,4 @@ QUERIES = [
 @pytest.mark.parametrize("name", QUERIES)
 def test_telemetry_queries_match_sql(spark, sf001, name):
     df = getattr(telemetry, name)(spark, sf001)
-    assert assert_same_rows(df, reference_sql(name), sf001) > 0
+    assert assert_same_rows(df, sql_statement(name), sf001) > 0
