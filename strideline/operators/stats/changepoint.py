@@ -20,6 +20,7 @@ CLIP_LOW, CLIP_HIGH = 0.01, 100.0
 
 
 def rbf_gram(values: np.ndarray) -> np.ndarray:
+    """Kernel matrix of a series: 1 on the diagonal, clipped Gaussian kernel elsewhere."""
     y = np.asarray(values, dtype=float)
     d2 = (y[:, None] - y[None, :]) ** 2
     n = len(y)

@@ -39,6 +39,7 @@ def _norm_cdf(x: float) -> float:
 
 
 def mackinnon_p(tau: float) -> float:
+    """Approximate p-value of an ADF statistic (constant only, one variable)."""
     if tau > ADF_TAU_MAX:
         return 1.0
     if tau < ADF_TAU_MIN:

@@ -14,6 +14,7 @@ from ..sources.tables import RawTables
 
 
 def staged(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The four staged tables the daily mart is built from."""
     raw = RawTables(spark, data_dir)
     return {
         "sleep": staging.stage_sleep(raw.raw_sleep),
@@ -24,38 +25,47 @@ def staged(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def stage_sleep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed sleep periods, naps included: the latest load of each record with its JSON fields."""
     return staging.stage_sleep(RawTables(spark, data_dir).raw_sleep)
 
 
 def stage_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed daily readiness records: score, temperature deviations, contributors, timestamp."""
     return staging.stage_readiness(RawTables(spark, data_dir).raw_readiness)
 
 
 def stage_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed activities: the latest load of each activity, its UTC date and JSON fields."""
     return staging.stage_activities(RawTables(spark, data_dir).raw_activities)
 
 
 def stage_heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heart-rate readings renamed and typed; every raw row kept, all devices."""
     return staging.stage_heart_rate(RawTables(spark, data_dir).raw_heart_rate)
 
 
 def stage_body_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scale readings renamed and typed; body-fat fractions become percentages."""
     return staging.stage_body_composition(RawTables(spark, data_dir).raw_body_composition)
 
 
 def main_sleep_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main sleep of each subject and date; its dates are the daily spine."""
     return daily.main_sleep_per_day(stage_sleep(spark, data_dir))
 
 
 def daily_heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, max, min and count of heart-rate readings per subject and day."""
     return daily.daily_heart_rate(stage_heart_rate(spark, data_dir))
 
 
 def daily_activity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workout count, distance, energy, time, climb and sport list per subject and day."""
     return daily.daily_activity_totals(stage_activities(spark, data_dir))
 
 
 def daily_body_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day's last weight, body fat, lean mass and BMI per subject."""
     return daily.daily_body_composition(stage_body_composition(spark, data_dir))
 
 

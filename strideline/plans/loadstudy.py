@@ -14,15 +14,18 @@ STUDY = "load_study"
 
 
 def window_labels_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load rows labelled incomplete, comparison or pre-transition (lazy plan)."""
     marked = RawTables(spark, data_dir).marked_changes
     return load.label_windows(features_frame(spark, data_dir), marked)
 
 
 def window_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load rows labelled incomplete, comparison, or as ending the window before an HRV or resting-HR transition."""
     return window_labels_frame(spark, data_dir)
 
 
 def window_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per subject and label; pre-transition labels not occurring exactly once are flagged."""
     return load.window_label_counts(window_labels_frame(spark, data_dir))
 
 
@@ -34,6 +37,7 @@ def pre_transition_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_comparison_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comparison summaries with pre-transition percentiles (lazy plan, not written)."""
     return load.describe_comparison(window_labels_frame(spark, data_dir))
 
 
@@ -45,10 +49,12 @@ def describe_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty equal-width bins of each load feature's comparison values per subject."""
     return load.feature_histogram(window_labels_frame(spark, data_dir))
 
 
 def cohort_pre_transition_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where pre-transition load sits in subjects' own comparison distributions, across the cohort."""
     return load.cohort_pre_transition_percentiles(describe_comparison_frame(spark, data_dir))
 
 

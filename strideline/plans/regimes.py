@@ -32,32 +32,40 @@ def training_load_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regime_dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's columns of the regime mart, ordered by subject and date."""
     return regimes.dashboard_extract(regime_frame(spark, data_dir))
 
 
 def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sums of the four signals and averages of the regime band columns."""
     return regimes.dashboard_measures(regime_frame(spark, data_dir))
 
 
 def regime_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed Regime 1 minus Regime 2 mean of HRV and resting HR per subject."""
     return regimes.regime_shift(regime_frame(spark, data_dir))
 
 
 def regime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Descriptive statistics per subject, signal and regime."""
     return regimes.regime_summary(regime_frame(spark, data_dir))
 
 
 def baseline_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days outside the regime-aware band versus the whole-series band, per subject and signal."""
     return regimes.baseline_disagreement(regime_frame(spark, data_dir))
 
 
 def acwr_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each subject's distance workload ratio is defined and above 1.5."""
     return load.acwr_exposure(features_frame(spark, data_dir))
 
 
 def signal_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four daily signals in long form, nulls dropped: the input of the regime statistics."""
     return regimes.signal_series(daily_summary_frame(spark, data_dir))
 
 
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, date range and nulls per signal of each subject's daily series."""
     return regimes.series_profile(daily_summary_frame(spark, data_dir))

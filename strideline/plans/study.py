@@ -15,10 +15,12 @@ STUDY = "regime_study"
 
 
 def series_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort's signal series as a lazy plan over the raw tables."""
     return regimes.signal_series(daily_summary_frame(spark, data_dir))
 
 
 def change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact penalised kernel change-points of every series; each is the last date of a regime."""
     return series.change_points(series_frame(spark, data_dir))
 
 
@@ -44,10 +46,12 @@ def regime_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The naive 30-observation rolling mean of every series beside its whole-series mean and SD."""
     return series.rolling_baseline(series_frame(spark, data_dir))
 
 
 def detection_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from each change-point until the rolling baseline flags a deviation; also written as CSV."""
     s, cps = _series_and_cps(spark, data_dir)
     latency = materialize(series.detection_latency(cps, series.rolling_baseline(s)), "detection_latency")
     write_csv(latency, STUDY, "detection_latency")
@@ -55,30 +59,36 @@ def detection_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regime_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date intervals of each series' regimes, from first date through change-points to last date."""
     s, cps = _series_and_cps(spark, data_dir)
     return series.regime_intervals(s, cps)
 
 
 def annotated_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Life events logged in the week up to each change-point."""
     events = RawTables(spark, data_dir).life_events
     return series.annotate_change_points(change_points(spark, data_dir), events)
 
 
 def marked_vs_detected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest detected change-point to each analyst-marked one, with the signed gap in days."""
     marked = RawTables(spark, data_dir).marked_changes
     return series.marked_vs_detected(marked, change_points(spark, data_dir))
 
 
 def cohort_stationarity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series per signal and stationarity verdict across the cohort."""
     return series.cohort_stationarity_summary(series.stationarity_tests(series_frame(spark, data_dir)))
 
 
 def cohort_change_point_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per signal: series, series with change, change-points, downward ones and shift sizes."""
     s, cps = _series_and_cps(spark, data_dir)
     return series.cohort_change_point_summary(s, cps, series.regime_means(s, cps))
 
 
 def cohort_latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per signal: how often and how late the rolling baseline flags detected changes."""
     s, cps = _series_and_cps(spark, data_dir)
     return series.cohort_latency_summary(series.detection_latency(cps, series.rolling_baseline(s)))
 
@@ -89,6 +99,7 @@ def round_numbers(df: DataFrame, places: int) -> DataFrame:
 
 
 def round_regime_means(means: DataFrame) -> DataFrame:
+    """Regime means as published: means and delta to 2 places, percent to 1."""
     return means.select(
         "subject_id", "signal", "cp_date",
         F.round("before_mean", 2).alias("before_mean"), F.round("after_mean", 2).alias("after_mean"),

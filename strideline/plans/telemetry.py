@@ -29,10 +29,12 @@ def stored_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed telemetry, one row per activity and sample position; stored bucketed by activity."""
     return stored_samples(spark, data_dir).select(*telemetry.SAMPLE_COLUMNS)
 
 
 def needs_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activities whose telemetry has no heart-rate value at all."""
     return telemetry.needs_backfill(telemetry.activity_channels(RawTables(spark, data_dir).raw_streams))
 
 
@@ -43,11 +45,13 @@ def _matches(spark: SparkSession, data_dir: str, samples: DataFrame) -> DataFram
 
 
 def hr_band_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every watch reading within five seconds of each backfill sample's UTC time."""
     samples = telemetry.activity_streams(RawTables(spark, data_dir).raw_streams)
     return _matches(spark, data_dir, samples)
 
 
 def nearest_watch_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closest watch reading for each backfill sample."""
     return telemetry.nearest_reading(hr_band_matches(spark, data_dir))
 
 
@@ -62,18 +66,22 @@ def with_hr_frame(spark: SparkSession, data_dir: str, samples: DataFrame | None
 
 
 def streams_with_hr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sample, with heart rate backfilled from the watch where the activity has none."""
     return with_hr_frame(spark, data_dir)
 
 
 def activity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heart-rate and GPS coverage of every activity over all its samples."""
     return telemetry.activity_coverage(with_hr_frame(spark, data_dir))
 
 
 def eligible_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs fit for analysis: run sport, at least 300 s, positive distance, heart rate and GPS."""
     return telemetry.eligible_runs(_activities(spark, data_dir), activity_coverage(spark, data_dir))
 
 
 def run_samples_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moving samples of eligible runs with run metadata (lazy plan over stored samples)."""
     samples = stored_samples(spark, data_dir)
     with_hr = materialize(with_hr_frame(spark, data_dir, samples), "streams_with_hr")
     eligible = telemetry.eligible_runs(_activities(spark, data_dir), telemetry.activity_coverage(with_hr))
@@ -86,9 +94,11 @@ def run_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per eligible run from its moving samples: counts, heart-rate and speed figures."""
     return telemetry.run_summary(run_samples_frame(spark, data_dir))
 
 
 def pending_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run activities without telemetry yet, oldest first per subject: the next fetch list."""
     raw = RawTables(spark, data_dir)
     return telemetry.pending_streams(staging.latest_load(raw.raw_activities), raw.raw_streams)

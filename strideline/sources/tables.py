@@ -40,6 +40,7 @@ RAW_SCHEMAS: dict[str, str] = {
 
 
 def schema_of(table: str):
+    """The documented schema of a raw table as a ``StructType``."""
     return _parse_datatype_string(RAW_SCHEMAS[table])
 
 

@@ -28,6 +28,7 @@ def _raw_text(name: str) -> str:
 
 
 def available() -> list[str]:
+    """Names of all statements shipped with the package."""
     names = []
     for pkg in _PACKAGES:
         for res in resources.files(pkg).iterdir():

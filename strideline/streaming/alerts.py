@@ -78,6 +78,7 @@ def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
 
 
 def run_stream(spark: SparkSession, source: str, state_dir: str, max_files_per_trigger: int | None = None) -> None:
+    """Process every signal row landed under ``source`` and not yet processed, then stop."""
     reader = spark.readStream.schema(SERIES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

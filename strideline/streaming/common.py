@@ -15,6 +15,7 @@ def new_state_dir(spark: SparkSession, job: str) -> str:
 
 
 def batch_folder(state_dir: str, batch_id: int) -> str:
+    """Output folder of one micro-batch."""
     return f"{state_dir}/batches/batch_id={batch_id:012d}"
 
 

@@ -23,6 +23,7 @@ DAILY_HR_SCHEMA = (
 
 
 def run_stream(spark: SparkSession, source: str, state_dir: str, max_files_per_trigger: int | None = None) -> None:
+    """Process every reading file under ``source`` not yet processed, then stop."""
     reader = spark.readStream.schema(RAW_SCHEMAS["raw_heart_rate"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
