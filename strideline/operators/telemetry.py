@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import round_to_long
+from .windows import row_number_within
 
 # Known channels, the JSON element type each is parsed as, and the sample column
 # each becomes.
@@ -256,12 +257,17 @@ def run_summary(samples: DataFrame) -> DataFrame:
     )
 
 
-def pending_streams(activities: DataFrame, raw_streams: DataFrame) -> DataFrame:
+def pending_streams(activities: DataFrame, raw_streams: DataFrame, store=None) -> DataFrame:
     """Run-type activities with no telemetry rows yet, ranked oldest first per
-    subject (ties by activity id text)."""
+    subject (ties by activity id text).
+
+    The rank is a distributed row number (see
+    :func:`strideline.operators.windows.row_number_within`), so a subject with
+    a long backlog does not end up in a single task; ``store`` writes and
+    reads back the intermediate numbering."""
     have = raw_streams.select("subject_id", "activity_id").distinct()
     runs = (activities.filter(F.col("sport_type").isin(*RUN_SPORTS))
             .select("subject_id", F.col("id").alias("activity_id"), "start_date"))
     pending = runs.join(have, ["subject_id", "activity_id"], "left_anti")
-    w = Window.partitionBy("subject_id").orderBy("start_date", "activity_id")
-    return pending.select("*", F.row_number().over(w).alias("fetch_rank"))
+    ranked = row_number_within(pending, "subject_id", ["start_date", "activity_id"], "fetch_rank", store)
+    return ranked.select("subject_id", "activity_id", "start_date", "fetch_rank")

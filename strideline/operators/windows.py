@@ -39,3 +39,30 @@ def trailing_days(partition: Sequence[str], order: str, n: int):
     (``order`` must be a date column); days without a row count as empty."""
     key = F.datediff(F.col(order), F.lit("1970-01-01"))
     return Window.partitionBy(*partition).orderBy(key).rangeBetween(1 - n, Window.currentRow)
+
+
+def row_number_within(df: DataFrame, key: str, order: Sequence[str], alias: str,
+                      store=None) -> DataFrame:
+    """``row_number()`` over ``key`` ordered by ``order``, without putting a
+    whole key into one task.
+
+    Rows are range-partitioned by ``(key, *order)``, so a key holding a large
+    share of the rows is spread over several partitions.  Each partition
+    numbers its rows per key; the numbering is stored (``store`` writes a
+    DataFrame and reads it back) so the counts below see exactly the same
+    partitions; per-(partition, key) counts then give each partition its
+    offset within the key through a window over one row per partition and key.
+    ``order`` must make rows of a key unique for the result to be
+    deterministic."""
+    tagged = (df.repartitionByRange(key, *order)
+              .withColumn("_part", F.spark_partition_id()))
+    local = tagged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part", key).orderBy(*order)))
+    if store is not None:
+        local = store(local)
+    counts = local.groupBy("_part", key).agg(F.max("_local").alias("_n"))
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", key, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (local.join(offsets, ["_part", key])
+            .withColumn(alias, (F.col("_local") + F.col("_offset")).cast("int"))
+            .drop("_part", "_local", "_offset"))

@@ -83,7 +83,11 @@ def eligible_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_samples_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving samples of eligible runs with run metadata (lazy plan over stored samples)."""
     samples = stored_samples(spark, data_dir)
-    with_hr = materialize(with_hr_frame(spark, data_dir, samples), "streams_with_hr")
+    buckets = int(spark.conf.get(SAMPLE_BUCKETS_KEY, str(DEFAULT_SAMPLE_BUCKETS)))
+    # Stored bucketed by activity like the samples: the coverage aggregate and
+    # the join with the (much smaller) eligible runs then need no shuffle of samples.
+    with_hr = write_bucketed(with_hr_frame(spark, data_dir, samples), "streams_with_hr", buckets,
+                             ["subject_id", "activity_id"], ["subject_id", "activity_id", "sample_index"])
     eligible = telemetry.eligible_runs(_activities(spark, data_dir), telemetry.activity_coverage(with_hr))
     return telemetry.run_samples(eligible, with_hr)
 
@@ -101,4 +105,5 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run activities without telemetry yet, oldest first per subject: the next fetch list."""
     raw = RawTables(spark, data_dir)
-    return telemetry.pending_streams(staging.latest_load(raw.raw_activities), raw.raw_streams)
+    return telemetry.pending_streams(staging.latest_load(raw.raw_activities), raw.raw_streams,
+                                     store=lambda df: materialize(df, "pending_streams_numbering"))

@@ -86,3 +86,21 @@ def test_plans_have_no_nested_loops_or_global_windows(spark, sf001, name):
     plan = PLANS[name](spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "SinglePartition" not in plan
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_distributed_row_number_equals_window_row_number(spark, stored):
+    from pyspark.sql import Window
+
+    from strideline.operators.windows import row_number_within
+    from strideline.sources.sinks import materialize
+
+    # One key holds most rows, as a very active subject would.
+    rows = [(1, i % 97, f"a{i:04d}") for i in range(600)] + [(k, i, f"b{i}") for k in range(2, 30) for i in range(4)]
+    df = spark.createDataFrame(rows, "subject_id bigint, start int, activity_id string")
+    store = (lambda d: materialize(d, "row_number_test")) if stored else None
+    got = row_number_within(df, "subject_id", ["start", "activity_id"], "rn", store)
+    want = df.withColumn("rn", F.row_number().over(Window.partitionBy("subject_id").orderBy("start", "activity_id")))
+    assert sorted(map(tuple, got.select("subject_id", "activity_id", "rn").collect())) == \
+        sorted(map(tuple, want.select("subject_id", "activity_id", "rn").collect()))
+    assert got.select("rn").distinct().count() == 600
