@@ -42,7 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master, such as local[8]")
     parser.add_argument("--output", default=None, help="shared folder for marts, snapshots and results")
     parser.add_argument("--show", type=int, default=20, help="rows to show")
-    parser.add_argument("--csv", default=None, help="write the result as CSV to this folder instead")
+    parser.add_argument("--csv", default=None, help="write the result as CSV to this new folder instead")
     args = parser.parse_args(argv)
     table = jobs()
     if args.list:
@@ -57,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"strideline-{args.job}", master=args.master, conf=conf)
     result = table[args.job](spark, args.data_dir)
     if args.csv:
-        result.write.mode("overwrite").option("header", True).csv(args.csv)
+        result.write.option("header", True).csv(args.csv)
     else:
         result.show(args.show, truncate=False)
     spark.stop()

@@ -2,13 +2,15 @@
 CSV result tables.
 
 All locations sit under :func:`strideline.session.output_root`, a shared
-folder on a cluster.  Writers return a DataFrame read back from what was
-written, which also cuts the lineage of long plans.
+folder on a cluster.  Every run writes a new version folder (named by time,
+so the newest sorts last) instead of writing over an earlier run's files;
+the newest version is the current table.  Writers return a DataFrame read
+back from what was written, which also cuts the lineage of long plans.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,31 +18,50 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import output_path
 
 
+def new_version() -> str:
+    """Name of a new version folder; later versions sort after earlier ones."""
+    return f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """Path of the newest complete version under ``folder``, if any."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(hpath)
+                   if st.getPath().getName().startswith("v=")
+                   and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+    return f"{folder.rstrip('/')}/{names[-1]}" if names else None
+
+
 def write_mart(df: DataFrame, name: str) -> DataFrame:
-    """Replace the mart ``name`` with ``df`` and return the stored table."""
+    """Publish a new version of mart ``name`` and return it; the newest
+    version (:func:`latest_version` of ``marts/<name>``) is the current mart."""
     spark = df.sparkSession
-    path = output_path(spark, "marts", name)
-    df.write.mode("overwrite").parquet(path)
+    path = output_path(spark, "marts", name, new_version())
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
 def write_bucketed(df: DataFrame, name: str, buckets: int, keys: list[str], sort: list[str]) -> DataFrame:
-    """Replace table ``strideline_<name>`` with ``df`` bucketed by ``keys``
-    (stored under the output folder) and return it through the catalog, so
+    """Publish ``df`` as table ``strideline_<name>``, bucketed by ``keys`` and
+    stored in a new version folder, and return it through the catalog, so
     scans know the bucketing and joins or aggregations on ``keys`` need no
-    shuffle."""
+    shuffle.  The catalog entry is external: dropping it to point at the new
+    version removes no files."""
     spark = df.sparkSession
     table = f"strideline_{name}"
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    (df.write.mode("overwrite").bucketBy(buckets, *keys).sortBy(*sort)
-     .option("path", output_path(spark, "tables", name)).saveAsTable(table))
+    (df.write.bucketBy(buckets, *keys).sortBy(*sort)
+     .option("path", output_path(spark, "tables", name, new_version())).saveAsTable(table))
     return spark.table(table)
 
 
 def new_snapshot_path(spark: SparkSession, name: str) -> str:
     """A fresh snapshot folder; snapshots are never written over."""
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return output_path(spark, "snapshots", name, f"{stamp}-{uuid.uuid4().hex[:12]}")
+    return output_path(spark, "snapshots", name, new_version())
 
 
 def write_snapshot(df: DataFrame, name: str) -> DataFrame:
@@ -48,7 +69,7 @@ def write_snapshot(df: DataFrame, name: str) -> DataFrame:
     by ``df`` are never overwritten, so a merge may read the previous snapshot."""
     spark = df.sparkSession
     path = new_snapshot_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -58,17 +79,18 @@ def append_table(df: DataFrame, name: str) -> None:
 
 
 def write_csv(df: DataFrame, study: str, name: str) -> str:
-    """Write a result table as CSV with a header; returns its folder."""
-    path = output_path(df.sparkSession, "results", study, name)
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write a result table as CSV with a header, as a new version of
+    ``results/<study>/<name>``; returns its folder."""
+    path = output_path(df.sparkSession, "results", study, name, new_version())
+    df.write.option("header", True).csv(path)
     return path
 
 
 def write_quarantine(df: DataFrame, name: str) -> str:
     """Record rejected input (``file_name``, ``reason``) of one run for audit,
     in a new folder per run; returns the folder."""
-    path = new_snapshot_path(df.sparkSession, name).replace("/snapshots/", "/quarantine/", 1)
-    df.write.mode("errorifexists").parquet(path)
+    path = output_path(df.sparkSession, "quarantine", name, new_version())
+    df.write.parquet(path)
     return path
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import wall_clock_literal
 from ..plans.ingest import merge_pages
 from ..sources.tables import RAW_SCHEMAS, read_table
-from .common import _fs_exists, new_state_dir, stream_source
+from .common import batch_ids, complete_attempt, new_state_dir, stream_source, write_attempt
 
 PAGE_SCHEMA = RAW_SCHEMAS["landed_pages"]
 
@@ -32,20 +32,9 @@ def _quarantine(state_dir: str, batch_id: int) -> str:
 
 
 def latest_snapshot(spark: SparkSession, state_dir: str, before: int | None = None) -> str | None:
-    """Path of the newest committed snapshot (optionally older than ``before``)."""
-    root = f"{state_dir}/snapshots"
-    if not _fs_exists(spark, root):
-        return None
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    ids = [i for i in ids if before is None or i < before]
-    return _snapshot(state_dir, max(ids)) if ids else None
+    """Path of the newest complete snapshot (optionally of a batch before ``before``)."""
+    ids = [i for i in batch_ids(spark, f"{state_dir}/snapshots") if before is None or i < before]
+    return complete_attempt(spark, _snapshot(state_dir, ids[-1])) if ids else None
 
 
 def run_stream(spark: SparkSession, landing: str, stored: DataFrame, state_dir: str,
@@ -67,8 +56,8 @@ def run_stream(spark: SparkSession, landing: str, stored: DataFrame, state_dir:
         if ts is None:
             return
         merged, rejected = merge_pages(base, batch, "sleep", wall_clock_literal(ts), "raw_sleep")
-        rejected.write.mode("overwrite").parquet(_quarantine(state_dir, batch_id))
-        merged.write.mode("overwrite").parquet(_snapshot(state_dir, batch_id))
+        write_attempt(rejected, _quarantine(state_dir, batch_id))
+        write_attempt(merged, _snapshot(state_dir, batch_id))
 
     (stream.writeStream.foreachBatch(merge_batch)
      .option("checkpointLocation", f"{state_dir}/checkpoint")

@@ -7,10 +7,11 @@ import pandas as pd
 
 from strideline.plans import loadstudy, study
 from strideline.session import output_path
+from strideline.sources.sinks import latest_version
 
 
 def _csv(spark, study_name, table):
-    folder = output_path(spark, "results", study_name, table).replace("file:", "")
+    folder = latest_version(spark, output_path(spark, "results", study_name, table)).replace("file:", "")
     parts = sorted(glob.glob(os.path.join(folder, "part-*.csv")))
     assert parts, folder
     return pd.concat([pd.read_csv(p) for p in parts if os.path.getsize(p) > 0] or [pd.DataFrame()])
