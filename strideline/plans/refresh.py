@@ -21,7 +21,7 @@ from ..sources import exports as xml_exports
 from ..sources import pages as landed
 from ..sources.sinks import append_table, write_mart, write_quarantine, write_snapshot
 from ..sources.tables import RawTables, conform
-from .ingest import batch_time, merge_activities, merge_pages, refresh_subjects, subject_table_path
+from .ingest import batch_time, merge_activities, merge_pages, refresh_subjects
 
 DAILY_INPUTS = ["raw_sleep", "raw_heart_rate", "raw_body_composition", "raw_activities"]
 
@@ -58,8 +58,7 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     ts = batch_time(exports, "exported_at", None)
     for table, rows_fn in (("raw_heart_rate", xml_exports.heart_rate_rows),
                            ("raw_body_composition", xml_exports.body_composition_rows)):
-        fresh[table] = refresh_subjects(raw.table(table), exports, rows_fn, ts, table,
-                                        subject_table_path(spark, table, data_dir))
+        fresh[table] = refresh_subjects(raw.table(table), exports, rows_fn, ts, table)
         steps.append((len(steps) + 1, "load", table))
 
     cur = RawTables(spark, data_dir, fresh)
