@@ -46,15 +46,26 @@ ACTIVITY_JSON = (
 BODY_FAT_TYPE = "HKQuantityTypeIdentifierBodyFatPercentage"
 
 
+def parsed_json(text: str, schema: str, strict: bool = False):
+    """``from_json`` with an explicit schema.  Malformed text gives nulls, or,
+    with ``strict``, fails the job naming the problem."""
+    parsed = F.from_json(text, schema)
+    if not strict:
+        return parsed
+    bad = F.col(text).isNotNull() & F.try_parse_json(text).isNull()
+    return F.when(bad, F.raise_error(F.lit(f"malformed JSON in {text}"))).otherwise(parsed)
+
+
 def latest_load(raw: DataFrame, key: str = "id") -> DataFrame:
     """Latest load of each ``(subject_id, key)``: greatest ``loaded_at``, ties to
     the greater ``raw_json`` text."""
     return latest_per_key(raw, ["subject_id", key], [F.col("loaded_at").desc(), F.col("raw_json").desc()])
 
 
-def stage_sleep(raw_sleep: DataFrame) -> DataFrame:
-    """Typed sleep periods (naps included), one row per record."""
-    j = F.from_json("raw_json", SLEEP_JSON)
+def stage_sleep(raw_sleep: DataFrame, strict: bool = False) -> DataFrame:
+    """Typed sleep periods (naps included), one row per record.  With
+    ``strict``, a record whose JSON does not parse fails the job."""
+    j = parsed_json("raw_json", SLEEP_JSON, strict)
     r = latest_load(raw_sleep).select("subject_id", "id", "day", "loaded_at", j.alias("j"))
     contrib = "j.readiness.contributors"
     return r.select(
@@ -87,9 +98,10 @@ def stage_sleep(raw_sleep: DataFrame) -> DataFrame:
     )
 
 
-def stage_readiness(raw_readiness: DataFrame) -> DataFrame:
-    """Typed daily readiness records, one row per record."""
-    j = F.from_json("raw_json", READINESS_JSON)
+def stage_readiness(raw_readiness: DataFrame, strict: bool = False) -> DataFrame:
+    """Typed daily readiness records, one row per record (``strict`` as in
+    :func:`stage_sleep`)."""
+    j = parsed_json("raw_json", READINESS_JSON, strict)
     r = latest_load(raw_readiness).select("subject_id", "id", "day", "loaded_at", j.alias("j"))
     names = ["activity_balance", "body_temperature", "hrv_balance", "previous_day_activity",
              "previous_night", "recovery_index", "resting_heart_rate", "sleep_balance"]
@@ -106,9 +118,10 @@ def stage_readiness(raw_readiness: DataFrame) -> DataFrame:
     )
 
 
-def stage_activities(raw_activities: DataFrame) -> DataFrame:
-    """Typed activities, one row per activity id, dated by their UTC start."""
-    j = F.from_json("raw_json", ACTIVITY_JSON)
+def stage_activities(raw_activities: DataFrame, strict: bool = False) -> DataFrame:
+    """Typed activities, one row per activity id, dated by their UTC start
+    (``strict`` as in :func:`stage_sleep`)."""
+    j = parsed_json("raw_json", ACTIVITY_JSON, strict)
     r = latest_load(raw_activities).select(
         "subject_id", "id", "name", "sport_type", "start_date", "elapsed_time", "distance",
         "loaded_at", j.alias("j"))

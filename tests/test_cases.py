@@ -265,3 +265,33 @@ def test_named_zone_follows_daylight_saving(spark):
     got = sorted((r.heart_rate, r.reading_ts_utc.hour)
                  for r in telemetry.watch_readings(hr, zone="America/Chicago").collect())
     assert got == [(60.0, 14), (61.0, 13)]
+
+
+def test_strict_staging_fails_on_malformed_json(spark):
+    raw = spark.createDataFrame(
+        [(1, "a", D0, '{"id": "a", "type": "long_sleep"}', T0),
+         (1, "b", D0, '{"id": "b", "type": "long_', T0)],  # made-up truncated record
+        RAW_SCHEMAS["raw_sleep"])
+    lenient = {r.id: r.sleep_type for r in staging.stage_sleep(raw).collect()}
+    assert lenient == {"a": "long_sleep", "b": None}
+    with pytest.raises(Exception, match="malformed JSON"):
+        staging.stage_sleep(raw, strict=True).collect()
+
+
+def test_activity_lookback_reloads_recent_edits(spark):
+    from strideline.plans.ingest import merge_activities
+
+    stored = spark.createDataFrame(
+        [(1, "10", "Run", "Run", dt.datetime(2026, 1, 2, 8), 1800, 5000.0, '{"id": 10}', T0)],
+        RAW_SCHEMAS["raw_activities"])
+    # A made-up page re-sending the stored activity with a new name, and a new one.
+    page = json.dumps([{"id": 10, "name": "Edited run", "sport_type": "Run", "start_date": "2026-01-02T08:00:00Z",
+                        "elapsed_time": 1800, "distance": 5000.0},
+                       {"id": 11, "name": "Ride", "sport_type": "Ride", "start_date": "2026-01-03T08:00:00Z",
+                        "elapsed_time": 3600, "distance": 20000.0}])
+    pages = spark.createDataFrame([("activities/1/p.json", 1, "activities", T0, page)], RAW_SCHEMAS["landed_pages"])
+    ts = F.lit(dt.datetime(2026, 1, 4)).cast("timestamp_ntz")
+    plain = {r.id: r.name for r in merge_activities(stored, pages, ts).collect()}
+    assert plain == {"10": "Run", "11": "Ride"}
+    back = {r.id: r.name for r in merge_activities(stored, pages, ts, lookback_hours=24).collect()}
+    assert back == {"10": "Edited run", "11": "Ride"}
