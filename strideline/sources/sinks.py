@@ -37,12 +37,19 @@ def latest_version(spark: SparkSession, folder: str) -> str | None:
 
 
 def write_mart(df: DataFrame, name: str) -> DataFrame:
-    """Publish a new version of mart ``name`` and return it; the newest
-    version (:func:`latest_version` of ``marts/<name>``) is the current mart."""
+    """Publish a new version of mart ``name`` and return it.
+
+    The version is written to ``marts/<name>/v=...`` and table
+    ``strideline_<name>`` is pointed at it, so readers use the table name and
+    always see the newest mart.  The catalog entry is external: re-pointing it
+    removes no files."""
     spark = df.sparkSession
     path = output_path(spark, "marts", name, new_version())
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    table = f"strideline_{name}"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=path, source="parquet")
+    return spark.table(table)
 
 
 def write_bucketed(df: DataFrame, name: str, buckets: int, keys: list[str], sort: list[str]) -> DataFrame:
