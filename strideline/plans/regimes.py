@@ -10,10 +10,21 @@ from ..sources.tables import RawTables
 from .daily import daily_summary_frame
 
 
-def regime_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The regime mart as a lazy plan (not written)."""
-    marked = RawTables(spark, data_dir).marked_changes
-    return regimes.label_regimes(daily_summary_frame(spark, data_dir), marked)
+def regime_frame(spark: SparkSession, data_dir: str, change_source: str = "marked") -> DataFrame:
+    """The regime mart as a lazy plan (not written).
+
+    ``change_source="marked"`` labels regimes from the analyst-marked
+    change-points; ``"detected"`` uses the change-points the kernel detector
+    finds in the same daily series."""
+    if change_source == "marked":
+        changes = RawTables(spark, data_dir).marked_changes
+    elif change_source == "detected":
+        from .study import change_points
+
+        changes = change_points(spark, data_dir)
+    else:
+        raise ValueError(f"change_source must be 'marked' or 'detected', not {change_source!r}")
+    return regimes.label_regimes(daily_summary_frame(spark, data_dir), changes)
 
 
 def features_frame(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,3 +72,17 @@ def test_bocpd_resets_run_length_after_planted_shift(spark):
     assert out["map_run_length"].iloc[59] >= 50
     assert out["map_run_length"].iloc[-1] <= 31
     assert out["change_probability"].between(0, 1).all()
+
+
+def test_regime_mart_from_detected_change_points(spark, sf01, cps_sf01):
+    from pyspark.sql import functions as F
+
+    from strideline.plans import regimes as regime_jobs
+
+    lab = regime_jobs.regime_frame(spark, sf01, change_source="detected")
+    hrv = cps_sf01[cps_sf01["signal"] == "average_hrv"]
+    assert len(hrv) > 0
+    subject, cp = int(hrv.iloc[0]["subject_id"]), hrv.iloc[0]["cp_date"]
+    rows = lab.filter(F.col("subject_id") == subject).select("activity_date", "regime_hrv").collect()
+    assert {r.regime_hrv for r in rows if r.activity_date <= cp} == {"Regime 1"}
+    assert {r.regime_hrv for r in rows if r.activity_date > cp} == {"Regime 2"}
