@@ -99,6 +99,12 @@ LABELLED_BLOCKS = """
 5 0.0 80 0.0 30 0.0 0 0 1 1
 2 0.0 30 0.0 3 1.0 0 0 1 0
 2 0.0 1 1.0 2 1.0 0 0 1 0
+80 0.0 4 0.0 60 0.0 0 0 0 1
+22 0.0 4 0.0 22 0.0 0 0 0 1
+45 0.0 5 0.0 6 0.0 0 0 0 1
+30 0.0 2 1.0 40 0.0 0 0 0 1
+35 0.0 1 0.0 3 0.0 0 0 0 1
+25 0.1 3 0.0 9 0.0 0 0 0 1
 70 0.0 9 0.0 50 0.0 0 0 0 1
 50 0.1 70 0.0 11 0.0 0 0 0 1
 11 0.0 50 0.1 90 0.0 0 0 0 1
