@@ -138,8 +138,9 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, max_labelled: int = M
     ship_package(spark)
     chosen = (labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    sample = materialize(documents.select("doc_id", text_of().alias("text")).join(chosen, "doc_id").select("text", "toxic")
-                         .distinct(), "toxicity-sample")
+    # At most max_labelled ids and labels, so small enough to send to every task.
+    sample = materialize(documents.select("doc_id", text_of().alias("text")).join(F.broadcast(chosen), "doc_id")
+                         .select("text", "toxic").distinct(), "toxicity-sample")
     totals = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, other = totals.get(1, 0), totals.get(0, 0)
     if not toxic or not other:
