@@ -11,14 +11,13 @@ split by text.  All work uses built-in column expressions.
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import output_path
 from ..sources.sinks import materialize, new_version
-from .tables import ASCII_SPACE, read_corpus_table, text_of
+from .tables import ASCII_SPACE, read_corpus_table, session_settings, text_of
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -39,18 +38,6 @@ def sha256_digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-@contextmanager
-def _settings(spark: SparkSession, values: dict[str, str]):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def stream_of(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet folder or single file as a stream of files.  The path is given
     as a pattern because the file source takes a plain path for a folder."""
@@ -82,7 +69,7 @@ def digest_state(stream: DataFrame, checkpoint: str, digest: Callable[[Column],
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{updates}/batch={batch_id}")
 
-    with _settings(spark, STREAM_SETTINGS):
+    with session_settings(spark, STREAM_SETTINGS):
         query = (state.writeStream.outputMode("update").foreachBatch(write_batch)
                  .option("checkpointLocation", f"{checkpoint}/state").trigger(availableNow=True).start())
         query.awaitTermination()

@@ -21,13 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ship_package
+from ..sources.sinks import materialize
 from .suffix_array import repeated_starts
-from .tables import read_corpus_table, shard_count, text_of
+from .tables import read_corpus_table, session_settings, shard_count, text_of
 
 LENGTH = 50
 GRAM = 16
 CHUNK_BYTES = 2_000_000
-PIECE = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("size", "<i4")])
+#: Half of the hash is enough within a shard: texts decide, not hashes.
+PIECE = np.dtype([("hash", "<u4"), ("doc", "<i8"), ("start", "<i8"), ("size", "<i4")])
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -52,24 +54,27 @@ def leftmost_smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.where(values[left] <= values[right], left, right)
 
 
-def _pieces(data: bytes, ends: np.ndarray, docs: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pieces of joined texts that end at ``ends``; also where each starts in ``data``."""
+def _pieces(data: bytes, ends: np.ndarray, docs: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pieces of joined texts that end at ``ends``; also where each starts in
+    ``data``, and the half of its hash that chooses the shard."""
+    none = np.empty(0, PIECE), np.empty(0, np.int64), np.empty(0, np.int64)
     if len(data) < LENGTH:
-        return np.empty(0, PIECE), np.empty(0, np.int64)
+        return none
     hashes = gram_hashes(np.frombuffer(data, np.uint8))
     chosen = leftmost_smallest(hashes, LENGTH - GRAM + 1)
     text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))[:len(chosen)]
     at = np.flatnonzero(np.arange(len(chosen)) + LENGTH <= ends[text])
     if not len(at):
-        return np.empty(0, PIECE), at
+        return none
     new = np.concatenate(([True], (chosen[at[1:]] != chosen[at[:-1]]) | (text[at[1:]] != text[at[:-1]])))
     begin = np.flatnonzero(new)
     out = np.empty(len(begin), PIECE)
     start = at[begin]
-    out["hash"], out["doc"] = hashes[chosen[start]], docs[text[start]]
+    found = hashes[chosen[start]]
+    out["hash"], out["doc"] = found & np.uint64(0xFFFFFFFF), docs[text[start]]
     out["start"] = start - (ends - np.diff(ends, prepend=0))[text[start]] + firsts[text[start]]
     out["size"] = np.diff(np.append(begin, len(at))) + LENGTH - 1
-    return out, start
+    return out, start, (found >> np.uint64(32)).astype(np.int64)
 
 
 def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[list[bytes], list[int], list[int]]]:
@@ -95,8 +100,8 @@ def deal_pieces(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.R
     for batch in batches:
         for texts, docs, firsts in _chunks(batch):
             data = b"".join(texts)
-            pieces, at = _pieces(data, np.cumsum([len(t) for t in texts], dtype=np.int64), np.array(docs, np.int64), np.array(firsts, np.int64))
-            shard = (pieces["hash"] % np.uint64(shards)).astype(np.int64)
+            pieces, at, half = _pieces(data, np.cumsum([len(t) for t in texts], dtype=np.int64), np.array(docs, np.int64), np.array(firsts, np.int64))
+            shard = half % shards
             order = np.argsort(shard, kind="stable")
             pieces, at = pieces[order], at[order]
             numbers, cuts = np.unique(shard[order], return_index=True)
@@ -114,27 +119,35 @@ def deal_pieces(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.R
 def find_repeats(table: pa.Table) -> pa.Table:
     """Spans (first byte, byte after the last) that smaller documents also have."""
     spread = zstandard.ZstdDecompressor().decompress
-    smallest: dict[bytes, int] = {}
-    heads, texts = [], []
-    for count, head, body in zip(*(table.column(c).to_pylist() for c in ("pieces", "heads", "bodies")), strict=True):
-        part, raw, at = np.empty(count, PIECE), spread(head), 0
+    heads = []
+    for count, head in zip(table.column("pieces").to_pylist(), table.column("heads"), strict=True):
+        part, raw, at = np.empty(count, PIECE), spread(head.as_py()), 0
         for name in PIECE.names:
             part[name] = np.frombuffer(raw, PIECE[name], count, at)
             at += count * PIECE[name].itemsize
         heads.append(part)
-        raw, ends = spread(body), np.cumsum(part["size"])
+    # Most pieces are alone with their hash; nothing can equal them.
+    _, group, sizes = np.unique(np.concatenate([h["hash"] for h in heads]), return_inverse=True, return_counts=True)
+    smallest: dict[bytes, int] = {}
+    shared, texts, at = [], [], 0
+    for part, body in zip(heads, table.column("bodies"), strict=True):
+        rows = np.flatnonzero(sizes[group[at:at + len(part)]] > 1)
+        at += len(part)
+        if not len(rows):
+            continue
+        raw, ends = spread(body.as_py()), np.cumsum(part["size"])[rows]
+        part = part[rows]
+        shared.append(part)
         for doc, end, size in zip(part["doc"].tolist(), ends.tolist(), part["size"].tolist(), strict=True):
             text = raw[end - size:end]
-            # One object for equal texts, however many pieces have it.
-            known = smallest.setdefault(text, doc)
-            if doc < known:
+            if doc < smallest.setdefault(text, doc):
                 smallest[text] = doc
             texts.append(text)
-    pieces = np.concatenate(heads)
+    pieces = np.concatenate(shared) if shared else np.empty(0, PIECE)
     by_hash = defaultdict(set)
     for text, value in zip(texts, pieces["hash"].tolist(), strict=True):
         by_hash[value].add(text)
-    differing = [t for group in by_hash.values() if len(group) > 1 for t in sorted(group)]
+    differing = [t for texts_of in by_hash.values() if len(texts_of) > 1 for t in sorted(texts_of)]
     marks = dict(zip(differing, repeated_starts(differing, np.array([smallest[t] for t in differing]), LENGTH), strict=True)) if differing else {}
 
     spans = defaultdict(list)
@@ -184,7 +197,10 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.encode(text_of(), "UTF-8").alias("data"))
     dealt = docs.where("doc_id is not null").mapInArrow(partial(deal_pieces, shards=shard_count(spark)),
                                                         "shard int, pieces int, heads binary, bodies binary")
-    repeats = dealt.groupBy("shard").applyInArrow(find_repeats, "doc_id long, spans array<long>")
+    # The pieces are the bulk of what this moves.  Their shuffle files go as soon
+    # as the spans are written, before the documents are joined with them.
+    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        repeats = materialize(dealt.groupBy("shard").applyInArrow(find_repeats, "doc_id long, spans array<long>"), "repeated-spans")
     marked = docs.join(repeats.groupBy("doc_id").agg(F.collect_list("spans").alias("found")), "doc_id", "left")
     return marked.select("doc_id", "data", "found").mapInArrow(_cut, "doc_id long, n_bytes long, spans array<array<long>>, kept binary")
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,3 +27,16 @@ def shard_count(spark: SparkSession, per_task: int = 4) -> int:
     """How many shards keyed state is cut into: a few for each shuffle task, so
     the session's partition setting also sets how much one shard holds."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions"))) * per_task
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold within a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
