@@ -265,3 +265,15 @@ def permutation_grid(labels: DataFrame, n_draws: int = 10_000, seed: int = 42) -
     return (long_features(labels)
             .groupBy("subject_id", "feature")
             .applyInPandas(run, PERMUTATION_SCHEMA))
+
+
+def weekly_load_summary(activities: DataFrame) -> DataFrame:
+    """Training totals per subject and ISO week (from Monday), with zeros in the
+    weeks without activity between a subject's first and last one."""
+    weeks = activities.groupBy("subject_id", F.date_trunc("week", "activity_date").cast("date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("workouts"), F.countDistinct("activity_date").alias("workout_days"),
+        F.sum("distance_meters").alias("distance_m"), F.sum("elapsed_time").alias("elapsed_sec"))
+    spine = weeks.groupBy("subject_id").agg(F.explode(F.sequence(
+        F.min("week_start"), F.max("week_start"), F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    return spine.join(weeks, ["subject_id", "week_start"], "left").na.fill(0).select(
+        "subject_id", "week_start", "workouts", "workout_days", "distance_m", "elapsed_sec")

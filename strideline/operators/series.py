@@ -193,7 +193,7 @@ def annotate_change_points(cps: DataFrame, events: DataFrame, days: int = 7) ->
     window_days = cps.select(
         "subject_id", "signal", "cp_date",
         F.explode(F.sequence(F.date_sub("cp_date", days), F.col("cp_date"))).alias("event_date"))
-    ev = events.select("subject_id", "event_date", F.trim(F.col("label")).alias("label"))
+    ev = events.select("subject_id", "event_date", F.regexp_replace("label", r"(?U)^\s+|\s+$", "").alias("label"))
     matched = window_days.join(ev, ["subject_id", "event_date"])
     per_label = matched.groupBy("subject_id", "signal", "cp_date", "label").agg(
         F.min("event_date").alias("first_date"), F.count(F.lit(1)).alias("n"))

@@ -1,9 +1,9 @@
 """Two-sided permutation test of a difference in means.
 
 Only the sum of the relabelled "pre" group is needed for each draw, so a draw
-picks ``k`` distinct positions of the pooled values: by Floyd's algorithm for
-small ``k`` (O(k^2) per draw) and by the ``k`` smallest random keys otherwise.
-The smaller of the two groups is drawn, since the statistic is symmetric.
+picks ``k`` distinct positions of the pooled values: those with the ``k``
+smallest random keys.  The smaller of the two groups is drawn, since the
+statistic is symmetric.  Draws are made in blocks of bounded size.
 Draws come from a generator seeded by the caller, so results repeat exactly.
 """
 
@@ -14,7 +14,7 @@ import zlib
 import numpy as np
 
 TIE_TOLERANCE = 1e-9
-FLOYD_MAX_K = 8
+BLOCK_KEYS = 500_000  # random keys held at once
 
 
 def stable_seed(*parts) -> list[int]:
@@ -29,18 +29,14 @@ def stable_seed(*parts) -> list[int]:
     return out
 
 
-def _draw_positions(m: int, k: int, n: int, rng: np.random.Generator) -> np.ndarray:
-    if k <= FLOYD_MAX_K:
-        chosen = np.empty((n, k), dtype=np.int64)
-        for idx, j in enumerate(range(m - k, m)):
-            t = rng.integers(0, j + 1, size=n)
-            if idx:
-                dup = (chosen[:, :idx] == t[:, None]).any(axis=1)
-                t = np.where(dup, j, t)
-            chosen[:, idx] = t
-        return chosen
-    keys = rng.random((n, m))
-    return np.argpartition(keys, k - 1, axis=1)[:, :k]
+def _drawn_sums(pooled: np.ndarray, k: int, n: int, rng: np.random.Generator) -> np.ndarray:
+    """Sums of ``k`` distinct values for each of ``n`` draws."""
+    block = max(1, BLOCK_KEYS // len(pooled))
+    sums = []
+    for start in range(0, n, block):
+        keys = rng.random((min(block, n - start), len(pooled)))
+        sums.append(pooled[np.argpartition(keys, k - 1, axis=1)[:, :k]].sum(axis=1))
+    return np.concatenate(sums)
 
 
 def permutation_test(pre: np.ndarray, comp: np.ndarray, n_draws: int, rng: np.random.Generator):
@@ -56,9 +52,9 @@ def permutation_test(pre: np.ndarray, comp: np.ndarray, n_draws: int, rng: np.ra
         return None, None
     observed = pre.mean() - comp.mean()
     pooled = np.concatenate([pre, comp])
-    m, total = k + r, pooled.sum()
+    total = pooled.sum()
     small = min(k, r)
-    sums = pooled[_draw_positions(m, small, n_draws, rng)].sum(axis=1)
+    sums = _drawn_sums(pooled, small, n_draws, rng)
     s_pre = sums if small == k else total - sums
     diffs = np.abs(s_pre / k - (total - s_pre) / r)
     extreme = int(np.count_nonzero(diffs >= abs(observed) - TIE_TOLERANCE))

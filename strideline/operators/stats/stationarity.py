@@ -65,8 +65,14 @@ def _design(y: np.ndarray, lags: int, rows: int) -> tuple[np.ndarray, np.ndarray
     return dy[idx], np.column_stack(cols)
 
 
+def _nothing(y: np.ndarray) -> float:
+    """Squared residuals up to this are rounding errors."""
+    return 1e-22 * len(y) * float(np.max(np.abs(y))) ** 2
+
+
 def adf(values) -> tuple[float, float] | None:
-    """ADF statistic and p-value, or None for short or constant series."""
+    """ADF statistic and p-value, or None for short or constant series and those
+    that a regression fits without any residual."""
     y = np.asarray(values, dtype=float)
     n = len(y)
     if n < MIN_VALUES or np.ptp(y) == 0:
@@ -79,7 +85,8 @@ def adf(values) -> tuple[float, float] | None:
     for p in range(0, maxlag + 1):
         yv, x = _design(y, p, rows)
         _, ssr, rank = _ols(yv, x)
-        llf = -rows / 2.0 * (math.log(2 * math.pi) + math.log(ssr / rows) + 1.0)
+        # Lags that explain every value leave nothing over: the likelihood has no bound.
+        llf = -rows / 2.0 * (math.log(2 * math.pi) + math.log(ssr / rows) + 1.0) if ssr > _nothing(y) else math.inf
         aic = -2.0 * llf + 2.0 * rank
         if best is None or aic < best[0]:
             best = (aic, p)
@@ -87,8 +94,12 @@ def adf(values) -> tuple[float, float] | None:
     rows = (n - 1) - p
     yv, x = _design(y, p, rows)
     beta, ssr, rank = _ols(yv, x)
+    if ssr <= _nothing(y) or rows <= rank:
+        return None
     sigma2 = ssr / (rows - rank)
     cov = sigma2 * np.linalg.pinv(x.T @ x)
+    if cov[1, 1] <= 0:
+        return None
     tau = float(beta[1] / math.sqrt(cov[1, 1]))
     return tau, mackinnon_p(tau)
 
@@ -112,6 +123,8 @@ def kpss(values) -> tuple[float, float] | None:
         prod = _autocov_sum(e, i) / (n / 2.0)
         s0 += prod
         s1 += i * prod
+    if s0 <= 0:
+        return None
     ratio = s1 / s0
     lags = int(1.1447 * (ratio * ratio) ** (1.0 / 3.0) * n ** (1.0 / 3.0))
     lags = min(lags, n - 1)
@@ -120,5 +133,7 @@ def kpss(values) -> tuple[float, float] | None:
     for i in range(1, lags + 1):
         s_hat += 2.0 * _autocov_sum(e, i) * (1.0 - i / (lags + 1.0))
     s_hat /= n
+    if s_hat <= 0:
+        return None
     stat = eta / s_hat
     return stat, float(np.interp(stat, KPSS_CRITICAL, KPSS_LEVELS))

@@ -1,7 +1,7 @@
 -- Life events of the week up to each detected change-point.
 -- needs: change_points
 WITH m AS (
-  SELECT c.subject_id, c.signal, c.cp_date, trim(e.label) AS label, e.event_date
+  SELECT c.subject_id, c.signal, c.cp_date, regexp_replace(e.label, '^\s+|\s+$', '', 'g') AS label, e.event_date
   FROM change_points c JOIN life_events e ON e.subject_id = c.subject_id
    AND e.event_date BETWEEN c.cp_date - INTERVAL 7 DAY AND c.cp_date
 ), l AS (

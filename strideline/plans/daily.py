@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import daily, staging
+from ..operators import daily, load, staging
 from ..sources.sinks import write_mart
 from ..sources.tables import RawTables
 
@@ -78,3 +78,8 @@ def daily_summary_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily mart and replace the stored ``daily_health_summary``."""
     return write_mart(daily_summary_frame(spark, data_dir), "daily_health_summary")
+
+
+def weekly_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly distance, time and workout days per subject, idle weeks shown."""
+    return load.weekly_load_summary(stage_activities(spark, data_dir))

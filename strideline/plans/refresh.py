@@ -19,7 +19,7 @@ from ..operators.load import training_load_features
 from ..session import output_path
 from ..sources import exports as xml_exports
 from ..sources import pages as landed
-from ..sources.sinks import append_table, write_mart, write_quarantine, write_snapshot
+from ..sources.sinks import append_table, latest_version, new_version, write_mart, write_quarantine, write_snapshot
 from ..sources.tables import RawTables, conform
 from .ingest import batch_time, merge_activities, merge_pages, refresh_subjects
 
@@ -98,11 +98,9 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- incremental daily mart -------------------------------------------------
 
-INCREMENTAL_FIRST = [
-    "subject_id", "activity_date", "sleep_type", "readiness_score", "average_hrv", "lowest_heart_rate",
-    "sleep_efficiency", "weight_kg", "workout_count", "total_distance_meters", "sport_types",
-]
-INCREMENTAL_COLUMNS = INCREMENTAL_FIRST + [c for c in daily.DAILY_SUMMARY_COLUMNS if c not in INCREMENTAL_FIRST]
+INCREMENTAL_COLUMNS = list(daily.DAILY_SUMMARY_COLUMNS)
+#: The source text of exported readings, which no daily figure uses.
+UNREAD_COLUMNS = {"raw_heart_rate": {"raw_json"}, "raw_body_composition": {"raw_json"}}
 
 
 def input_fingerprints(raw: RawTables, tables: list[str] = DAILY_INPUTS) -> DataFrame:
@@ -114,7 +112,7 @@ def input_fingerprints(raw: RawTables, tables: list[str] = DAILY_INPUTS) -> Data
     parts = []
     for t in tables:
         df = raw.table(t)
-        h = F.xxhash64(*[F.col(c) for c in df.columns])
+        h = F.xxhash64(*[F.col(c) for c in df.columns if c not in UNREAD_COLUMNS.get(t, ())])
         parts.append(df.groupBy("subject_id").agg(
             F.lit(t).alias("input_table"), F.count(F.lit(1)).alias("n_rows"),
             F.sum(h.cast("decimal(38,0)")).cast("string").alias("hash_sum")))
@@ -135,38 +133,22 @@ def changed_subjects(old: DataFrame | None, new: DataFrame) -> DataFrame:
     return j.filter(diff).select("subject_id").distinct()
 
 
-def _state_versions(spark: SparkSession, state_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(state_dir)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        done = jvm.org.apache.hadoop.fs.Path(st.getPath(), "fingerprints/_SUCCESS")
-        if name.startswith("v=") and fs.exists(done):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
 def refresh_daily_incrementally(spark: SparkSession, raw: RawTables, state_dir: str) -> DataFrame:
     """Bring the stored daily mart under ``state_dir`` up to date with ``raw``.
 
     Only subjects with changed inputs are recomputed, over their whole history
     (forward fills and sport lists included); other subjects' rows are carried
-    over unchanged.  Each run writes a new version (mart, then fingerprints);
-    a run without new input reuses the stored version as it is."""
-    versions = _state_versions(spark, state_dir)
-    new_fp = input_fingerprints(raw)
-    if versions:
-        prev = f"{state_dir}/v={versions[-1]}"
-        old_mart = spark.read.parquet(f"{prev}/mart")
-        old_fp = spark.read.parquet(f"{prev}/fingerprints")
-    else:
-        old_mart, old_fp = None, None
+    over unchanged.  Each run first stores the fingerprints of what it is about
+    to read, then the mart that names them; a run that stops in between leaves
+    the last mart current.  A run without new input reuses that mart as it is."""
+    seen = f"{state_dir}/fingerprints/{new_version()}"
+    input_fingerprints(raw).write.parquet(seen)
+    new_fp = spark.read.parquet(seen)
+    prev = latest_version(spark, f"{state_dir}/mart")
+    old_mart = spark.read.parquet(prev) if prev else None
+    old_fp = spark.read.parquet(f"{state_dir}/fingerprints/{old_mart.first().fingerprints}") if prev and not old_mart.isEmpty() else None
     changed = changed_subjects(old_fp, new_fp)
-    if versions and changed.isEmpty():
+    if old_fp is not None and changed.isEmpty():
         return old_mart.select(*INCREMENTAL_COLUMNS)
     changed = subject_list(changed)
     only = {t: raw.table(t).join(changed, "subject_id", "left_semi") for t in DAILY_INPUTS}
@@ -177,17 +159,13 @@ def refresh_daily_incrementally(spark: SparkSession, raw: RawTables, state_dir:
     if old_mart is not None:
         kept = old_mart.select(*INCREMENTAL_COLUMNS).join(changed, "subject_id", "left_anti")
         fresh = kept.unionByName(fresh)
-    version = (versions[-1] + 1) if versions else 1
-    out = f"{state_dir}/v={version}"
-    fresh.write.parquet(f"{out}/mart")
-    new_fp.write.parquet(f"{out}/fingerprints")
-    return spark.read.parquet(f"{out}/mart")
+    out = f"{state_dir}/mart/{new_version()}"
+    fresh.withColumn("fingerprints", F.lit(seen.rpartition("/")[2])).write.parquet(out)
+    return spark.read.parquet(out).select(*INCREMENTAL_COLUMNS)
 
 
 def incremental_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a daily mart for ``data_dir`` current, recomputing changed subjects
-    only.  The stored mart keeps every daily column; the result shows the key,
-    the sleep and load headline columns."""
+    only.  The result is the whole mart, as a full rebuild would give it."""
     key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    mart = refresh_daily_incrementally(spark, RawTables(spark, data_dir), output_path(spark, "incremental", key))
-    return mart.select(*INCREMENTAL_FIRST)
+    return refresh_daily_incrementally(spark, RawTables(spark, data_dir), output_path(spark, "incremental", key))

@@ -9,9 +9,10 @@ parses one export; exports are per subject and parse in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+XML_OPTIONS = {"ignoreSurroundingSpaces": "false"}
 RECORD_SCHEMA = (
     "Record array<struct<_type string, _sourceName string, _unit string, _creationDate string, "
     "_startDate string, _endDate string, _value string>>"
@@ -28,13 +29,24 @@ BODY_TYPES = (
 
 def latest_exports(exports: DataFrame) -> DataFrame:
     """The newest export of each subject (ties: the greater file name)."""
-    w = Window.partitionBy("subject_id").orderBy(F.col("exported_at").desc(), F.col("file_name").desc())
-    return exports.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    newest = exports.groupBy("subject_id").agg(F.max(F.struct("exported_at", "file_name")).alias("n"))
+    return exports.join(newest.select("subject_id", F.col("n.file_name").alias("file_name")),
+                        ["subject_id", "file_name"], "left_semi")
+
+
+def split_malformed(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Exports that are whole documents, and ``file_name``, ``subject_id`` and
+    ``reason`` of those that are cut off or not well-formed."""
+    doc = F.from_xml("body", "_corrupt_record string, ExportDate string", XML_OPTIONS)
+    closed = F.col("body").rlike(r"(</HealthData\s*>|<HealthData[^>]*/>)\s*$")
+    good = F.coalesce(closed & doc["_corrupt_record"].isNull(), F.lit(False))
+    bad = exports.filter(~good).select("file_name", "subject_id", F.lit("export is not a well-formed document").alias("reason"))
+    return exports.filter(good), bad
 
 
 def export_records(exports: DataFrame) -> DataFrame:
     """Root-level records of each export: ``subject_id`` and the attribute texts."""
-    doc = F.from_xml("body", RECORD_SCHEMA)
+    doc = F.from_xml("body", RECORD_SCHEMA, XML_OPTIONS)
     return (exports.select("subject_id", F.explode(doc["Record"]).alias("r"))
             .select("subject_id", *[F.col(f"r._{a}").alias(a) for a in
                                     ("type", "sourceName", "unit", "creationDate", "startDate", "endDate",
