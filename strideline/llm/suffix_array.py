@@ -15,12 +15,16 @@ def _pack(high: np.ndarray, low: np.ndarray) -> np.ndarray:
     return high.astype(np.uint64) << np.uint64(32) | low.astype(np.uint64)
 
 
-def _names(columns: list[np.ndarray]) -> np.ndarray:
-    """Ranks from 1 of rows of symbols under 2**31, equal for equal rows."""
-    name = columns[0]
+def _keys(columns: list[np.ndarray]) -> np.ndarray:
+    """One number for each row of symbols, in the order of the rows."""
+    key, bits = columns[0].astype(np.uint64), int(columns[0].max()).bit_length()
     for column in columns[1:]:
-        name = np.unique(_pack(name, column), return_inverse=True)[1] + 1
-    return name
+        more = int(column.max()).bit_length()
+        if bits + more > 64:  # too wide: go on with the ranks of what is there
+            key = np.unique(key, return_inverse=True)[1].astype(np.uint64)
+            bits = int(key.max()).bit_length()
+        key, bits = key << np.uint64(more) | column.astype(np.uint64), bits + more
+    return key
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -31,7 +35,7 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     s = np.concatenate((text, [0, 0, 0])).astype(np.int64)
     first, second = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)
     sampled = np.concatenate((first, second))
-    names = _names([s[sampled], s[sampled + 1], s[sampled + 2]])
+    names = np.unique(_keys([s[sampled], s[sampled + 1], s[sampled + 2]]), return_inverse=True)[1] + 1
     if names.max() < len(sampled):
         order = suffix_order(names)
         names = np.empty(len(sampled), np.int64)
@@ -45,8 +49,8 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     # suffix one symbol on, or, from positions 2 of three, two symbols on.
     before = np.empty(len(sampled), np.int64)
     before[:len(first)] = np.searchsorted(_pack(s[rest], rank[rest + 1]), _pack(s[first], rank[first + 1]))
-    pair = _names([np.concatenate((s[rest], s[second])), np.concatenate((s[rest + 1], s[second + 1])),
-                   np.concatenate((rank[rest + 2], rank[second + 2]))])
+    pair = _keys([np.concatenate((s[rest], s[second])), np.concatenate((s[rest + 1], s[second + 1])),
+                  np.concatenate((rank[rest + 2], rank[second + 2]))])
     before[len(first):] = np.searchsorted(pair[:len(rest)], pair[len(rest):])
     out = np.full(len(sampled) + len(rest), -1, np.int64)
     out[names - 1 + before] = sampled
