@@ -275,6 +275,15 @@ BOCPD_SCHEMA = (
 )
 
 
+def run_length_prior(y: np.ndarray, burn_in: int = 14) -> dict[str, float]:
+    """Normal-Gamma prior of the online detector, from the first ``burn_in``
+    values: their mean, and their variance as scale."""
+    head = y[:burn_in]
+    mu0 = float(head.mean()) if len(head) else 0.0
+    var0 = float(head.var(ddof=1)) if len(head) > 1 else 0.0
+    return {"mu0": mu0, "kappa0": 1.0, "alpha0": 1.0, "beta0": var0 if var0 > 0 else max(abs(mu0), 1.0) * 1e-2}
+
+
 def bocpd_change_probability(series: DataFrame, hazard: float = 1 / 30, burn_in: int = 14) -> DataFrame:
     """Online Bayesian change-point detection per series: for every day, the
     probability that a new regime starts that day, the most likely and the
@@ -289,12 +298,7 @@ def bocpd_change_probability(series: DataFrame, hazard: float = 1 / 30, burn_in:
     def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("activity_date")
         y = pdf["value"].to_numpy(dtype=float)
-        head = y[:burn_in]
-        mu0 = float(head.mean()) if len(head) else 0.0
-        var0 = float(head.var(ddof=1)) if len(head) > 1 else 0.0
-        beta0 = var0 if var0 > 0 else max(abs(mu0), 1.0) * 1e-2
-        cp, rmap, rmean, upto7 = bocpd.run_length_filter(y, hazard=hazard, mu0=mu0, kappa0=1.0, alpha0=1.0,
-                                                         beta0=beta0)
+        cp, rmap, rmean, upto7 = bocpd.run_length_filter(y, hazard=hazard, **run_length_prior(y, burn_in))
         return pd.DataFrame({
             "subject_id": pdf["subject_id"].astype("int64").to_numpy(),
             "signal": pdf["signal"].to_numpy(),

@@ -15,6 +15,7 @@ scored under the prior predictive for that branch.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -41,14 +42,21 @@ def run_length_filter(values, hazard: float = 1 / 30, mu0: float = 0.0, kappa0:
     Run length counts the values of the current run including today's, so a
     change today means run length 1.  The first value always starts a run;
     its change probability is reported as the prior hazard."""
+    posteriors = run_length_posteriors(values, hazard, mu0, kappa0, alpha0, beta0)
+    steps = [(post[0], np.argmax(post) + 1, np.sum(post * np.arange(1, len(post) + 1)), np.sum(post[:7]))
+             for post in posteriors]
+    cp, rmap, rmean, upto7 = np.array(steps, dtype=float).reshape(-1, 4).T
+    cp[:1] = hazard
+    return cp, rmap.astype(np.int64), rmean, upto7
+
+
+def run_length_posteriors(values, hazard: float = 1 / 30, mu0: float = 0.0, kappa0: float = 1.0,
+                          alpha0: float = 1.0, beta0: float = 1.0) -> Iterator[np.ndarray]:
+    """For each value, the probabilities of run lengths 1, 2, ... given the values so far."""
     x = np.asarray(values, dtype=float)
     n = len(x)
-    cp = np.empty(n)
-    rmap = np.empty(n, dtype=np.int64)
-    rmean = np.empty(n)
-    upto7 = np.empty(n)
     if n == 0:
-        return cp, rmap, rmean, upto7
+        return
     log_h, log_1mh = math.log(hazard), math.log1p(-hazard)
     # lgamma((nu + 1) / 2) - lgamma(nu / 2) for runs of 0..n values (alpha = alpha0 + L / 2).
     alphas = alpha0 + np.arange(n + 1) / 2.0
@@ -60,7 +68,7 @@ def run_length_filter(values, hazard: float = 1 / 30, mu0: float = 0.0, kappa0:
     # Runs after day 0: one run of length 1.
     mu, kappa, beta = (np.array([a]) for a in updated(mu0, kappa0, beta0, x[0]))
     log_post = np.array([0.0])
-    cp[0], rmap[0], rmean[0], upto7[0] = hazard, 1, 1.0, 1.0
+    yield np.array([1.0])
     for t in range(1, n):
         lengths = np.arange(1, len(log_post) + 1)
         log_pred = _log_student_t(x[t], mu, kappa, alphas[lengths], beta, lg_ratio[lengths])
@@ -69,17 +77,12 @@ def run_length_filter(values, hazard: float = 1 / 30, mu0: float = 0.0, kappa0:
         change = _logsumexp(log_post) + log_h + log_pred0
         joint = np.concatenate([[change], growth])
         log_post = joint - _logsumexp(joint)
-        post = np.exp(log_post)
-        cp[t] = post[0]
-        rmap[t] = int(np.argmax(post)) + 1
-        rmean[t] = float(np.sum(post * np.arange(1, len(post) + 1)))
-        upto7[t] = float(np.sum(post[:7]))
+        yield np.exp(log_post)
         g_mu, g_kappa, g_beta = updated(mu, kappa, beta, x[t])
         n_mu, n_kappa, n_beta = updated(mu0, kappa0, beta0, x[t])
         mu = np.concatenate([[n_mu], g_mu])
         kappa = np.concatenate([[n_kappa], g_kappa])
         beta = np.concatenate([[n_beta], g_beta])
-    return cp, rmap, rmean, upto7
 
 
 def run_length_filter_direct(values, hazard: float = 1 / 30, mu0: float = 0.0, kappa0: float = 1.0,

@@ -20,10 +20,11 @@ CLIP_LOW, CLIP_HIGH = 0.01, 100.0
 
 
 def rbf_gram(values: np.ndarray) -> np.ndarray:
-    """Kernel matrix of a series: 1 on the diagonal, clipped Gaussian kernel elsewhere."""
+    """Kernel matrix of a series: 1 on the diagonal, clipped Gaussian kernel
+    elsewhere.  With several columns, their squared differences add up."""
     y = np.asarray(values, dtype=float)
-    d2 = (y[:, None] - y[None, :]) ** 2
     n = len(y)
+    d2 = sum((column[:, None] - column[None, :]) ** 2 for column in y.reshape(n, -1).T)
     if n > 1:
         med = float(np.median(d2[np.triu_indices(n, 1)]))
     else:

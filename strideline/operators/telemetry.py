@@ -257,6 +257,28 @@ def run_summary(samples: DataFrame) -> DataFrame:
     )
 
 
+def run_heart_rate_load(eligible: DataFrame, with_hr: DataFrame) -> DataFrame:
+    """Seconds in five heart-rate zones and the load of every eligible run.
+
+    A moving sample stands for the time since the sample before it, moving or
+    not.  Zones are tenths of the subject's greatest heart rate in any run, from
+    half of it up; the load is the sum of zone number times minutes."""
+    activity = Window.partitionBy("subject_id", "activity_id").orderBy("sample_index")
+    since = F.col("time_offset_sec") - F.lag("time_offset_sec").over(activity)
+    rates = (with_hr.select("subject_id", "activity_id", "is_moving", "heartrate",
+                            F.greatest(F.coalesce(since, F.lit(0)), F.lit(0)).alias("sec"))
+             .filter(F.col("is_moving") & F.col("heartrate").isNotNull())
+             .groupBy("subject_id", "activity_id", "heartrate").agg(F.sum("sec").alias("sec"))
+             .join(eligible.select("subject_id", "activity_id", "local_date"), ["subject_id", "activity_id"]))
+    top = rates.withColumn("max_hr", F.max("heartrate").over(Window.partitionBy("subject_id")))
+    share = F.try_divide("heartrate", "max_hr")
+    zone = sum((F.when(share >= low, 1).otherwise(0) for low in (0.5, 0.6, 0.7, 0.8, 0.9)), F.lit(0))
+    return top.withColumn("zone", zone).groupBy("subject_id", "activity_id").agg(
+        F.first("local_date").alias("local_date"), F.first("max_hr").alias("max_hr"),
+        *[F.sum(F.when(F.col("zone") == z, F.col("sec")).otherwise(0)).cast("bigint").alias(f"zone_{z}_sec") for z in range(1, 6)],
+        (F.sum(F.col("zone") * F.col("sec")) / 60).alias("hr_load"))
+
+
 def pending_streams(activities: DataFrame, raw_streams: DataFrame, store=None) -> DataFrame:
     """Run-type activities with no telemetry rows yet, ranked oldest first per
     subject (ties by activity id text).

@@ -13,15 +13,11 @@ from ..sources.sinks import write_mart
 from ..sources.tables import RawTables
 
 
-def staged(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The four staged tables the daily mart is built from."""
-    raw = RawTables(spark, data_dir)
-    return {
-        "sleep": staging.stage_sleep(raw.raw_sleep),
-        "heart_rate": staging.stage_heart_rate(raw.raw_heart_rate),
-        "body": staging.stage_body_composition(raw.raw_body_composition),
-        "activities": staging.stage_activities(raw.raw_activities),
-    }
+def daily_summary_of(raw: RawTables) -> DataFrame:
+    """The daily mart of these raw tables as a lazy plan."""
+    return daily.daily_health_summary(
+        staging.stage_sleep(raw.raw_sleep), staging.stage_heart_rate(raw.raw_heart_rate),
+        staging.stage_body_composition(raw.raw_body_composition), staging.stage_activities(raw.raw_activities))
 
 
 def stage_sleep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +67,7 @@ def daily_body_composition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_summary_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart as a lazy plan over the raw tables (not written)."""
-    s = staged(spark, data_dir)
-    return daily.daily_health_summary(s["sleep"], s["heart_rate"], s["body"], s["activities"])
+    return daily_summary_of(RawTables(spark, data_dir))
 
 
 def daily_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 ``refresh_all`` runs every loader in order (an error stops the run), then
 rebuilds staging views and marts from the refreshed raw tables.
+``catch_up_refresh`` does so for files of several days, one day at a time.
 ``incremental_daily_summary`` keeps the daily mart current by recomputing only
 subjects whose inputs changed since the stored version.
 """
@@ -10,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import daily, regimes, staging, telemetry
@@ -19,47 +20,77 @@ from ..operators.load import training_load_features
 from ..session import output_path
 from ..sources import exports as xml_exports
 from ..sources import pages as landed
-from ..sources.sinks import append_table, latest_version, new_version, write_mart, write_quarantine, write_snapshot
+from ..sources.sinks import latest_version, new_version, write_mart, write_quarantine, write_snapshot
 from ..sources.tables import RawTables, conform
+from .daily import daily_summary_of
 from .ingest import batch_time, merge_activities, merge_pages, refresh_subjects
 
+#: The raw tables that the loaders keep current, in the order they run.
+LOADED_TABLES = ["raw_sleep", "raw_readiness", "raw_activities", "raw_streams", "raw_heart_rate", "raw_body_composition"]
 DAILY_INPUTS = ["raw_sleep", "raw_heart_rate", "raw_body_composition", "raw_activities"]
 
 
+def load_landed(raw: RawTables) -> dict[str, DataFrame]:
+    """Run every loader on the landed files of ``raw`` and return the six raw
+    tables as they leave them.
+
+    Merged tables are written as new snapshots.  Fetched telemetry is written as
+    a batch that joins the stored rows.  A table for which nothing landed stays
+    as it is."""
+    pages, exports = raw.landed_pages, raw.landed_exports
+    feeds = {row.feed for row in pages.select("feed").distinct().collect()}
+    tables = {name: raw.table(name) for name in LOADED_TABLES}
+
+    def fetched(feed: str) -> Column:
+        return batch_time(pages.filter(F.col("feed") == feed), "fetched_at", None)
+
+    for feed, table in (("sleep", "raw_sleep"), ("readiness", "raw_readiness")):
+        if feed in feeds:
+            merged, rejected = merge_pages(tables[table], pages, feed, fetched(feed), table)
+            write_quarantine(rejected, table)
+            tables[table] = write_snapshot(merged, table)
+    if "activities" in feeds:
+        merged = merge_activities(tables["raw_activities"], pages, fetched("activities"))
+        tables["raw_activities"] = write_snapshot(merged, "raw_activities")
+    if "streams" in feeds:
+        rows = conform(landed.stream_rows(landed.stream_payloads(pages), fetched("streams")), "raw_streams")
+        tables["raw_streams"] = tables["raw_streams"].unionByName(write_snapshot(rows, "raw_streams_batches"))
+    if not exports.isEmpty():
+        ts = batch_time(exports, "exported_at", None)
+        for table, rows_fn in (("raw_heart_rate", xml_exports.heart_rate_rows),
+                               ("raw_body_composition", xml_exports.body_composition_rows)):
+            tables[table] = refresh_subjects(tables[table], exports, rows_fn, ts, table)
+    return tables
+
+
+def catch_up(raw: RawTables) -> RawTables:
+    """Load the landed files of ``raw`` one calendar day after another, each
+    load building on the tables that the day before left."""
+    page_day, export_day = F.to_date("fetched_at"), F.to_date("exported_at")
+    pages, exports = raw.landed_pages, raw.landed_exports
+    days = pages.select(page_day.alias("day")).union(exports.select(export_day)).distinct()
+    tables = raw.overrides
+    for day in sorted(row.day for row in days.collect()):
+        today = {"landed_pages": pages.filter(page_day == F.lit(day)), "landed_exports": exports.filter(export_day == F.lit(day))}
+        tables = {**tables, **load_landed(RawTables(raw.spark, raw.data_dir, {**tables, **today}))}
+    return RawTables(raw.spark, raw.data_dir, tables)
+
+
+def catch_up_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch up on all landed files day by day, then rebuild the stored daily mart."""
+    return write_mart(daily_summary_of(catch_up(RawTables(spark, data_dir))), "daily_health_summary")
+
+
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the loaders in order, then rebuild staging views and marts.
 
     Loaders: sleep and readiness pages, activity lists, stream payloads, heart
-    rate and body composition exports.  Each writes a new snapshot that the
-    following steps read.  Staging results are published as temporary views
-    (``stg_sleep`` ...), marts as stored tables.  Returns one row per step
-    with the table it produced and its row count."""
-    raw = RawTables(spark, data_dir)
-    pages = raw.landed_pages
-    fresh: dict[str, DataFrame] = {}
-    steps: list[tuple[int, str, str]] = []
-
-    for feed, table in (("sleep", "raw_sleep"), ("readiness", "raw_readiness")):
-        ts = batch_time(pages.filter(F.col("feed") == feed), "fetched_at", None)
-        merged, rejected = merge_pages(raw.table(table), pages, feed, ts, table)
-        write_quarantine(rejected, table)
-        fresh[table] = write_snapshot(merged, table)
-        steps.append((len(steps) + 1, "load", table))
-    ts = batch_time(pages.filter(F.col("feed") == "activities"), "fetched_at", None)
-    fresh["raw_activities"] = write_snapshot(merge_activities(raw.raw_activities, pages, ts), "raw_activities")
-    steps.append((len(steps) + 1, "load", "raw_activities"))
-    ts = batch_time(pages.filter(F.col("feed") == "streams"), "fetched_at", None)
-    appended = write_snapshot(conform(landed.stream_rows(landed.stream_payloads(pages), ts), "raw_streams"),
-                              "raw_streams_batches")
-    append_table(appended, "raw_streams")
-    fresh["raw_streams"] = raw.raw_streams.unionByName(appended)
-    steps.append((len(steps) + 1, "load", "raw_streams"))
-    exports = raw.landed_exports
-    ts = batch_time(exports, "exported_at", None)
-    for table, rows_fn in (("raw_heart_rate", xml_exports.heart_rate_rows),
-                           ("raw_body_composition", xml_exports.body_composition_rows)):
-        fresh[table] = refresh_subjects(raw.table(table), exports, rows_fn, ts, table)
-        steps.append((len(steps) + 1, "load", table))
+    rate and body composition exports.  The following steps read what they
+    leave.  Staging results are published as temporary views (``stg_sleep``
+    ...), marts as stored tables.  Returns one row per step with the table it
+    produced and its row count."""
+    fresh = load_landed(RawTables(spark, data_dir))
+    steps = [(i, "load", table) for i, table in enumerate(LOADED_TABLES, 1)]
 
     cur = RawTables(spark, data_dir, fresh)
     views = {

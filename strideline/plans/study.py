@@ -24,7 +24,8 @@ def change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.change_points(series_frame(spark, data_dir))
 
 
-def _series_and_cps(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def series_and_change_points(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The signal series and their change-points, both stored for reuse."""
     s = materialize(series_frame(spark, data_dir), "signal_series")
     return s, materialize(series.change_points(s), "change_points")
 
@@ -39,7 +40,7 @@ def stationarity_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def regime_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before and after means of each change-point; the CSV rounds means and
     delta to 2 places and the percent to 1."""
-    s, cps = _series_and_cps(spark, data_dir)
+    s, cps = series_and_change_points(spark, data_dir)
     means = materialize(series.regime_means(s, cps), "regime_means")
     write_csv(round_regime_means(means), STUDY, "regime_means")
     return means
@@ -52,7 +53,7 @@ def rolling_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detection_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from each change-point until the rolling baseline flags a deviation; also written as CSV."""
-    s, cps = _series_and_cps(spark, data_dir)
+    s, cps = series_and_change_points(spark, data_dir)
     latency = materialize(series.detection_latency(cps, series.rolling_baseline(s)), "detection_latency")
     write_csv(latency, STUDY, "detection_latency")
     return latency
@@ -60,7 +61,7 @@ def detection_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regime_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date intervals of each series' regimes, from first date through change-points to last date."""
-    s, cps = _series_and_cps(spark, data_dir)
+    s, cps = series_and_change_points(spark, data_dir)
     return series.regime_intervals(s, cps)
 
 
@@ -83,13 +84,13 @@ def cohort_stationarity_summary(spark: SparkSession, data_dir: str) -> DataFrame
 
 def cohort_change_point_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per signal: series, series with change, change-points, downward ones and shift sizes."""
-    s, cps = _series_and_cps(spark, data_dir)
+    s, cps = series_and_change_points(spark, data_dir)
     return series.cohort_change_point_summary(s, cps, series.regime_means(s, cps))
 
 
 def cohort_latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per signal: how often and how late the rolling baseline flags detected changes."""
-    s, cps = _series_and_cps(spark, data_dir)
+    s, cps = series_and_change_points(spark, data_dir)
     return series.cohort_latency_summary(series.detection_latency(cps, series.rolling_baseline(s)))
 
 
@@ -113,7 +114,7 @@ def regime_study(spark: SparkSession, data_dir: str) -> DataFrame:
     The four result tables are written as CSV; the returned frame is one row
     per change-point joining the regime-mean and latency results with the
     series' stationarity verdict."""
-    s, cps = _series_and_cps(spark, data_dir)
+    s, cps = series_and_change_points(spark, data_dir)
     tests = materialize(series.stationarity_tests(s), "stationarity_tests")
     means = series.regime_means(s, cps)
     latency = series.detection_latency(cps, series.rolling_baseline(s))

@@ -80,16 +80,25 @@ def eligible_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.eligible_runs(_activities(spark, data_dir), activity_coverage(spark, data_dir))
 
 
-def run_samples_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moving samples of eligible runs with run metadata (lazy plan over stored samples)."""
+def _runs_with_samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Eligible runs, and the stored samples of all activities with heart rate."""
     samples = stored_samples(spark, data_dir)
     buckets = int(spark.conf.get(SAMPLE_BUCKETS_KEY, str(DEFAULT_SAMPLE_BUCKETS)))
     # Stored bucketed by activity like the samples: the coverage aggregate and
     # the join with the (much smaller) eligible runs then need no shuffle of samples.
     with_hr = write_bucketed(with_hr_frame(spark, data_dir, samples), "streams_with_hr", buckets,
                              ["subject_id", "activity_id"], ["subject_id", "activity_id", "sample_index"])
-    eligible = telemetry.eligible_runs(_activities(spark, data_dir), telemetry.activity_coverage(with_hr))
-    return telemetry.run_samples(eligible, with_hr)
+    return telemetry.eligible_runs(_activities(spark, data_dir), telemetry.activity_coverage(with_hr)), with_hr
+
+
+def run_samples_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moving samples of eligible runs with run metadata (lazy plan over stored samples)."""
+    return telemetry.run_samples(*_runs_with_samples(spark, data_dir))
+
+
+def run_heart_rate_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heart-rate load and time in five zones of every eligible run."""
+    return telemetry.run_heart_rate_load(*_runs_with_samples(spark, data_dir))
 
 
 def run_samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,14 +34,12 @@ def latest_exports(exports: DataFrame) -> DataFrame:
                         ["subject_id", "file_name"], "left_semi")
 
 
-def split_malformed(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Exports that are whole documents, and ``file_name``, ``subject_id`` and
-    ``reason`` of those that are cut off or not well-formed."""
+def malformed_exports(exports: DataFrame) -> DataFrame:
+    """``file_name``, ``subject_id`` and ``reason`` of exports that are cut off or not well-formed."""
     doc = F.from_xml("body", "_corrupt_record string, ExportDate string", XML_OPTIONS)
     closed = F.col("body").rlike(r"(</HealthData\s*>|<HealthData[^>]*/>)\s*$")
     good = F.coalesce(closed & doc["_corrupt_record"].isNull(), F.lit(False))
-    bad = exports.filter(~good).select("file_name", "subject_id", F.lit("export is not a well-formed document").alias("reason"))
-    return exports.filter(good), bad
+    return exports.filter(~good).select("file_name", "subject_id", F.lit("export is not a well-formed document").alias("reason"))
 
 
 def export_records(exports: DataFrame) -> DataFrame:
