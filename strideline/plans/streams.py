@@ -5,24 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.sinks import new_snapshot_path
 from ..streaming import alerts
+from ..streaming.common import state_dir_for
 from ..streaming.heart_rate import stream_heart_rate_daily
 from ..streaming.sleep_pages import stream_sleep_pages
 from .study import series_frame
 
 __all__ = ["stream_sleep_pages", "stream_heart_rate_daily", "online_deviation_alerts"]
 
-# Files the derived signal rows are spread over, so the stream sees several
-# micro-batches with rows of a series arriving out of date order.
-SIGNAL_FILES = 4
+KEYS = ["subject_id", "signal", "activity_date"]
+
+
+def land_new_values(series: DataFrame, landing: str) -> None:
+    """Add the rows of ``series`` to ``landing`` that are new or have changed
+    since they last landed, spread over files without regard to dates."""
+    spark = series.sparkSession
+    spark.createDataFrame([], f"{alerts.SERIES_SCHEMA}, landed_at timestamp").write.mode("append").parquet(landing)
+    landed = (spark.read.parquet(landing).groupBy(*KEYS).agg(F.max_by("value", "landed_at").alias("value")))
+    (series.join(landed, [*KEYS, "value"], "left_anti").repartition(F.xxhash64(*KEYS))
+     .withColumn("landed_at", F.current_timestamp()).write.mode("append").parquet(landing))
 
 
 def online_deviation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the daily signal rows from the raw tables, land them as files in
-    arbitrary order, and stream them through the online alerting job."""
-    landing = new_snapshot_path(spark, "signal_series_landing")
-    (series_frame(spark, data_dir)
-     .repartition(SIGNAL_FILES, F.xxhash64("subject_id", "signal", "activity_date"))
-     .write.parquet(landing))
-    return alerts.stream_deviation_alerts(spark, landing, max_files_per_trigger=2)
+    """Derive the daily signal rows from the raw tables and stream those not
+    seen by an earlier call through the online alerting job."""
+    state_dir = state_dir_for(spark, "online_deviation_alerts", data_dir)
+    landing = f"{state_dir}/landing"
+    land_new_values(series_frame(spark, data_dir), landing)
+    return alerts.stream_deviation_alerts(spark, landing, state_dir)

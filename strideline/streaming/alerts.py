@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..session import ship_package
-from .common import new_state_dir, read_batches, stream_source, write_batch
+from .common import read_batches, state_dir_for, stream_source, write_batch
 
 SERIES_SCHEMA = "subject_id bigint, signal string, activity_date date, value double"
 VERDICT_SCHEMA = (
@@ -106,7 +106,7 @@ def current_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
 def stream_deviation_alerts(spark: SparkSession, source: str, state_dir: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the signal rows under ``source`` and return the current alerts."""
-    state_dir = state_dir or new_state_dir(spark, "online_deviation_alerts")
+    state_dir = state_dir or state_dir_for(spark, "online_deviation_alerts", source)
     run_stream(spark, source, state_dir, max_files_per_trigger)
     return current_alerts(spark, state_dir)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import output_path
 
 
-def new_state_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one streaming job's checkpoint and batch outputs."""
-    return output_path(spark, "streams", f"{job}-{uuid.uuid4().hex[:12]}")
+def state_dir_for(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of a job's checkpoint and batch outputs for this input.
+
+    It is the same on every call, so a later call goes on where the last one
+    stopped.  A single file that was replaced counts as a new input."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(source)
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    name = f"{source.rstrip('/')}@{status.getModificationTime()}" if status.isFile() else source.rstrip("/")
+    return output_path(spark, "streams", f"{job}-{hashlib.sha1(name.encode()).hexdigest()[:16]}")
 
 
 def batch_folder(state_dir: str, batch_id: int) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import RAW_SCHEMAS
-from .common import new_state_dir, read_batches, stream_source, write_batch
+from .common import read_batches, state_dir_for, stream_source, write_batch
 
 DAILY_HR_SCHEMA = (
     "subject_id bigint, activity_date date, avg_heart_rate double, max_heart_rate double, "
@@ -51,6 +51,7 @@ def current_table(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def stream_heart_rate_daily(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream ``raw_heart_rate`` of ``data_dir`` and return the daily table."""
-    state_dir = state_dir or new_state_dir(spark, "stream_heart_rate_daily")
-    run_stream(spark, f"{data_dir.rstrip('/')}/raw_heart_rate.parquet", state_dir)
+    source = f"{data_dir.rstrip('/')}/raw_heart_rate.parquet"
+    state_dir = state_dir or state_dir_for(spark, "stream_heart_rate_daily", source)
+    run_stream(spark, source, state_dir)
     return current_table(spark, state_dir)

@@ -1,14 +1,17 @@
 """Streaming jobs: restarts neither lose nor repeat input, late rows update results."""
 
+import datetime as dt
+import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from strideline.operators import daily as daily_ops
 from strideline.operators import staging
-from strideline.plans import ingest, study
-from strideline.sources.tables import read_table
+from strideline.plans import ingest, streams, study
+from strideline.sources.tables import RAW_SCHEMAS, read_table
 from strideline.streaming import alerts, heart_rate, sleep_pages
 
 
@@ -29,14 +32,15 @@ def test_sleep_stream_restart_matches_batch(spark, sf001):
     landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
     pages = read_table(spark, sf001, "landed_pages")
     stored = read_table(spark, sf001, "raw_sleep")
-    first = pages.filter(F.col("file_name") < "sleep/42")
-    second = pages.filter(F.col("file_name") >= "sleep/42")
+    # The later file names arrive first.
+    first = pages.filter(F.col("file_name") >= "sleep/42")
+    second = pages.filter(F.col("file_name") < "sleep/42")
     _land(first, landing, 3, "file_name")
-    sleep_pages.run_stream(spark, landing, stored, state, max_files_per_trigger=1)
+    sleep_pages.run_stream(spark, landing, state, max_files_per_trigger=1)
     _land(second, landing, 3, "file_name")
-    sleep_pages.run_stream(spark, landing, stored, state, max_files_per_trigger=1)
-    sleep_pages.run_stream(spark, landing, stored, state, max_files_per_trigger=1)
-    got = spark.read.parquet(sleep_pages.latest_snapshot(spark, state)).toPandas()
+    sleep_pages.run_stream(spark, landing, state, max_files_per_trigger=1)
+    sleep_pages.run_stream(spark, landing, state, max_files_per_trigger=1)
+    got = sleep_pages.current_table(spark, stored, state).toPandas()
     want = ingest.ingest_sleep_pages(spark, sf001).toPandas()
     cols = ["subject_id", "id", "day", "raw_json"]
     assert len(got) == len(want)
@@ -76,6 +80,35 @@ def test_alert_stream_out_of_order_matches_batch(spark, sf001):
     want = alerts.batch_deviation_alerts(series).toPandas()
     key = ["subject_id", "signal", "activity_date"]
     assert _keyed(got, key) == _keyed(want, key)
+    both = got.merge(want, on=key)
+    for column in ("rolling_mean_30", "baseline_mean", "baseline_sd"):
+        assert ((both[f"{column}_x"] - both[f"{column}_y"]).abs() < 1e-6).all()
+
+
+def test_sleep_record_of_the_last_file_name_wins_in_any_order(spark):
+    scratch = tempfile.mkdtemp(prefix="sleep-order-")
+    stored = spark.createDataFrame([], RAW_SCHEMAS["raw_sleep"])
+    for name, value, hour in (("p9", 9, 1), ("p1", 1, 2)):  # made-up pages
+        body = json.dumps({"data": [{"id": "a", "day": "2026-05-01", "v": value}]})
+        page = spark.createDataFrame([(name, 1, "sleep", dt.datetime(2026, 5, 1, hour), body)], RAW_SCHEMAS["landed_pages"])
+        page.write.mode("append").parquet(f"{scratch}/landing")
+        sleep_pages.run_stream(spark, f"{scratch}/landing", f"{scratch}/state")
+    got = sleep_pages.current_table(spark, stored, f"{scratch}/state").collect()
+    assert [(r.id, json.loads(r.raw_json)["v"], r.loaded_at.hour) for r in got] == [("a", 9, 1)]
+
+
+@pytest.mark.parametrize("job", [streams.stream_sleep_pages, streams.stream_heart_rate_daily, streams.online_deviation_alerts])
+def test_a_second_call_goes_on_from_the_first(spark, sf0001, job):
+    first = sorted(map(repr, job(spark, sf0001).collect()))
+    assert sorted(map(repr, job(spark, sf0001).collect())) == first
+
+
+def test_only_new_and_changed_values_land_again(spark):
+    landing = tempfile.mkdtemp(prefix="values-") + "/landing"
+    for values in ([1.0, 2.0], [1.0, 3.0], [1.0, 2.0]):
+        rows = [(1, "average_hrv", dt.date(2026, 1, i + 1), v) for i, v in enumerate(values)]
+        streams.land_new_values(spark.createDataFrame(rows, alerts.SERIES_SCHEMA), landing)
+    assert sorted(r.value for r in spark.read.parquet(landing).collect()) == [1.0, 2.0, 2.0, 3.0]
 
 
 def test_alert_evaluation_hand_case():
