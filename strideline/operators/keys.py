@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from ..sources.sinks import materialize
 
 
 def subject_list(df: DataFrame) -> DataFrame:
-    """Distinct ``subject_id`` values of ``df``, marked for broadcast.
+    """Distinct ``subject_id`` values of ``df``, stored.
 
-    The list holds one 8-byte key per subject, so its size is bounded by the
-    cohort (10,000 subjects are about 80 KB), not by the rows of any table.
-    Broadcasting it lets a large table be filtered to (or away from) these
-    subjects without shuffling the table by subject, which would put a
-    subject holding a third of all rows into a single task."""
-    return F.broadcast(df.select("subject_id").distinct())
+    The planner sees the true size of the stored list.  A short one is broadcast,
+    so the large table that it filters isn't shuffled; a long one is joined like
+    any other table."""
+    return materialize(df.select("subject_id").distinct(), "subjects")

@@ -100,13 +100,6 @@ def needs_backfill(channels: DataFrame) -> DataFrame:
             .select("subject_id", "activity_id", "n_samples"))
 
 
-def needs_backfill_from_samples(samples: DataFrame) -> DataFrame:
-    """The same list derived from a stored sample table."""
-    return (samples.groupBy("subject_id", "activity_id")
-            .agg(F.count(F.lit(1)).alias("n_samples"), F.count("heartrate").alias("_hr"))
-            .filter(F.col("_hr") == 0).drop("_hr"))
-
-
 def _epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a wall-clock timestamp (no zone applied)."""
     return F.timestamp_diff("MICROSECOND", F.expr(EPOCH), ts)

@@ -5,32 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import staging, telemetry
-from ..sources.sinks import materialize, write_bucketed, write_mart
+from ..sources.sinks import bucketed_table, input_state, materialize, write_bucketed, write_mart
 from ..sources.tables import RawTables
 
-# Bucket count of the stored sample table; raise it with the data size (a few
-# hundred MB to a few GB per bucket).
+# Fixes the bucket count of the sample tables; unset, it follows the data size.
 SAMPLE_BUCKETS_KEY = "strideline.sample.buckets"
-DEFAULT_SAMPLE_BUCKETS = 16
+BUCKET_BYTES = 256 * 2**20
 
 
 def _activities(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_activities(RawTables(spark, data_dir).raw_activities)
 
 
-def stored_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def _telemetry_state(spark: SparkSession, data_dir: str) -> tuple[int, str]:
+    """Bucket count for the telemetry in ``data_dir``, and what it was counted on."""
+    size, state = input_state(spark, f"{data_dir.rstrip('/')}/raw_streams.parquet")
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SAMPLE_BUCKETS_KEY, str(max(least, -(-size // BUCKET_BYTES))))), state
+
+
+def build_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the typed sample table and store it bucketed by
     ``(subject_id, activity_id)`` and sorted by sample within each bucket, so
     later joins and aggregations by activity read it without a shuffle."""
+    buckets, state = _telemetry_state(spark, data_dir)
     samples = telemetry.activity_streams(RawTables(spark, data_dir).raw_streams)
-    buckets = int(spark.conf.get(SAMPLE_BUCKETS_KEY, str(DEFAULT_SAMPLE_BUCKETS)))
     return write_bucketed(samples, "activity_streams", buckets, ["subject_id", "activity_id"],
-                          ["subject_id", "activity_id", "sample_index"])
+                          ["subject_id", "activity_id", "sample_index"], state)
+
+
+def stored_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored sample table, built first if the telemetry has changed since."""
+    stored = bucketed_table(spark, "activity_streams", _telemetry_state(spark, data_dir)[1])
+    return build_samples(spark, data_dir) if stored is None else stored
 
 
 def activity_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed telemetry, one row per activity and sample position; stored bucketed by activity."""
-    return stored_samples(spark, data_dir).select(*telemetry.SAMPLE_COLUMNS)
+    return build_samples(spark, data_dir).select(*telemetry.SAMPLE_COLUMNS)
 
 
 def needs_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +58,7 @@ def _matches(spark: SparkSession, data_dir: str, samples: DataFrame) -> DataFram
 
 def hr_band_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every watch reading within five seconds of each backfill sample's UTC time."""
-    samples = telemetry.activity_streams(RawTables(spark, data_dir).raw_streams)
-    return _matches(spark, data_dir, samples)
+    return _matches(spark, data_dir, stored_samples(spark, data_dir))
 
 
 def nearest_watch_reading(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +94,7 @@ def eligible_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def _runs_with_samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Eligible runs, and the stored samples of all activities with heart rate."""
     samples = stored_samples(spark, data_dir)
-    buckets = int(spark.conf.get(SAMPLE_BUCKETS_KEY, str(DEFAULT_SAMPLE_BUCKETS)))
+    buckets, _ = _telemetry_state(spark, data_dir)
     # Stored bucketed by activity like the samples: the coverage aggregate and
     # the join with the (much smaller) eligible runs then need no shuffle of samples.
     with_hr = write_bucketed(with_hr_frame(spark, data_dir, samples), "streams_with_hr", buckets,

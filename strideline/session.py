@@ -31,15 +31,6 @@ def build_session(app_name: str = "strideline", master: str | None = None,
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    return sc.getConf().get("spark.checkpoint.dir", None)
-
-
 def output_root(spark: SparkSession) -> str:
     """Folder that receives marts, snapshots, quarantine and CSV results.
 

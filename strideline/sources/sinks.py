@@ -52,17 +52,39 @@ def write_mart(df: DataFrame, name: str) -> DataFrame:
     return spark.table(table)
 
 
-def write_bucketed(df: DataFrame, name: str, buckets: int, keys: list[str], sort: list[str]) -> DataFrame:
+def input_state(spark: SparkSession, path: str) -> tuple[int, str]:
+    """Bytes of the files under ``path``, and a text that changes when files
+    are added, removed or replaced."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    held = fs.getContentSummary(hpath)
+    changed = fs.getFileStatus(hpath).getModificationTime()
+    return held.getLength(), f"{path} {held.getLength()} {held.getFileCount()} {changed}"
+
+
+def bucketed_table(spark: SparkSession, name: str, built_from: str) -> DataFrame | None:
+    """Table ``strideline_<name>`` if it was written from just this input."""
+    table = f"strideline_{name}"
+    if not spark.catalog.tableExists(table):
+        return None
+    properties = {row.key: row.value for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    return spark.table(table) if properties.get("strideline.built.from") == built_from else None
+
+
+def write_bucketed(df: DataFrame, name: str, buckets: int, keys: list[str], sort: list[str],
+                   built_from: str = "") -> DataFrame:
     """Publish ``df`` as table ``strideline_<name>``, bucketed by ``keys`` and
     stored in a new version folder, and return it through the catalog, so
     scans know the bucketing and joins or aggregations on ``keys`` need no
-    shuffle.  The catalog entry is external: dropping it to point at the new
+    shuffle.  ``built_from`` names the input for :func:`bucketed_table`.  The catalog entry is external: dropping it to point at the new
     version removes no files."""
     spark = df.sparkSession
     table = f"strideline_{name}"
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     (df.write.bucketBy(buckets, *keys).sortBy(*sort)
      .option("path", output_path(spark, "tables", name, new_version())).saveAsTable(table))
+    value = built_from.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('strideline.built.from' = '{value}')")
     return spark.table(table)
 
 
