@@ -13,10 +13,10 @@ import argparse
 import inspect
 import sys
 
-from .plans import daily, ingest, loadstudy, refresh, regimes, streams, study, telemetry
+from .plans import daily, ingest, loadstudy, refresh, regimes, streams, study, telemetry, transitions
 from .session import OUTPUT_DIR_KEY, build_session
 
-_MODULES = [daily, regimes, loadstudy, study, telemetry, ingest, streams, refresh]
+_MODULES = [daily, regimes, loadstudy, study, telemetry, transitions, ingest, streams, refresh]
 
 
 def jobs() -> dict:
