@@ -24,7 +24,7 @@ def _telemetry_state(spark: SparkSession, data_dir: str) -> tuple[int, str]:
     return int(spark.conf.get(SAMPLE_BUCKETS_KEY, str(max(least, -(-size // BUCKET_BYTES))))), state
 
 
-def build_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def _build_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the typed sample table and store it bucketed by
     ``(subject_id, activity_id)`` and sorted by sample within each bucket, so
     later joins and aggregations by activity read it without a shuffle."""
@@ -37,12 +37,12 @@ def build_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sample table, built first if the telemetry has changed since."""
     stored = bucketed_table(spark, "activity_streams", _telemetry_state(spark, data_dir)[1])
-    return build_samples(spark, data_dir) if stored is None else stored
+    return _build_samples(spark, data_dir) if stored is None else stored
 
 
 def activity_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed telemetry, one row per activity and sample position; stored bucketed by activity."""
-    return build_samples(spark, data_dir).select(*telemetry.SAMPLE_COLUMNS)
+    return _build_samples(spark, data_dir).select(*telemetry.SAMPLE_COLUMNS)
 
 
 def needs_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
