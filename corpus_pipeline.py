@@ -19,31 +19,32 @@ from strideline.sources.sinks import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the learned lexicon doesn't call toxic."""
+    """Documents that the learned lexicon doesn't call toxic.  Those without text stay."""
     return docs.where(toxicity(F.col("text"), corpus_lexicon(spark, sf_dir)) < 0.5)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that many of them share."""
-    cut = drop_shared_lines(docs).select("doc_id", F.col("text").alias("kept_text"))
-    rows = docs.drop("text", "n_chars").join(cut, "doc_id")
-    return rows.select("doc_id", F.col("kept_text").alias("text"), "lang", "source", F.length("kept_text").cast("long").alias("n_chars"))
+    """All documents, without the lines that many of them share.  A null text becomes an empty one."""
+    return drop_shared_lines(docs, carry=("lang", "source")).select(
+        "doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each near-duplicate class."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """One document, the one with the smallest id, of each near-duplicate class.
+
+    Rows that share an id are one document.  Rows without an id are in no class and stay."""
+    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of the mix, once for each epoch that reads them."""
-    epochs = mix(docs, corpus_domain(), TARGET_WEIGHTS).select("doc_id", F.explode(F.sequence(F.lit(1), F.col("epochs").cast("int"))).alias("epoch"))
-    return docs.join(epochs, "doc_id").select(*docs.columns)
+    mixed = mix(docs.withColumn("document", F.struct(*docs.columns)), corpus_domain(), TARGET_WEIGHTS, carry=("document",))
+    return mixed.select("document", F.explode(F.sequence(F.lit(1), F.col("epochs").cast("int")))).select("document.*")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document."""
+    """Token ids of each document; one without text has the end id only."""
     return encode(docs, model_path()).withColumn("n_tokens", F.size("ids"))
 
 

@@ -23,6 +23,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..session import ship_package
 from ..sources.sinks import materialize
@@ -166,9 +167,9 @@ def probe_shard(probes: pa.Table, index: pa.Table, min_documents: int) -> pa.Tab
 
 
 def cut_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without their dropped lines."""
+    """Texts without their dropped lines; columns after the third stay as they are."""
     for batch in batches:
-        ids, texts, drops = batch.columns
+        ids, texts, drops, *others = batch.columns
         counts, dropped, kept = [], [], []
         for text, drop in zip(texts, drops, strict=True):
             lines = text.as_py().split("\n")
@@ -176,13 +177,14 @@ def cut_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts.append(len(lines))
             dropped.append(len(gone))
             kept.append("\n".join([x for i, x in enumerate(lines) if i not in gone]) if gone else text.as_py())
-        yield pa.RecordBatch.from_arrays([ids, pa.array(counts, pa.int64()), pa.array(dropped, pa.int64()), pa.array(kept, pa.string())],
-                                         ["doc_id", "n_lines", "n_dropped", "text"])
+        yield pa.RecordBatch.from_arrays([ids, pa.array(counts, pa.int64()), pa.array(dropped, pa.int64()), pa.array(kept, pa.string()), *others],
+                                         ["doc_id", "n_lines", "n_dropped", "text", *batch.schema.names[3:]])
 
 
 def drop_shared_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS,
-                      probes_per_split: int = PROBES_PER_SPLIT) -> DataFrame:
-    """``doc_id``, ``n_lines``, ``n_dropped`` and the ``text`` that stays.
+                      probes_per_split: int = PROBES_PER_SPLIT, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``n_lines``, ``n_dropped``, the ``text`` that stays and the
+    columns named in ``carry``.
 
     A line's key is the line without ASCII white space at its ends and with A-Z
     in lower case.  Keys of at least ``min_chars`` code points found in at least
@@ -191,8 +193,8 @@ def drop_shared_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_docu
     share an id are taken for copies of one row.  Rows without an id keep all
     lines and count for none.  Other columns of ``documents`` are not read."""
     spark = documents.sparkSession
-    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
-    known = docs.where("doc_id is not null")
+    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"), *carry)
+    known = docs.select("doc_id", "text").where("doc_id is not null")
     shards = shard_count(spark)
     index = line_index(known, min_chars, shards)
     # One small number for each shard, never more than there are shards.
@@ -205,7 +207,8 @@ def drop_shared_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_docu
     drops = (probes.groupBy("shard", "split").cogroup(dealt.groupBy("shard", "split"))
              .applyInArrow(partial(probe_shard, min_documents=min_documents), "doc_id long, lines array<int>"))
     marked = docs.join(drops.groupBy("doc_id").agg(F.collect_list("lines").alias("drops")), "doc_id", "left")
-    return marked.select("doc_id", "text", "drops").mapInArrow(cut_lines, "doc_id long, n_lines long, n_dropped long, text string")
+    schema = StructType().add("doc_id", "long").add("n_lines", "long").add("n_dropped", "long").add("text", "string")
+    return marked.select("doc_id", "text", "drops", *carry).mapInArrow(cut_lines, StructType(schema.fields + docs.select(*carry).schema.fields))
 
 
 def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,23 +94,26 @@ def prefix_cuts(tokens: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
 
 
 def mix(documents: DataFrame, domain: Column, weights: dict[tuple[str, str], float], budget_share: float = 1.0,
-        max_epochs: int = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
+        max_epochs: int = MAX_EPOCHS, seed: int = SEED, carry: tuple[str, ...] = ()) -> DataFrame:
     """The documents of the mix: ``doc_id``, ``domain``, ``lang``, ``source``,
-    ``n_tokens`` and ``epochs``, how many times the document is read (1 or more).
+    ``n_tokens`` and ``epochs``, how many times the document is read (1 or more),
+    and the columns named in ``carry``.
 
     The budget is ``budget_share`` of all tokens.  A null level is a group of its
     own, named ``unknown``.  Documents without words cost nothing; they are read
     once in each epoch that is begun.  Repeated rows are rows of their own but
     share their place in the order."""
-    tokens = materialize(documents.select(
+    rows = documents.select(
         "doc_id", F.coalesce(domain, F.lit("unknown")).alias("domain"), F.coalesce("lang", F.lit("unknown")).alias("lang"),
-        F.coalesce("source", F.lit("unknown")).alias("source"), token_count(text_of()).alias("n")), "mix-tokens")
+        F.coalesce("source", F.lit("unknown")).alias("source"), token_count(text_of()).alias("n"), *carry)
+    tokens = materialize(rows.drop(*carry), "mix-tokens")
     leaves = tokens.groupBy(*LEVELS).agg(F.sum("n").alias("tokens"))
     total = F.sum("tokens").over(Window.partitionBy(F.lit(1))) * budget_share
     budgets = materialize(leaf_budgets(leaves.withColumn("total", total), weights, F.col("total"), max_epochs), "mix-budgets")
     cuts = prefix_cuts(tokens, budgets, seed)
     read = F.col("epochs") + (_order(F.col("epochs"), seed) < F.col("cut")).cast("long")
-    return tokens.join(cuts, list(LEVELS)).select("doc_id", *LEVELS, F.col("n").alias("n_tokens"), read.alias("epochs")).where("epochs > 0")
+    return (rows if carry else tokens).join(cuts, list(LEVELS)).select(
+        "doc_id", *LEVELS, F.col("n").alias("n_tokens"), read.alias("epochs"), *carry).where("epochs > 0")
 
 
 def corpus_domain() -> Column:
