@@ -3,14 +3,14 @@
 Every string of 50 bytes is dealt out by its smallest 16-byte hash, so equal
 strings meet in one shard wherever they stand, and neighbouring strings mostly
 travel together as one piece of text.  Equal pieces are one at once.  Pieces
-that share a hash but differ are sorted by suffixes with a difference cover:
-sampled triples, then their names, then the rest, merged; neighbours in that
-order with the same first 50 bytes are repeats.
+that differ, but share a hash and some bytes beside the hashed ones, are sorted
+by suffixes with a difference cover: sampled triples, then their names, then the
+rest, merged; neighbours in that order with the same first 50 bytes are repeats.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
 
@@ -28,6 +28,7 @@ from .tables import read_corpus_table, session_settings, shard_count, text_of
 LENGTH = 50
 GRAM = 16
 CHUNK_BYTES = 2_000_000
+PLACE_BITS = 22  # enough for a position in two chunks
 #: Half of the hash is enough within a shard: texts decide, not hashes.
 PIECE = np.dtype([("hash", "<u4"), ("doc", "<i8"), ("start", "<i8"), ("size", "<i4")])
 
@@ -45,13 +46,15 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
 
 def leftmost_smallest(values: np.ndarray, width: int) -> np.ndarray:
     """Position of the smallest value among ``width`` from each position on; the
-    leftmost of equal ones, so equal strings choose the same place."""
-    at, span = np.arange(len(values)), 1
+    leftmost of equal ones, so equal strings choose the same place.  Values count
+    as equal if all but their last ``PLACE_BITS`` bits are."""
+    mask = np.uint64((1 << PLACE_BITS) - 1)
+    least, span = values & ~mask | np.arange(len(values), dtype=np.uint64), 1
     while span * 2 <= width:
-        at = np.where(values[at[:-span]] <= values[at[span:]], at[:-span], at[span:])
-        span *= 2
-    left, right = at[:len(values) - width + 1], at[width - span:]
-    return np.where(values[left] <= values[right], left, right)
+        least, span = np.minimum(least[:-span], least[span:]), span * 2
+    if span < width:
+        least = np.minimum(least[:span - width], least[width - span:])
+    return (least & mask).astype(np.int64)
 
 
 def _pieces(data: bytes, ends: np.ndarray, docs: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,17 +65,18 @@ def _pieces(data: bytes, ends: np.ndarray, docs: np.ndarray, firsts: np.ndarray)
         return none
     hashes = gram_hashes(np.frombuffer(data, np.uint8))
     chosen = leftmost_smallest(hashes, LENGTH - GRAM + 1)
-    text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))[:len(chosen)]
-    at = np.flatnonzero(np.arange(len(chosen)) + LENGTH <= ends[text])
+    sizes = np.diff(ends, prepend=0)
+    at = np.flatnonzero(np.arange(len(chosen)) <= np.repeat(ends - LENGTH, sizes)[:len(chosen)])
     if not len(at):
         return none
-    new = np.concatenate(([True], (chosen[at[1:]] != chosen[at[:-1]]) | (text[at[1:]] != text[at[:-1]])))
-    begin = np.flatnonzero(new)
+    # Strings of different texts never choose the same place.
+    place = chosen[at]
+    begin = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
     out = np.empty(len(begin), PIECE)
-    start = at[begin]
-    found = hashes[chosen[start]]
-    out["hash"], out["doc"] = found & np.uint64(0xFFFFFFFF), docs[text[start]]
-    out["start"] = start - (ends - np.diff(ends, prepend=0))[text[start]] + firsts[text[start]]
+    start, found = at[begin], hashes[place[begin]]
+    text = np.searchsorted(ends, start, "right")
+    out["hash"], out["doc"] = found & np.uint64(0xFFFFFFFF), docs[text]
+    out["start"] = start - (ends - sizes)[text] + firsts[text]
     out["size"] = np.diff(np.append(begin, len(at))) + LENGTH - 1
     return out, start, (found >> np.uint64(32)).astype(np.int64)
 
@@ -147,19 +151,54 @@ def find_repeats(table: pa.Table) -> pa.Table:
     by_hash = defaultdict(set)
     for text, value in zip(texts, pieces["hash"].tolist(), strict=True):
         by_hash[value].add(text)
-    differing = [t for texts_of in by_hash.values() if len(texts_of) > 1 for t in sorted(texts_of)]
-    marks = dict(zip(differing, repeated_starts(differing, np.array([smallest[t] for t in differing]), LENGTH), strict=True)) if differing else {}
+    differing = may_overlap([sorted(texts_of) for texts_of in by_hash.values() if len(texts_of) > 1])
+    marks = {}
+    if differing:
+        for text, found in zip(differing, repeated_starts(differing, np.array([smallest[t] for t in differing]), LENGTH), strict=True):
+            if found.any():
+                marks[text] = np.flatnonzero(np.diff(np.concatenate(([False], found, [False])).astype(np.int8))).reshape(-1, 2)
 
     spans = defaultdict(list)
     for text, doc, start, size in zip(texts, pieces["doc"].tolist(), pieces["start"].tolist(), pieces["size"].tolist(), strict=True):
         if doc > smallest[text]:
             spans[doc] += (start, start + size)
-        elif text in marks and marks[text].any():
-            edge = np.flatnonzero(np.diff(np.concatenate(([False], marks[text], [False])).astype(np.int8))).reshape(-1, 2)
-            spans[doc] += (edge + [start, start + LENGTH - 1]).ravel().tolist()
+        elif text in marks:
+            spans[doc] += (marks[text] + [start, start + LENGTH - 1]).ravel().tolist()
     return pa.table({"doc_id": pa.array(list(spans), pa.int64()), "spans": pa.array(list(spans.values()), pa.list_(pa.int64()))})
 
 
+def may_overlap(groups: list[list[bytes]]) -> list[bytes]:
+    """Pieces that can share a string of 50 bytes with another of their group.
+
+    Such a string holds the 16 bytes that the group's hash stands for and 34
+    more, so at least 17 bytes agree on one side of them."""
+    texts = [text for group in groups for text in group]
+    if not texts:
+        return []
+    sizes = np.array([len(t) for t in texts])
+    firsts = np.cumsum(sizes) - sizes
+    hashes = gram_hashes(np.frombuffer(b"".join(texts), np.uint8)) >> np.uint64(PLACE_BITS)
+    # All strings of a piece hold its chosen place, which lies in this range.
+    low, high = np.maximum(sizes - LENGTH, 0), LENGTH - GRAM + 1
+    places = np.empty(len(texts), np.int64)
+    for width in np.unique(high - low).tolist():
+        rows = np.flatnonzero(high - low == width)
+        begin = firsts[rows] + low[rows]
+        places[rows] = low[rows] + hashes[begin[:, None] + np.arange(width)].argmin(axis=1)
+    side = (LENGTH - GRAM) // 2
+    sides, at = [], 0
+    seen = Counter()
+    for number, group in enumerate(groups):
+        for text, place in zip(group, places[at:at + len(group)].tolist(), strict=True):
+            keys = [(number, text[place - side:place], 0)] if place >= side else []
+            if len(text) >= place + GRAM + side:
+                keys.append((number, text[place + GRAM:place + GRAM + side], 1))
+            seen.update(keys)
+            sides.append(keys)
+        at += len(group)
+    return [text for text, keys in zip(texts, sides, strict=True) if any(seen[key] > 1 for key in keys)]
+
+
 def merge_spans(spans: np.ndarray) -> np.ndarray:
     """Spans that touch or overlap become one."""
     spans = spans[np.argsort(spans[:, 0], kind="stable")]
