@@ -16,7 +16,7 @@ from functools import partial
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ship_package
@@ -79,10 +79,10 @@ def _format(batches: Iterator[pa.RecordBatch], schemas: dict[str, dict]) -> Iter
         for row in batch.to_pylist():
             if row["kind"] == "call":
                 line, error = call_line(row["call_id"], row["name"], row["arguments"], row["step"], row["content"], schemas)
-                error = error or (None if row["answered"] else "no result")
+                error = error or (None if row["linked"] else "no result")
             else:
                 line = canonical_json({"role": row["name"], "content": row["content"]} | ({"id": row["call_id"]} if row["kind"] == "result" else {}))
-                error = "no call" if row["kind"] == "result" else None
+                error = ("repeated result" if row["linked"] else "no call") if row["kind"] == "result" else None
             lines.append(line)
             errors.append(error)
         kept = [batch.column(c) for c in ("conv_id", "turn", "position", "step", "kind", "call_id")]
@@ -115,15 +115,16 @@ def place_calls(calls: DataFrame) -> DataFrame:
 
 
 def format_chats(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """One row per message, call and unlinked result, with its JSON ``line``.
+    """One row per message, call, unlinked and repeated result, with its JSON ``line``.
 
     ``messages`` has ``conv_id``, ``turn``, ``role``, ``text``, ``tool_calls``
     (array of ``id``, ``name``, ``arguments`` as JSON text) and ``tool_call_id``
     (set on results).  Sorted by ``turn``, ``step`` and ``position``, the lines of
-    a conversation are its training text.  A result stands in the line of its
-    call; of several results for a call the first turn's counts.  ``error`` says
-    what is wrong: arguments that don't fit the schema or aren't JSON, an unknown
-    tool, a missing call or result, calls that wait for each other.  Null texts
+    a conversation are its training text.  The first result of a call stands in
+    the call's line; every further one has a row of its own with the call's
+    identifier.  ``error`` says what is wrong: arguments that don't fit the schema
+    or aren't JSON, an unknown tool, a missing call or result, a repeated result,
+    calls that wait for each other.  Null texts
     are null in JSON.  Rows without a conversation are formatted but never
     linked; calls that share an identifier share its result."""
     spark = messages.sparkSession
@@ -131,16 +132,20 @@ def format_chats(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     rows = messages.select("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id")
     calls = rows.select("conv_id", "turn", F.posexplode("tool_calls").alias("position", "call")).select(
         "conv_id", "turn", "position", F.col("call.id").alias("call_id"), F.col("call.name").alias("name"), F.col("call.arguments").alias("arguments"))
-    results = rows.where("tool_call_id is not null").select("conv_id", F.col("tool_call_id").alias("call_id"), "turn", "role", "text")
-    first = results.where("conv_id is not null").groupBy(*CALL).agg(F.min(F.struct("turn", "text")).alias("result"))
+    order = Window.partitionBy(*CALL).orderBy("turn", "text", "role")
+    results = rows.where("conv_id is not null and tool_call_id is not null").select(
+        "conv_id", F.col("tool_call_id").alias("call_id"), "turn", "role", "text").withColumn("again", F.lag(F.lit(True), 1, False).over(order))
+    first = results.where("not again").select(*CALL, F.struct("text").alias("result"))
     linked = (calls.join(place_calls(calls), CALL, "left").join(first.hint("shuffle_hash"), CALL, "left")
               .select("conv_id", "turn", "position", "step", F.lit("call").alias("kind"), "call_id", "name", "arguments",
-                      F.col("result.text").alias("content"), F.col("result").isNotNull().alias("answered")))
-    plain = {"position": F.lit(-1), "step": F.lit(0), "arguments": F.lit(None).cast("string"), "answered": F.lit(False)}
-    lost = results.join(calls.select(*CALL).distinct(), CALL, "left_anti").select(
-        "conv_id", "turn", F.lit("result").alias("kind"), "call_id", F.col("role").alias("name"), F.col("text").alias("content")).withColumns(plain)
-    said = rows.where("tool_call_id is null and (text is not null or coalesce(size(tool_calls), 0) <= 0)").select(
-        "conv_id", "turn", F.lit("message").alias("kind"), F.lit(None).cast("string").alias("call_id"), F.col("role").alias("name"),
-        F.col("text").alias("content")).withColumns(plain)
-    return linked.unionByName(lost).unionByName(said).mapInArrow(partial(_format, schemas=schemas),
+                      F.col("result.text").alias("content"), F.col("result").isNotNull().alias("linked")))
+    plain = {"position": F.lit(-1), "step": F.lit(0), "arguments": F.lit(None).cast("string")}
+    others = results.join(calls.select(*CALL, F.lit(True).alias("called")).distinct(), CALL, "left").where("again or called is null").select(
+        "conv_id", "turn", F.lit("result").alias("kind"), "call_id", F.col("role").alias("name"), F.col("text").alias("content"),
+        F.col("called").isNotNull().alias("linked")).withColumns(plain)
+    # Results without a conversation have no call to look for.
+    said = rows.where("if(tool_call_id is null, text is not null or coalesce(size(tool_calls), 0) <= 0, conv_id is null)").select(
+        "conv_id", "turn", F.when(F.col("tool_call_id").isNull(), "message").otherwise("result").alias("kind"), F.col("tool_call_id").alias("call_id"),
+        F.col("role").alias("name"), F.col("text").alias("content"), F.lit(False).alias("linked")).withColumns(plain)
+    return linked.unionByName(others).unionByName(said).mapInArrow(partial(_format, schemas=schemas),
         "conv_id long, turn long, position int, step int, kind string, call_id string, line string, error string")

@@ -36,7 +36,18 @@ def test_links_orders_and_checks(spark):
         (None, None): (None, None, "calls wait for each other")}
     assert sorted(r.line for r in got if r.kind == "message") == sorted([
         '{"content":"find é","role":"user"}', '{"content":"both","role":"assistant"}', '{"content":null,"role":"user"}', '{"content":null,"role":"assistant"}'])
-    assert [(r.call_id, r.error) for r in got if r.kind == "result"] == [("zz", "no call")]
+    assert sorted((r.call_id, r.error) for r in got if r.kind == "result") == [("a", "repeated result"), ("zz", "no call")]
+
+
+def test_every_result_is_kept(spark):
+    call = (1, 0, "assistant", None, [("a", "find", '{"q":"x"}')], None)
+    answers = [(1, 1, "tool", "part", None, "a"), (1, 1, "tool", "part", None, "a"), (1, 2, "tool", "whole", None, "a"), (1, 3, "tool", None, None, "a"),
+               (None, 1, "tool", "stray", None, "a"), (None, 1, "tool", "stray", None, "a")]
+    got = format_chats(spark.createDataFrame([call, call, *answers], MESSAGES), {"find": SCHEMA}).collect()
+    assert [json.loads(r.line)["result"] for r in got if r.kind == "call"] == ["part", "part"]
+    assert sorted((str(r.conv_id), r.turn, r.call_id, json.loads(r.line)["content"], r.error) for r in got if r.kind == "result") == [
+        ("1", 1, "a", "part", "repeated result"), ("1", 2, "a", "whole", "repeated result"), ("1", 3, "a", None, "repeated result"),
+        ("None", 1, "a", "stray", "no call"), ("None", 1, "a", "stray", "no call")]
 
 
 def test_empty_table_and_repeated_rows(spark):
