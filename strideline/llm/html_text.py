@@ -114,17 +114,23 @@ LABELLED_BLOCKS = """
 5 0.0 48 0.0 62 0.0 0 0 0 1
 """
 
-SKIPPED = frozenset("script style noscript template textarea title iframe object svg math head select button canvas audio video".split())
+#: What follows is text up to the end tag, whatever it looks like.
+RAW = frozenset("script style textarea title".split())
+#: Left out from start tag to end tag; without an end tag, what follows is part of the page.
+SKIPPED = frozenset("noscript template iframe object svg math select button canvas audio video".split())
 AROUND = frozenset("nav footer aside form menu dialog".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt rtc s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Words in class, id or role that mark matter around the article.
 AROUND_NAMES = frozenset("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer "
                          "discussion disqus footer masthead menu nav navbar navigation newsletter notice notification popup promo promoted related "
                          "replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget alert modal login search "
                          "complementary contentinfo".split())
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)", re.S)
+#: An unquoted value at the end of a tag; a slash at its end belongs to the value.
+UNQUOTED_END = re.compile(r"=\s*[^\s\"']+\Z")
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
@@ -137,6 +143,22 @@ class Block:
     heading: bool
 
 
+@dataclass(eq=False, slots=True)
+class Element:
+    """An open element, with how many blocks and whether a link were before it."""
+
+    name: str
+    around: bool
+    article: bool
+    drawing: bool
+    blocks: int
+    links: int
+
+
+def _self_closed(attributes: str) -> bool:
+    return attributes.endswith("/") and not UNQUOTED_END.search(attributes)
+
+
 def _names(attributes: str) -> set[str]:
     return {w.lower() for found in NAMES.findall(attributes) for w in re.findall(r"[A-Za-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", "".join(found)))}
 
@@ -145,14 +167,15 @@ def text_blocks(page: str) -> list[Block]:
     """The page's text in blocks: runs of text between elements that start a line."""
     blocks: list[Block] = []
     parts: list[tuple[str, bool]] = []
-    open_: list[tuple[str, bool, bool]] = []  # name, whether around the article, whether inside it
+    open_: list[Element] = []
     links = 0
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(t for t, _ in parts)).split())
         if text:
             linked = len(" ".join(html.unescape("".join(t for t, link in parts if link)).split()).split())
-            blocks.append(Block(text, linked, any(o[1] for o in open_), any(o[2] for o in open_), any(re.fullmatch("h[1-6]", o[0]) for o in open_)))
+            blocks.append(Block(text, linked, any(o.around for o in open_), any(o.article for o in open_),
+                                any(o.name in HEADINGS for o in open_)))
         parts.clear()
 
     at = 0
@@ -173,18 +196,25 @@ def text_blocks(page: str) -> list[Block]:
         if name == "a":
             links = 0 if closing else 1
         if closing:
-            if name not in INLINE and any(o[0] == name for o in open_):
-                while open_.pop()[0] != name:
+            if name not in INLINE and any(o.name == name for o in open_):
+                while (ended := open_.pop()).name != name:
                     pass
-        elif name in SKIPPED:
-            end = re.compile(rf"</{re.escape(name)}\s*>" + ("|<body" if name == "head" else ""), re.I).search(page, at)
-            at = len(page) if not end else end.start() if end[0][1] != "/" else end.end()
+                if name in SKIPPED:
+                    del blocks[ended.blocks:]
+                    links = ended.links
+            continue
+        drawing = name in ("svg", "math") or bool(open_) and open_[-1].drawing
+        if drawing and _self_closed(attributes):
+            continue
+        if name in RAW:
+            end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
+            at = end.end() if end else len(page)
         elif name not in VOID and name not in INLINE:
-            inside = any(o[2] for o in open_)
-            if name == "p" and open_ and open_[-1][0] == "p":
+            inside = any(o.article for o in open_)
+            if name == "p" and open_ and open_[-1].name == "p":
                 open_.pop()  # a paragraph ends where the next begins
-            around = name in AROUND or name == "header" and not inside or name not in ("body", "html") and bool(_names(attributes) & AROUND_NAMES)
-            open_.append((name, around, name in ("article", "main")))
+            around = name in AROUND or name == "header" and not inside or name not in ("head", "body", "html") and bool(_names(attributes) & AROUND_NAMES)
+            open_.append(Element(name, around and name not in SKIPPED, name in ("article", "main"), drawing, len(blocks), links))
     end_block()
     return blocks
 

@@ -27,6 +27,14 @@ def test_made_up_pages():
         assert main_text(page, TREE).split("\n\n") == (blocks or [""]), page
 
 
+def test_skipped_elements_leave_the_rest():
+    whole = f"<article><p>{LONG}</p>%s<p>{LONG}</p></article><footer><svg><text>icon</text></svg><button>Go</button></footer>"
+    for inner in ('<svg width="5" />', "<svg/>", "<math/>", "<svg><svg><text>a</text></svg><text>b</text></svg>", "<svg><title/><style/><path d='M0 0'/></svg>",
+                  "<button>", "<div><button></div>", "<object data=x>", "<iframe src=x>", "<noscript><a href=x>no</noscript>", "<svg width=5/>", "<template>"):
+        assert main_text(whole % inner, TREE) == f"{LONG}\n\n{LONG}", inner
+    assert main_text(f"<head><title>T</title><meta charset=utf-8><article><p>{LONG}</p>", TREE) == LONG
+
+
 def test_rows(spark):
     rows = [(1, "u", None), (1, "u", None), (None, None, PAGES[0][0]), (2, "v", "<article>" + "<p>word</p>" * 50_000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("text", F.lit("clash"))
