@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -122,12 +123,19 @@ AROUND = frozenset("nav footer aside form menu dialog".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt rtc s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements whose class, id and role say nothing about the text behind them.
+UNNAMED = SKIPPED | {"head", "body", "html"}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-#: Words in class, id or role that mark matter around the article.
+#: Whole names in class, id or role that mark matter around the article, with
+#: hyphens for underscores and between words written together.
 AROUND_NAMES = frozenset("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer "
                          "discussion disqus footer masthead menu nav navbar navigation newsletter notice notification popup promo promoted related "
                          "replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget alert modal login search "
-                         "complementary contentinfo".split())
+                         "complementary contentinfo ad-slot ad-container ad-banner advert-box cookie-notice cookie-banner cookie-bar cookie-consent site-header "
+                         "site-footer page-footer main-menu main-nav main-navigation site-navigation nav-menu nav-links post-navigation comment-list "
+                         "comments-area comments-section comment-form related-posts related-articles share-buttons social-links social-share "
+                         "newsletter-signup newsletter-form search-form search-box left-sidebar right-sidebar sidebar-left sidebar-right "
+                         "primary-sidebar widget-area promo-box".split())
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)", re.S)
 #: An unquoted value at the end of a tag; a slash at its end belongs to the value.
 UNQUOTED_END = re.compile(r"=\s*[^\s\"']+\Z")
@@ -145,11 +153,15 @@ class Block:
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An open element, with how many blocks and whether a link were before it."""
+    """An element, with how many blocks and whether a link were before it."""
 
     name: str
-    around: bool
-    article: bool
+    parent: Element | None
+    around: bool  # by its kind
+    named: bool  # around the article by its class, id or role
+    main: Element | None  # the main element that it is or stands in
+    article: Element | None  # the outermost article that it is or stands in
+    heading: bool
     drawing: bool
     blocks: int
     links: int
@@ -160,22 +172,34 @@ def _self_closed(attributes: str) -> bool:
 
 
 def _names(attributes: str) -> set[str]:
-    return {w.lower() for found in NAMES.findall(attributes) for w in re.findall(r"[A-Za-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", "".join(found)))}
+    """Whole names in class, id and role."""
+    return {re.sub(r"([a-z])([A-Z])", r"\1-\2", name).replace("_", "-").lower() for found in NAMES.findall(attributes) for name in "".join(found).split()}
+
+
+def _unmark_article(texts: list[tuple[str, int, Element]]) -> None:
+    """Names don't count on the main element, the longest article and what holds them."""
+    sizes = Counter()
+    for text, _, element in texts:
+        if element.article:
+            sizes[element.article] += len(text)
+    for element in {e.main for _, _, e in texts if e.main} | {e for e, _ in sizes.most_common(1)}:
+        while element:
+            element.named, element = False, element.parent
 
 
 def text_blocks(page: str) -> list[Block]:
     """The page's text in blocks: runs of text between elements that start a line."""
-    blocks: list[Block] = []
+    blocks: list[tuple[str, int, Element]] = []
     parts: list[tuple[str, bool]] = []
-    open_: list[Element] = []
+    open_ = [Element("", None, False, False, None, None, False, False, 0, 0)]
+    elements = open_[:]
     links = 0
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(t for t, _ in parts)).split())
         if text:
             linked = len(" ".join(html.unescape("".join(t for t, link in parts if link)).split()).split())
-            blocks.append(Block(text, linked, any(o.around for o in open_), any(o.article for o in open_),
-                                any(o.name in HEADINGS for o in open_)))
+            blocks.append((text, linked, open_[-1]))
         parts.clear()
 
     at = 0
@@ -203,20 +227,30 @@ def text_blocks(page: str) -> list[Block]:
                     del blocks[ended.blocks:]
                     links = ended.links
             continue
-        drawing = name in ("svg", "math") or bool(open_) and open_[-1].drawing
+        drawing = name in ("svg", "math") or open_[-1].drawing
         if drawing and _self_closed(attributes):
             continue
         if name in RAW:
             end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif name not in VOID and name not in INLINE:
-            inside = any(o.article for o in open_)
-            if name == "p" and open_ and open_[-1].name == "p":
+            if name == "p" and open_[-1].name == "p":
                 open_.pop()  # a paragraph ends where the next begins
-            around = name in AROUND or name == "header" and not inside or name not in ("head", "body", "html") and bool(_names(attributes) & AROUND_NAMES)
-            open_.append(Element(name, around and name not in SKIPPED, name in ("article", "main"), drawing, len(blocks), links))
+            parent = open_[-1]
+            element = Element(name, parent, name in AROUND or name == "header" and not (parent.main or parent.article),
+                              name not in UNNAMED and bool(_names(attributes) & AROUND_NAMES),
+                              parent.main, parent.article, parent.heading or name in HEADINGS, drawing, len(blocks), links)
+            if name == "main":
+                element.main = element
+            elif name == "article" and not parent.article:
+                element.article = element
+            open_.append(element)
+            elements.append(element)
     end_block()
-    return blocks
+    _unmark_article(blocks)
+    for element in elements[1:]:  # parents come first
+        element.around = element.around or element.named or element.parent.around
+    return [Block(text, linked, e.around, bool(e.main or e.article), e.heading) for text, linked, e in blocks]
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:

@@ -35,6 +35,16 @@ def test_skipped_elements_leave_the_rest():
     assert main_text(f"<head><title>T</title><meta charset=utf-8><article><p>{LONG}</p>", TREE) == LONG
 
 
+def test_names_do_not_hide_the_article():
+    article = f"<p>{LONG}</p><p>{LONG}</p>"
+    other = f'<div class="sidebar"><article><p>{LONG}</p></article></div>'
+    for page in (f'<div class="content-sidebar-wrap"><div>{article}</div></div>', f'<div class="has-sidebar"><article>{article}</article></div>',
+                 f'<article class="no-comments">{article}</article>', f'<div id=search><div class="widget"><main>{article}</main></div></div>',
+                 f'<article class="social">{article}</article>', f'{other}<div class="widget"><article>{article}</article></div>{other}',
+                 f'<main>{article}<section id="comments"><p>{LONG}</p></section></main>', f'<div>{article}</div><div class="siteFooter related_posts">{LONG}</div>'):
+        assert main_text(page, TREE) == f"{LONG}\n\n{LONG}", page
+
+
 def test_rows(spark):
     rows = [(1, "u", None), (1, "u", None), (None, None, PAGES[0][0]), (2, "v", "<article>" + "<p>word</p>" * 50_000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("text", F.lit("clash"))
