@@ -2,20 +2,23 @@
 
 Texts are folded first, so that look-alike letters and digits used as letters
 compare equal.  The lexicon is learned from labelled documents: words, and
-beginnings of words, that toxic documents hold far more often than others.  An
-Aho-Corasick automaton finds all terms in one pass over a text; a term inside
-an exception phrase doesn't count.  The summed weight is divided by a measure of
-the text's length.
+beginnings of words, that toxic documents hold far more often than others, and
+phrases around them that only other documents hold, as exceptions.  An
+Aho-Corasick automaton finds all terms in one pass over a text; a term inside an
+exception phrase doesn't count.  The summed weight is divided by a measure of the
+text's length.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import ahocorasick
 import pandas as pd
@@ -42,6 +45,7 @@ FOLD = str.maketrans(LOOKS_LIKE | {chr(c): chr((c - 0xFF21) % 32 + 97) for c in
 MAX_LABELLED = 20_000  # labelled documents that a lexicon is learned from, at most
 MAX_TERMS = 5_000  # the strongest terms stay
 MIN_WEIGHT = 3.0  # log of how much oftener toxic documents hold a term, at least
+MIN_HARMLESS = 3  # documents that hold an exception phrase, at least
 STEMS = (4, 5, 6)  # letters of the word beginnings that are tried
 WORD = re.compile(r"[^\W_]+")
 
@@ -87,7 +91,9 @@ def weight_of(automaton: ahocorasick.Automaton, text: str) -> float:
             spared.append((start, end))
         else:
             hits[start] = (end, max(weight, hits.get(start, (0, 0.0))[1]))
-    total = sum(w for s, (e, w) in hits.items() if not any(a <= s and e <= b for a, b in spared))
+    spared.sort()
+    starts, reach = [a for a, _ in spared], [-1, *accumulate((b for _, b in spared), max)]
+    total = sum(w for s, (e, w) in hits.items() if reach[bisect_right(starts, s)] < e)
     return total / math.log2(64 + len(folded))
 
 
@@ -96,13 +102,23 @@ def score_of(weight: float, threshold: float) -> float:
     return weight / (weight + threshold)
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _words_and_stems(folded: str) -> set[str]:
+    words = set(WORD.findall(folded))
+    return words | {f"{w[:n]}*" for w in words for n in STEMS if len(w) >= n}
+
+
+def _phrases(folded: str, terms: frozenset[str]) -> set[str]:
+    """Terms of a text with the word before or after them, one character apart."""
+    words = [(m.start(), m.end(), m[0] in terms or any(f"{m[0][:n]}*" in terms for n in STEMS if len(m[0]) >= n)) for m in WORD.finditer(folded)]
+    return {folded[a:d] for (a, b, one), (c, d, two) in zip(words, words[1:], strict=False) if (one or two) and c == b + 1}
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch], terms_of: Callable[[str], set[str]]) -> Iterator[pa.RecordBatch]:
     """How many toxic and other documents of a batch hold each term."""
     for batch in batches:
         counts = (Counter(), Counter())
         for text, toxic in zip(batch.column(0), batch.column(1), strict=True):
-            words = set(WORD.findall(fold(text.as_py())))
-            counts[toxic.as_py()].update(words | {f"{w[:n]}*" for w in words for n in STEMS if len(w) >= n})
+            counts[toxic.as_py()].update(terms_of(fold(text.as_py())))
         terms = list(counts[0].keys() | counts[1].keys())
         yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), pa.array([counts[1][t] for t in terms], pa.int64()),
                                           pa.array([counts[0][t] for t in terms], pa.int64())], ["term", "toxic", "other"])
@@ -130,7 +146,10 @@ def _best_threshold(rows: list) -> float:
 
 def learn_lexicon(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
                   exceptions: tuple[str, ...] = ()) -> Lexicon:
-    """Learn terms and the threshold from at most ``max_labelled`` labelled rows.
+    """Learn terms, exceptions and the threshold from at most ``max_labelled`` labelled rows.
+
+    Phrases with a term that several other documents and no toxic one hold are
+    added to the given ``exceptions``.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; rows with null are left
     out).  Without toxic examples the lexicon is empty and every score is 0."""
@@ -149,10 +168,15 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, max_labelled: int = M
     support = max(3, math.ceil(math.log(100 * (toxic + other)) / math.log((toxic + other) / toxic)))
     weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("other") + 0.5) / (other + 1))
     terms = {r.term: r.weight for r in (
-        sample.mapInArrow(_count_terms, "term string, toxic long, other long").groupBy("term")
+        sample.mapInArrow(partial(_count_terms, terms_of=_words_and_stems), "term string, toxic long, other long").groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where(F.col("toxic") >= support)
         .withColumn("weight", weight).where(F.col("weight") >= MIN_WEIGHT)
         .orderBy(F.desc(F.col("weight") * F.col("toxic")), "term").limit(MAX_TERMS).select("term", "weight").collect())}
+    if terms:
+        harmless = (sample.mapInArrow(partial(_count_terms, terms_of=partial(_phrases, terms=frozenset(terms))), "term string, toxic long, other long")
+                    .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+                    .where((F.col("toxic") == 0) & (F.col("other") >= MIN_HARMLESS)).orderBy(F.desc("other"), "term").limit(MAX_TERMS).collect())
+        exceptions = (*exceptions, *(r.term for r in harmless))
     lexicon = Lexicon(terms, exceptions)
     rows = sample.mapInArrow(partial(_weigh, lexicon=lexicon), "weight double, toxic int").collect()
     return Lexicon(terms, exceptions, _best_threshold(rows))

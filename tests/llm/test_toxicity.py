@@ -44,6 +44,15 @@ def test_learns_terms_and_stems(spark):
     assert learn_lexicon(docs.limit(0), docs.limit(0)).terms == {}
 
 
+def test_learns_harmless_phrases(spark):
+    rows = [(i, f"word{i} you{i} scum text{i}", 1) if i % 6 == 0 else (i, f"plain{i} pond scum grows{i}" if i < 10 else f"plain{i} text", 0) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = learn_lexicon(docs, docs.select("doc_id", "toxic"))
+    assert "scum" in lexicon.terms and lexicon.exceptions == ("pond scum",)
+    found = _automaton(lexicon)
+    assert weight_of(found, "green pond scum") == 0 < weight_of(found, "pond scum, you scum")
+
+
 def test_held_out_documents(spark, sf01):
     labels = spark.read.parquet(os.path.join(sf01, "labels.parquet"))
     rows = toxic_documents(spark, sf01).where("held_out").join(labels, "doc_id").collect()
