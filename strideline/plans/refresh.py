@@ -11,19 +11,19 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import daily, regimes, staging, telemetry
 from ..operators.keys import subject_list
 from ..operators.load import training_load_features
 from ..session import output_path
-from ..sources import exports as xml_exports
-from ..sources import pages as landed
-from ..sources.sinks import latest_version, new_version, write_mart, write_quarantine, write_snapshot
-from ..sources.tables import RawTables, conform
+from ..sources.sinks import latest_version, new_version, write_mart
+from ..sources.store import PARTITIONS, StoredTable
+from ..sources.tables import RawTables
 from .daily import daily_summary_of
-from .ingest import batch_time, merge_activities, merge_pages, refresh_subjects
+from .ingest import load_activities, load_exports, load_pages, load_payloads
+from .telemetry import pending_streams
 
 #: The raw tables that the loaders keep current, in the order they run.
 LOADED_TABLES = ["raw_sleep", "raw_readiness", "raw_activities", "raw_streams", "raw_heart_rate", "raw_body_composition"]
@@ -32,35 +32,18 @@ DAILY_INPUTS = ["raw_sleep", "raw_heart_rate", "raw_body_composition", "raw_acti
 
 def load_landed(raw: RawTables) -> dict[str, DataFrame]:
     """Run every loader on the landed files of ``raw`` and return the six raw
-    tables as they leave them.
-
-    Merged tables are written as new snapshots.  Fetched telemetry is written as
-    a batch that joins the stored rows.  A table for which nothing landed stays
-    as it is."""
-    pages, exports = raw.landed_pages, raw.landed_exports
-    feeds = {row.feed for row in pages.select("feed").distinct().collect()}
-    tables = {name: raw.table(name) for name in LOADED_TABLES}
-
-    def fetched(feed: str) -> Column:
-        return batch_time(pages.filter(F.col("feed") == feed), "fetched_at", None)
-
+    tables as they leave them.  A table for which nothing landed stays as it is."""
+    feeds = {row.feed for row in raw.landed_pages.select("feed").distinct().collect()}
     for feed, table in (("sleep", "raw_sleep"), ("readiness", "raw_readiness")):
         if feed in feeds:
-            merged, rejected = merge_pages(tables[table], pages, feed, fetched(feed), table)
-            write_quarantine(rejected, table)
-            tables[table] = write_snapshot(merged, table)
+            load_pages(raw, feed, table)
     if "activities" in feeds:
-        merged = merge_activities(tables["raw_activities"], pages, fetched("activities"))
-        tables["raw_activities"] = write_snapshot(merged, "raw_activities")
+        load_activities(raw)
     if "streams" in feeds:
-        rows = conform(landed.stream_rows(landed.stream_payloads(pages), fetched("streams")), "raw_streams")
-        tables["raw_streams"] = tables["raw_streams"].unionByName(write_snapshot(rows, "raw_streams_batches"))
-    if not exports.isEmpty():
-        ts = batch_time(exports, "exported_at", None)
-        for table, rows_fn in (("raw_heart_rate", xml_exports.heart_rate_rows),
-                               ("raw_body_composition", xml_exports.body_composition_rows)):
-            tables[table] = refresh_subjects(tables[table], exports, rows_fn, ts, table)
-    return tables
+        load_payloads(raw)
+    if not raw.landed_exports.isEmpty():
+        load_exports(raw)
+    return {name: raw.table(name) for name in LOADED_TABLES}
 
 
 def catch_up(raw: RawTables) -> RawTables:
@@ -69,11 +52,37 @@ def catch_up(raw: RawTables) -> RawTables:
     page_day, export_day = F.to_date("fetched_at"), F.to_date("exported_at")
     pages, exports = raw.landed_pages, raw.landed_exports
     days = pages.select(page_day.alias("day")).union(exports.select(export_day)).distinct()
-    tables = raw.overrides
+    current = RawTables(raw.spark, raw.data_dir, raw.overrides)
     for day in sorted(row.day for row in days.collect()):
-        today = {"landed_pages": pages.filter(page_day == F.lit(day)), "landed_exports": exports.filter(export_day == F.lit(day))}
-        tables = {**tables, **load_landed(RawTables(raw.spark, raw.data_dir, {**tables, **today}))}
-    return RawTables(raw.spark, raw.data_dir, tables)
+        current.overrides["landed_pages"] = pages.filter(page_day == F.lit(day))
+        current.overrides["landed_exports"] = exports.filter(export_day == F.lit(day))
+        load_landed(current)
+    current.overrides |= {"landed_pages": pages, "landed_exports": exports}
+    return current
+
+
+def create_store(spark: SparkSession, data_dir: str, store: str, partitions: int = PARTITIONS) -> None:
+    """Start a store with the tables of a plain folder.  Landed files stay
+    where they land and are loaded with :func:`load_into_store`."""
+    raw = RawTables(spark, data_dir)
+    for name in [*LOADED_TABLES, "marked_changes", "life_events"]:
+        StoredTable.create(store, name, raw.table(name), partitions)
+
+
+def load_into_store(spark: SparkSession, landed_dir: str, store: str) -> None:
+    """Load the files that landed in ``landed_dir`` into the store's tables, day
+    by day.  Every job called on the store from then on reads them."""
+    landed = RawTables(spark, landed_dir)
+    catch_up(RawTables(spark, store, {"landed_pages": landed.landed_pages, "landed_exports": landed.landed_exports}))
+
+
+def pending_streams_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next fetch list once all landed files are loaded: fetched activities
+    leave it, and new ones join it.  Works on a store of its own."""
+    store = output_path(spark, "stores", new_version())
+    create_store(spark, data_dir, store, partitions=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    load_into_store(spark, data_dir, store)
+    return pending_streams(spark, store)
 
 
 def catch_up_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import staging, telemetry
 from ..sources.sinks import bucketed_table, input_state, materialize, write_bucketed, write_mart
-from ..sources.tables import RawTables
+from ..sources.store import StoredTable
+from ..sources.tables import RawTables, schema_of
 
 # Fixes the bucket count of the sample tables; unset, it follows the data size.
 SAMPLE_BUCKETS_KEY = "strideline.sample.buckets"
 BUCKET_BYTES = 256 * 2**20
+MOST_BUCKETS = 32_768  # larger tables get larger buckets
 
 
 def _activities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,9 +21,10 @@ def _activities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _telemetry_state(spark: SparkSession, data_dir: str) -> tuple[int, str]:
     """Bucket count for the telemetry in ``data_dir``, and what it was counted on."""
-    size, state = input_state(spark, f"{data_dir.rstrip('/')}/raw_streams.parquet")
+    stored = StoredTable.find(spark, data_dir, "raw_streams", schema_of("raw_streams"))
+    size, state = input_state(spark, stored.folder if stored else f"{data_dir.rstrip('/')}/raw_streams.parquet")
     least = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return int(spark.conf.get(SAMPLE_BUCKETS_KEY, str(max(least, -(-size // BUCKET_BYTES))))), state
+    return int(spark.conf.get(SAMPLE_BUCKETS_KEY, str(min(MOST_BUCKETS, max(least, -(-size // BUCKET_BYTES)))))), state
 
 
 def _build_samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,4 @@
-"""Sinks: marts replaced on every run, immutable snapshots, appended tables and
-CSV result tables.
+"""Sinks: marts replaced on every run, immutable snapshots and CSV result tables.
 
 All locations sit under :func:`strideline.session.output_root`, a shared
 folder on a cluster.  Every run writes a new version folder (named by time,
@@ -76,15 +75,20 @@ def write_bucketed(df: DataFrame, name: str, buckets: int, keys: list[str], sort
     """Publish ``df`` as table ``strideline_<name>``, bucketed by ``keys`` and
     stored in a new version folder, and return it through the catalog, so
     scans know the bucketing and joins or aggregations on ``keys`` need no
-    shuffle.  ``built_from`` names the input for :func:`bucketed_table`.  The catalog entry is external: dropping it to point at the new
-    version removes no files."""
+    shuffle.  ``built_from`` names the input for :func:`bucketed_table`.
+
+    Rows are dealt out as the buckets are, which gives one file for each.  The
+    catalog entry is external and takes the name once all is written; dropping
+    the old one removes no files."""
     spark = df.sparkSession
-    table = f"strideline_{name}"
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    (df.write.bucketBy(buckets, *keys).sortBy(*sort)
-     .option("path", output_path(spark, "tables", name, new_version())).saveAsTable(table))
+    table, version = f"strideline_{name}", new_version()
+    written = f"{table}_{version.rpartition('-')[2]}"
+    (df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*sort)
+     .option("path", output_path(spark, "tables", name, version)).saveAsTable(written))
     value = built_from.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('strideline.built.from' = '{value}')")
+    spark.sql(f"ALTER TABLE {written} SET TBLPROPERTIES ('strideline.built.from' = '{value}')")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"ALTER TABLE {written} RENAME TO {table}")
     return spark.table(table)
 
 
@@ -102,11 +106,6 @@ def write_snapshot(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def append_table(df: DataFrame, name: str) -> None:
-    """Append ``df`` to table ``name``, creating it when absent."""
-    df.write.mode("append").parquet(output_path(df.sparkSession, "tables", name))
-
-
 def write_csv(df: DataFrame, study: str, name: str) -> str:
     """Write a result table as CSV with a header, as a new version of
     ``results/<study>/<name>``; returns its folder."""

@@ -1,17 +1,22 @@
 """Raw table layouts and the reader that loads them from a folder of Parquet files.
 
 Each raw table is one Parquet dataset named ``<table>.parquet`` inside a data
-folder.  The reader selects the documented columns with their documented
+folder, or a table of a store that loads keep current (see :mod:`.store`).  The reader selects the documented columns with their documented
 types, so later operators see a fixed schema whatever the writer used, and
 Catalyst prunes every column an operator does not touch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import _parse_datatype_string
 
+from .sinks import write_snapshot
+from .store import StoredTable
+
 RAW_SCHEMAS: dict[str, str] = {
     "raw_sleep": "subject_id bigint, id string, day date, raw_json string, loaded_at timestamp_ntz",
     "raw_readiness": "subject_id bigint, id string, day date, raw_json string, loaded_at timestamp_ntz",
@@ -57,7 +62,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 class RawTables:
     """Lazy access to the raw tables of one data folder; ``overrides`` replaces
-    some of them (for example by freshly loaded snapshots)."""
+    some of them (for example by freshly loaded snapshots).
+
+    If the folder is a store, loads change its tables in place and every later
+    reader sees them.  Plain folders are never written to: a load's result is a
+    snapshot that only this object reads from then on."""
 
     def __init__(self, spark: SparkSession, data_dir: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
@@ -69,7 +78,27 @@ class RawTables:
             return self.table(name)
         raise AttributeError(name)
 
+    def stored(self, name: str) -> StoredTable | None:
+        """The store's table behind ``name``, if that is where it comes from."""
+        return None if name in self.overrides else StoredTable.find(self.spark, self.data_dir, name, schema_of(name))
+
     def table(self, name: str) -> DataFrame:
         if name in self.overrides:
             return conform(self.overrides[name], name)
-        return read_table(self.spark, self.data_dir, name)
+        stored = self.stored(name)
+        return stored.read() if stored else read_table(self.spark, self.data_dir, name)
+
+    def replace(self, name: str, subjects: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Change the rows of some ``subjects`` and return the whole table.
+        ``change`` gets rows that hold at least theirs, and keeps all others."""
+        if stored := self.stored(name):
+            return stored.rewrite(subjects, change)
+        self.overrides[name] = write_snapshot(change(self.table(name)), name)
+        return self.overrides[name]
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows and return the whole table."""
+        if stored := self.stored(name):
+            return stored.append(rows)
+        self.overrides[name] = self.table(name).unionByName(write_snapshot(rows, f"{name}_batches"))
+        return self.overrides[name]

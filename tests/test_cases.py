@@ -212,7 +212,7 @@ def test_heart_rate_record_without_value_fails_the_load(spark):
             'startDate="2026-01-01 07:00:00 -0600" endDate="2026-01-01 07:00:00 -0600" '
             'creationDate="2026-01-01 07:00:00 -0600"/></HealthData>')
     ex = spark.createDataFrame([("exports/1/export.xml", 1, T0, body)], RAW_SCHEMAS["landed_exports"])
-    rows = exports.heart_rate_rows(exports.export_records(ex), F.lit(T0))
+    rows = exports.heart_rate_rows(exports.export_records(exports.parse_exports(ex)), F.lit(T0))
     with pytest.raises(Exception, match="without value"):
         rows.collect()
 
@@ -227,7 +227,7 @@ def test_nested_records_are_not_loaded(spark):
             '<Correlation type="C"><Record type="HKQuantityTypeIdentifierBodyMass" sourceName="N" value="1"/>'
             '</Correlation></HealthData>')
     ex = spark.createDataFrame([("exports/1/export.xml", 1, T0, body)], RAW_SCHEMAS["landed_exports"])
-    (r,) = exports.body_composition_rows(exports.export_records(ex), F.lit(T0)).collect()
+    (r,) = exports.body_composition_rows(exports.export_records(exports.parse_exports(ex)), F.lit(T0)).collect()
     assert (r.source, r.value, r.start_date) == ("S & Co", None, dt.datetime(2026, 1, 1, 7))
     assert r.id == "2026-01-01 07:00:00 -0600_S & Co_HKQuantityTypeIdentifierBodyMass"
 

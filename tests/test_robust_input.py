@@ -38,9 +38,9 @@ def test_damaged_export_keeps_stored_rows(spark):
              'startDate="2026-01-05 07:12:09 -0600" endDate="2026-01-05 07:12:09 -0600" value="60"/>'
     table = spark.createDataFrame([("a", 1, T0, f"<HealthData>{record}</HealthData>\n"), ("b", 2, T0, f"<HealthData>{record}{record[:60]}"),
                                    ("c", 3, T0, f"<HealthData>{record}<Record></HealthData>")], EXPORT)
-    stored = exports.heart_rate_rows(exports.export_records(table.filter("subject_id = 1")), F.lit(T0))
+    stored = exports.heart_rate_rows(exports.export_records(exports.parse_exports(table.filter("subject_id = 1"))), F.lit(T0))
     stored = stored.drop("subject_id").crossJoin(spark.range(1, 5).withColumnRenamed("id", "subject_id")).withColumn("heart_rate", F.lit(50.0))
-    got = ingest.refresh_subjects(stored.select("subject_id", *[c for c in stored.columns if c != "subject_id"]), table, exports.heart_rate_rows,
+    got = ingest.refresh_subjects(stored.select("subject_id", *[c for c in stored.columns if c != "subject_id"]), exports.parse_exports(table), exports.heart_rate_rows,
                                   F.lit(T0), "raw_heart_rate").collect()
     assert {r.subject_id: r.heart_rate for r in got} == {1: 60.0, 2: 50.0, 3: 50.0, 4: 50.0}
     assert {r.source for r in got} == {" W "}
