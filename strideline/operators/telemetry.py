@@ -6,8 +6,8 @@ an activity are gathered into one row (a shuffle keyed by activity, so a
 subject with many activities spreads over many tasks) and exploded together by
 position, so samples themselves are never shuffled to be pivoted.  Whether an
 activity has any heart rate of its own is known on that row and travels with
-each sample; only samples of activities without one enter the band join
-against watch readings.
+each sample; only samples of activities without one are matched with watch
+readings, and only with those of the same hours.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import round_to_long
+from ..sources.sinks import materialize
 from .windows import row_number_within
 
 # Known channels, the JSON element type each is parsed as, and the sample column
@@ -39,6 +40,7 @@ SAMPLE_COLUMNS = [
     "subject_id", "activity_id", "sample_index", "time_offset_sec", "heartrate", "cadence_spm", "velocity_mps",
     "altitude_m", "grade_pct", "distance_m", "is_moving", "latitude", "longitude",
 ]
+BLOCK_MICROS = 3_600_000_000  # an hour of a subject is matched in one task
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -154,13 +156,55 @@ def band_join(targets: DataFrame, readings: DataFrame, tolerance_s: int = 5) ->
                     whole.alias("gap_sec")))
 
 
-def nearest_reading(matches: DataFrame) -> DataFrame:
-    """The closest match per sample: smallest gap, then earlier reading, then
-    lower heart rate."""
-    best = F.min(F.struct("gap_sec", "reading_ts_utc", "heart_rate"))
-    return (matches.groupBy("subject_id", "activity_id", "sample_index").agg(best.alias("b"))
-            .select("subject_id", "activity_id", "sample_index",
-                    F.col("b.heart_rate").alias("heartrate_aw"), F.col("b.gap_sec").alias("gap_sec")))
+def _blocks(micros: Column, tolerance: int) -> Column:
+    """The blocks of time that hold a time or end within ``tolerance`` of it."""
+    return F.array_distinct(F.transform(F.array(F.lit(-tolerance), F.lit(0), F.lit(tolerance)), lambda shift: F.floor((micros + shift) / BLOCK_MICROS)))
+
+
+def readings_near(targets: DataFrame, readings: DataFrame, tolerance_s: int = 5) -> DataFrame:
+    """The readings that lie in or just beside an hour of their subject that has
+    targets.  The list of hours is stored, so a short one is broadcast and all
+    other readings are left out before anything is shuffled."""
+    micros = _epoch_micros(F.col("sample_ts_utc"))
+    hours = materialize(targets.select("subject_id", F.explode(_blocks(micros, tolerance_s * 1_000_000)).alias("block")).distinct(), "sample-hours")
+    block = F.floor(_epoch_micros(F.col("reading_ts_utc")) / BLOCK_MICROS)
+    return readings.withColumn("block", block).join(hours, ["subject_id", "block"], "left_semi").drop("block")
+
+
+def nearest_reading(targets: DataFrame, readings: DataFrame, tolerance_s: int = 5) -> DataFrame:
+    """The closest reading within ``tolerance_s`` seconds of each target: smallest
+    gap in whole seconds, then earlier reading, then lower heart rate.
+
+    Samples and readings lie on one timeline for each subject and hour, sorted
+    once; readings close to the end of an hour are on both sides of it.  Window
+    frames find the candidates before and after each sample, so no pairs are
+    formed, however many readings lie close together."""
+    tolerance, second = tolerance_s * 1_000_000, 1_000_000
+    at = F.col("micros")
+    samples = targets.filter(F.col("sample_ts_utc").isNotNull()).select(
+        "subject_id", "activity_id", "sample_index", _epoch_micros(F.col("sample_ts_utc")).alias("micros"))
+    samples = samples.select("*", F.floor(at / BLOCK_MICROS).alias("block"))
+    known = readings.select("subject_id", _epoch_micros(F.col("reading_ts_utc")).alias("micros"), "heart_rate")
+    known = known.select("*", F.explode(_blocks(at, tolerance)).alias("block"), F.lit(True).alias("is_reading"))
+    line = samples.unionByName(known, allowMissingColumns=True).withColumn("second", at - F.pmod(at, F.lit(second)))
+
+    hour = Window.partitionBy("subject_id", "block")
+    reading = F.when(F.col("is_reading"), F.struct("second", "micros", "heart_rate"))
+    # The first reading of each second stands for it, as gaps count whole seconds.
+    line = line.withColumn("first", F.min(reading).over(Window.partitionBy("subject_id", "block", "second")))
+    before, after = (hour.orderBy("micros").rangeBetween(*ends) for ends in ((-tolerance, 0), (0, tolerance)))
+    latest = F.max(F.when(F.col("is_reading"), F.struct("micros", "first"))).over(before)["first"]
+    found = line.select("*", latest.alias("latest"), F.min(reading).over(before).alias("oldest"), F.min(reading).over(after).alias("next"))
+    # If all earlier readings within reach share a second, its first one may be out of reach; the oldest is not.
+    previous = F.when(F.col("oldest.second") == F.col("latest.second"), F.col("oldest")).otherwise(F.col("latest"))
+
+    def gap(candidate: Column) -> Column:
+        apart = F.abs(F.col("second") - candidate["second"]) / second
+        return F.when(candidate.isNotNull(), F.struct(apart.cast("bigint").alias("gap_sec"), candidate["micros"], candidate["heart_rate"].alias("heart_rate")))
+
+    return (found.filter(F.col("is_reading").isNull()).withColumn("best", F.least(gap(previous), gap(F.col("next"))))
+            .filter(F.col("best").isNotNull())
+            .select("subject_id", "activity_id", "sample_index", F.col("best.heart_rate").alias("heartrate_aw"), "best.gap_sec"))
 
 
 STREAMS_WITH_HR_COLUMNS = [

@@ -123,9 +123,9 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     marts["training_load_features"] = write_mart(training_load_features(marts["regime_labels"]),
                                                  "training_load_features")
     samples = views["stg_activity_streams"]
-    matches = telemetry.band_join(telemetry.backfill_targets(samples, views["stg_activities"]),
-                                  telemetry.watch_readings(cur.raw_heart_rate))
-    with_hr = telemetry.streams_with_hr(samples, telemetry.nearest_reading(matches))
+    targets = telemetry.backfill_targets(samples, views["stg_activities"])
+    near = telemetry.readings_near(targets, telemetry.watch_readings(cur.raw_heart_rate))
+    with_hr = telemetry.streams_with_hr(samples, telemetry.nearest_reading(targets, near))
     eligible = telemetry.eligible_runs(views["stg_activities"], telemetry.activity_coverage(with_hr))
     marts["run_samples"] = write_mart(telemetry.run_samples(eligible, with_hr), "run_samples")
     for name in marts:

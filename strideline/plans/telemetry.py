@@ -53,20 +53,20 @@ def needs_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.needs_backfill(telemetry.activity_channels(RawTables(spark, data_dir).raw_streams))
 
 
-def _matches(spark: SparkSession, data_dir: str, samples: DataFrame) -> DataFrame:
-    raw = RawTables(spark, data_dir)
+def _targets_and_readings(spark: SparkSession, data_dir: str, samples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Backfill samples, and the watch readings of the hours they lie in."""
     targets = telemetry.backfill_targets(samples, _activities(spark, data_dir))
-    return telemetry.band_join(targets, telemetry.watch_readings(raw.raw_heart_rate))
+    return targets, telemetry.readings_near(targets, telemetry.watch_readings(RawTables(spark, data_dir).raw_heart_rate))
 
 
 def hr_band_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every watch reading within five seconds of each backfill sample's UTC time."""
-    return _matches(spark, data_dir, stored_samples(spark, data_dir))
+    return telemetry.band_join(*_targets_and_readings(spark, data_dir, stored_samples(spark, data_dir)))
 
 
 def nearest_watch_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest watch reading for each backfill sample."""
-    return telemetry.nearest_reading(hr_band_matches(spark, data_dir))
+    return telemetry.nearest_reading(*_targets_and_readings(spark, data_dir, stored_samples(spark, data_dir)))
 
 
 def with_hr_frame(spark: SparkSession, data_dir: str, samples: DataFrame | None = None) -> DataFrame:
@@ -75,7 +75,7 @@ def with_hr_frame(spark: SparkSession, data_dir: str, samples: DataFrame | None
     stored sample table rather than re-parsing the channel JSON each time."""
     if samples is None:
         samples = stored_samples(spark, data_dir)
-    nearest = telemetry.nearest_reading(_matches(spark, data_dir, samples))
+    nearest = telemetry.nearest_reading(*_targets_and_readings(spark, data_dir, samples))
     return telemetry.streams_with_hr(samples, nearest)
 
 

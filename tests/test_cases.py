@@ -99,13 +99,17 @@ def test_rounding_of_integer_channels(spark):
     assert [r.cadence_spm for r in rows] == [73, -3, None]
 
 
-def _band(spark, offsets):
+def _targets_and_readings(spark, offsets):
     targets = spark.createDataFrame([(1, "9", 0, T0)],
                                     "subject_id bigint, activity_id string, sample_index bigint, "
                                     "sample_ts_utc timestamp_ntz")
     readings = spark.createDataFrame([(1, T0 + dt.timedelta(seconds=o), 100.0 + o) for o in offsets],
                                      "subject_id bigint, reading_ts_utc timestamp_ntz, heart_rate double")
-    return telemetry.band_join(targets, readings)
+    return targets, readings
+
+
+def _band(spark, offsets):
+    return telemetry.band_join(*_targets_and_readings(spark, offsets))
 
 
 def test_band_join_includes_both_ends_only(spark):
@@ -122,8 +126,7 @@ def test_band_join_equals_naive_pairs(spark):
 
 
 def test_nearest_reading_prefers_smaller_gap_then_earlier(spark):
-    matches = _band(spark, [-2, 2, 5])
-    (r,) = telemetry.nearest_reading(matches).collect()
+    (r,) = telemetry.nearest_reading(*_targets_and_readings(spark, [-2, 2, 5])).collect()
     assert (r.heartrate_aw, r.gap_sec) == (98.0, 2)
 
 

@@ -3,6 +3,7 @@ depend on partitioning or on other subjects, and plans avoid nested loops and
 single-partition windows."""
 
 import datetime as dt
+import random
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -38,6 +39,29 @@ def test_bucketed_band_join_equals_naive_pairs(spark, samples, readings):
     assert got == want
 
 
+def test_nearest_reading_equals_the_best_of_all_pairs(spark):
+    rng = random.Random(8)
+    us = dt.timedelta(microseconds=1)
+
+    def offset():  # around the turn of an hour, often on whole and half seconds
+        return rng.choice([rng.randint(-12_000_000, 12_000_000), rng.randint(-24, 24) * 500_000])
+
+    samples = [(s, "a", i, offset()) for s in range(400) for i in range(rng.randint(0, 4))]
+    readings = [(s, offset(), float(rng.randint(50, 53))) for s in range(400) for _ in range(rng.choice([0, 1, 2, 5, 20]))]
+    targets = spark.createDataFrame([(s, a, i, T0 + o * us) for s, a, i, o in samples] + [(1, "b", 0, None)],
+                                    "subject_id bigint, activity_id string, sample_index bigint, sample_ts_utc timestamp_ntz")
+    far = [(s, T0 + dt.timedelta(days=40), 99.0) for s in range(500)]
+    reads = spark.createDataFrame([(s, T0 + o * us, h) for s, o, h in readings] + far, "subject_id bigint, reading_ts_utc timestamp_ntz, heart_rate double")
+    near = telemetry.readings_near(targets, reads)
+    assert near.filter("heart_rate = 99").isEmpty()
+    want = []
+    for s, a, i, o in samples:
+        pairs = [(abs(r // 1_000_000 - o // 1_000_000), r, h) for t, r, h in readings if t == s and abs(r - o) <= 5_000_000]
+        want += [(s, a, i, min(pairs)[2], min(pairs)[0])] if pairs else []
+    assert len(want) > 200
+    assert sorted(map(tuple, telemetry.nearest_reading(targets, near).collect())) == want
+
+
 def _daily(raw):
     return daily.daily_health_summary(staging.stage_sleep(raw.raw_sleep), staging.stage_heart_rate(raw.raw_heart_rate),
                                       staging.stage_body_composition(raw.raw_body_composition),
