@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from ..session import ship_package
 from ..sources.sinks import materialize
 from .perfect_hash import PerfectHash, build
-from .tables import read_corpus_table, shard_count, text_of
+from .tables import VERSION_SHIFT, read_corpus_table, shard_count, text_of, with_versions
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
@@ -38,7 +38,7 @@ SPACE = " \t\n\v\f\r"
 LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
 ENTRY = np.dtype([("hash", "<u8"), ("check", "<u8"), ("documents", "<i8"), ("last", "<i8")])
-PROBE = np.dtype([("hash", "<u8"), ("check", "<u8"), ("doc", "<i8"), ("line", "<i4")])
+PROBE = np.dtype([("hash", "<u8"), ("check", "<u8"), ("doc", "<i8"), ("line", "<i8")])
 
 
 def line_hashes(text: str, min_chars: int) -> tuple[list[bytes], list[int]]:
@@ -53,17 +53,22 @@ def line_hashes(text: str, min_chars: int) -> tuple[list[bytes], list[int]]:
 
 
 def _probes(batch: pa.RecordBatch, min_chars: int, once: bool = False) -> np.ndarray:
-    """Every long line of a batch of (doc_id, text); ``once``: only the first of
-    equal lines of a text."""
+    """Every long line of a batch of (doc_id, text, version); ``once``: only the
+    first of equal lines of a text.  Line numbers carry the row's version, so that
+    they come back to that row only."""
     hashes, numbers, ids = [], [], []
-    for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
+    for doc_id, text, version in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
         found, at = line_hashes(text.as_py(), min_chars)
         if once:
             found = list(dict.fromkeys(found))
             at = at[:len(found)]
         hashes += found
-        numbers += at
-        ids += [doc_id.as_py()] * len(at)
+        numbers += [n + (version << VERSION_SHIFT) for n in at] if version else at
+        ids += [doc_id] * len(at)
+    return _rows(hashes, ids, numbers)
+
+
+def _rows(hashes: list[bytes], ids: list[int], numbers: list[int] | int = 0) -> np.ndarray:
     out = np.empty(len(ids), PROBE)
     both = np.frombuffer(b"".join(hashes), "<u8").reshape(-1, 2)
     out["hash"], out["check"], out["doc"], out["line"] = both[:, 0], both[:, 1], ids, numbers
@@ -92,16 +97,32 @@ def _by_shard(rows: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]
         yield int(number), part
 
 
+def _counted(probes: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Lines of distinct documents, counted and packed for each shard."""
+    entries = np.empty(len(probes), ENTRY)
+    entries["hash"], entries["check"], entries["documents"], entries["last"] = probes["hash"], probes["check"], 1, probes["doc"]
+    packed = [(s, part.tobytes()) for s, part in _by_shard(_merged(entries), shards)]
+    return pa.RecordBatch.from_arrays([pa.array([s for s, _ in packed], pa.int32()), pa.array([b for _, b in packed], pa.binary())], ["shard", "entries"])
+
+
 def count_lines(batches: Iterator[pa.RecordBatch], min_chars: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """Document counts of the lines of each batch, packed for each shard."""
+    """Document counts of the lines of each batch.  A line counts once for each
+    row, however often it stands there."""
     for batch in batches:
-        # A line counts once for each document, however often it stands there.
-        probes = _probes(batch, min_chars, once=True)
-        entries = np.empty(len(probes), ENTRY)
-        entries["hash"], entries["check"], entries["documents"], entries["last"] = probes["hash"], probes["check"], 1, probes["doc"]
-        packed = [(s, part.tobytes()) for s, part in _by_shard(_merged(entries), shards)]
-        yield pa.RecordBatch.from_arrays([pa.array([s for s, _ in packed], pa.int32()),
-                                          pa.array([b for _, b in packed], pa.binary())], ["shard", "entries"])
+        yield _counted(_probes(batch, min_chars, once=True), shards)
+
+
+def list_lines(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
+    """One row for each long line: the document and the line's hash."""
+    for batch in batches:
+        found = [(doc_id, line) for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True)
+                 for line in set(line_hashes(text.as_py(), min_chars)[0])]
+        yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.binary())], ["doc_id", "line"])
+
+
+def count_listed(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield _counted(_rows(batch.column(1).to_pylist(), batch.column(0).to_pylist()), shards)
 
 
 def build_shard(table: pa.Table) -> pa.Table:
@@ -128,12 +149,18 @@ INDEX_SCHEMA = ("shard int, levels array<binary>, fingerprints binary, documents
 
 
 def line_index(documents: DataFrame, min_chars: int = MIN_CHARS, shards: int | None = None) -> DataFrame:
-    """The sharded index of all long lines of ``documents`` (``doc_id``, ``text``),
-    written to the shared output folder."""
+    """The sharded index of all long lines of ``documents`` (``doc_id``, ``text``,
+    ``version``, ``repeated``), written to the shared output folder.
+
+    Lines of rows that share an id are listed first, so that a document counts
+    once for a line, in however many rows it stands."""
     spark = documents.sparkSession
     ship_package(spark)
     shards = shards or shard_count(spark)
-    counted = documents.mapInArrow(partial(count_lines, min_chars=min_chars, shards=shards), "shard int, entries binary")
+    rows = documents.select("doc_id", "text", "version", "repeated")
+    counted = rows.where("not repeated").drop("repeated").mapInArrow(partial(count_lines, min_chars=min_chars, shards=shards), "shard int, entries binary")
+    listed = rows.where("repeated").select("doc_id", "text").mapInArrow(partial(list_lines, min_chars=min_chars), "doc_id long, line binary").distinct()
+    counted = counted.unionByName(listed.mapInArrow(partial(count_listed, shards=shards), "shard int, entries binary"))
     return materialize(counted.groupBy("shard").applyInArrow(build_shard, INDEX_SCHEMA), "line-index")
 
 
@@ -150,7 +177,7 @@ def send_probes(batches: Iterator[pa.RecordBatch], min_chars: int, shards: int,
 
 def probe_shard(probes: pa.Table, index: pa.Table, min_documents: int) -> pa.Table:
     """Numbers of the lines to drop, for each document that asked this shard."""
-    ids, lines = pa.array([], pa.int64()), pa.array([], pa.list_(pa.int32()))
+    ids, lines = pa.array([], pa.int64()), pa.array([], pa.list_(pa.int64()))
     if len(probes) and len(index):
         row = index.to_pylist()[0]
         asked = np.concatenate([np.frombuffer(b.as_py(), PROBE) for b in probes.column("probes")])
@@ -162,23 +189,23 @@ def probe_shard(probes: pa.Table, index: pa.Table, min_documents: int) -> pa.Tab
             drop = drop[np.argsort(drop["doc"], kind="stable")]
             starts = np.flatnonzero(np.concatenate(([True], drop["doc"][1:] != drop["doc"][:-1])))
             ids = pa.array(drop["doc"][starts], pa.int64())
-            lines = pa.ListArray.from_arrays(pa.array(np.append(starts, len(drop)), pa.int32()), pa.array(drop["line"], pa.int32()))
+            lines = pa.ListArray.from_arrays(pa.array(np.append(starts, len(drop)), pa.int32()), pa.array(drop["line"], pa.int64()))
     return pa.table({"doc_id": ids, "lines": lines})
 
 
 def cut_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without their dropped lines; columns after the third stay as they are."""
+    """Texts without their dropped lines; columns after the fourth stay as they are."""
     for batch in batches:
-        ids, texts, drops, *others = batch.columns
+        ids, texts, drops, versions, *others = batch.columns
         counts, dropped, kept = [], [], []
-        for text, drop in zip(texts, drops, strict=True):
-            lines = text.as_py().split("\n")
-            gone = {line for part in drop.as_py() or () for line in part}
+        for text, drop, version in zip(texts, drops, versions, strict=True):
+            lines, first = text.as_py().split("\n"), version.as_py() << VERSION_SHIFT
+            gone = {line - first for part in drop.as_py() or () for line in part if first <= line < first + (1 << VERSION_SHIFT)}
             counts.append(len(lines))
             dropped.append(len(gone))
             kept.append("\n".join([x for i, x in enumerate(lines) if i not in gone]) if gone else text.as_py())
         yield pa.RecordBatch.from_arrays([ids, pa.array(counts, pa.int64()), pa.array(dropped, pa.int64()), pa.array(kept, pa.string()), *others],
-                                         ["doc_id", "n_lines", "n_dropped", "text", *batch.schema.names[3:]])
+                                         ["doc_id", "n_lines", "n_dropped", "text", *batch.schema.names[4:]])
 
 
 def drop_shared_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS,
@@ -190,25 +217,26 @@ def drop_shared_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_docu
     in lower case.  Keys of at least ``min_chars`` code points found in at least
     ``min_documents`` documents lose all their lines but those in the document
     with the largest id.  A null or empty text is one empty line.  Rows that
-    share an id are taken for copies of one row.  Rows without an id keep all
-    lines and count for none.  Other columns of ``documents`` are not read."""
+    share an id count as one document, and each loses only lines that it holds
+    itself.  Rows without an id keep all lines and count for none.  Other columns of ``documents`` are not read."""
     spark = documents.sparkSession
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"), *carry)
-    known = docs.select("doc_id", "text").where("doc_id is not null")
+    docs = with_versions(docs, "text")
+    known = docs.select("doc_id", "text", "version", "repeated").where("doc_id is not null")
     shards = shard_count(spark)
     index = line_index(known, min_chars, shards)
     # One small number for each shard, never more than there are shards.
     splits = {r.shard: r.n for r in index.select("shard", F.ceil(F.col("occurrences") / probes_per_split).cast("int").alias("n"))
               .where("n > 1").collect()}
-    probes = known.mapInArrow(partial(send_probes, min_chars=min_chars, shards=shards, splits=splits),
+    probes = known.drop("repeated").mapInArrow(partial(send_probes, min_chars=min_chars, shards=shards, splits=splits),
                               "shard int, split int, probes binary")
     dealt = index.withColumn("split", F.explode(F.sequence(
         F.lit(0), F.greatest(F.lit(1), F.ceil(F.col("occurrences") / probes_per_split)).cast("int") - 1)))
     drops = (probes.groupBy("shard", "split").cogroup(dealt.groupBy("shard", "split"))
-             .applyInArrow(partial(probe_shard, min_documents=min_documents), "doc_id long, lines array<int>"))
+             .applyInArrow(partial(probe_shard, min_documents=min_documents), "doc_id long, lines array<long>"))
     marked = docs.join(drops.groupBy("doc_id").agg(F.collect_list("lines").alias("drops")), "doc_id", "left")
     schema = StructType().add("doc_id", "long").add("n_lines", "long").add("n_dropped", "long").add("text", "string")
-    return marked.select("doc_id", "text", "drops", *carry).mapInArrow(cut_lines, StructType(schema.fields + docs.select(*carry).schema.fields))
+    return marked.select("doc_id", "text", "drops", "version", *carry).mapInArrow(cut_lines, StructType(schema.fields + docs.select(*carry).schema.fields))
 
 
 def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ..session import ship_package
 from ..sources.sinks import materialize
 from .suffix_array import repeated_starts
-from .tables import read_corpus_table, session_settings, shard_count, text_of
+from .tables import VERSION_SHIFT, read_corpus_table, session_settings, shard_count, text_of, with_versions
 
 LENGTH = 50
 GRAM = 16
@@ -82,15 +82,16 @@ def _pieces(data: bytes, ends: np.ndarray, docs: np.ndarray, firsts: np.ndarray)
 
 
 def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[list[bytes], list[int], list[int]]]:
-    """Texts of a batch a few megabytes at a time; long ones in overlapping parts."""
+    """Texts of a batch a few megabytes at a time; long ones in overlapping parts.
+    Positions carry the row's version, so that they come back to that row only."""
     texts, docs, firsts, size = [], [], [], 0
-    for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+    for doc, text, version in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
         data = text.as_buffer()
         for first in range(0, max(1, len(data) - LENGTH + 1), CHUNK_BYTES):
             part = data[first:first + CHUNK_BYTES + LENGTH - 1].to_pybytes() if len(data) else b""
             texts.append(part)
             docs.append(doc)
-            firsts.append(first)
+            firsts.append(first + (version << VERSION_SHIFT))
             size += len(part)
             if size >= CHUNK_BYTES:
                 yield texts, docs, firsts
@@ -210,10 +211,11 @@ def merge_spans(spans: np.ndarray) -> np.ndarray:
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, all_spans = [], []
-        for text, found in zip(batch.column(1), batch.column(2), strict=True):
-            data = text.as_py()
-            flat = [x for part in found.as_py() or () for x in part]
-            spans = merge_spans(np.array(flat, np.int64).reshape(-1, 2)).tolist() if flat else []
+        for text, found, version in zip(*batch.columns[1:], strict=True):
+            data, first = text.as_py(), version.as_py() << VERSION_SHIFT
+            flat = np.array([x for part in found.as_py() or () for x in part], np.int64).reshape(-1, 2) - first
+            flat = flat[(flat[:, 0] >= 0) & (flat[:, 0] < 1 << VERSION_SHIFT)]
+            spans = merge_spans(flat).tolist() if len(flat) else []
             edges = [0, *[x for span in spans for x in span], len(data)]
             kept.append(b"".join([data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)]))
             all_spans.append(spans)
@@ -228,12 +230,15 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     A byte goes if a string of 50 bytes covers it that also starts in a document
     with a smaller id; strings are compared as they stand in the input.  A null
-    text counts as empty.  Rows that share an id are taken for copies of one row.
+    text counts as empty.  Rows that share an id belong to one document, but each
+    loses only what it holds itself.
     Rows without an id stay whole and match nothing.  Other columns of
     ``documents`` are not read."""
     spark = documents.sparkSession
     ship_package(spark)
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.encode(text_of(), "UTF-8").alias("data"))
+    docs = with_versions(docs, "data")
+    docs = docs.select("doc_id", "data", "version")
     dealt = docs.where("doc_id is not null").mapInArrow(partial(deal_pieces, shards=shard_count(spark)),
                                                         "shard int, pieces int, heads binary, bodies binary")
     # The pieces are the bulk of what this moves.  Their shuffle files go as soon
@@ -241,7 +246,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         repeats = materialize(dealt.groupBy("shard").applyInArrow(find_repeats, "doc_id long, spans array<long>"), "repeated-spans")
     marked = docs.join(repeats.groupBy("doc_id").agg(F.collect_list("spans").alias("found")), "doc_id", "left")
-    return marked.select("doc_id", "data", "found").mapInArrow(_cut, "doc_id long, n_bytes long, spans array<array<long>>, kept binary")
+    return marked.select("doc_id", "data", "found", "version").mapInArrow(_cut, "doc_id long, n_bytes long, spans array<array<long>>, kept binary")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

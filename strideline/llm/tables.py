@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.sinks import materialize
+
 # White space that separates words: space, tab, line feed, vertical tab, form
 # feed and carriage return.  Other Unicode spaces belong to words.
 ASCII_SPACE = r"[\x20\x09-\x0D]"
@@ -23,6 +25,24 @@ def text_of(column: str | Column = "text") -> Column:
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))
 
 
+#: Bits below a row's version in a combined number; lengths and line numbers need fewer.
+VERSION_SHIFT = 31
+
+
+def with_versions(documents: DataFrame, text: str) -> DataFrame:
+    """Tell apart rows that share an id but not a text.
+
+    Adds ``repeated``, whether other rows have the same ``doc_id``, and
+    ``version``, a 31-bit hash of the ``text`` column for those rows and 0 for all
+    others."""
+    ids = documents.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("repeated"))
+    ids = materialize(ids, "repeated-ids")  # the planner sees how few they are
+    if ids.isEmpty():
+        return documents.withColumns({"repeated": F.lit(False), "version": F.lit(0).cast("long")})
+    version = F.when(F.col("repeated"), F.pmod(F.xxhash64(text), F.lit(1 << VERSION_SHIFT))).otherwise(0)
+    return documents.join(ids, "doc_id", "left").withColumn("repeated", F.coalesce("repeated", F.lit(False))).withColumn("version", version)
+
+
 def shard_count(spark: SparkSession, per_task: int = 4) -> int:
     """How many shards keyed state is cut into: a few for each shuffle task, so
     the session's partition setting also sets how much one shard holds."""

@@ -33,7 +33,13 @@ def expected(rows, min_docs=5):
     return sorted(out)
 
 
-@pytest.mark.parametrize("rows", [ROWS, [], [(1, None)]])
+# Made-up rows that share an id: one row five times, and different texts of one document.
+SHARED = ([(1, f"only here, but in this row five times over\n{MENU}")] * 5 + [(i, MENU) for i in (2, 3, 4)]
+          + [(7, f"{LONG}\nthe first line of the first text stays where it is"), (7, f"a first line that nothing else in the corpus holds\n{LONG}")]
+          + [(10 + i, f"x\n{LONG}") for i in range(4)])
+
+
+@pytest.mark.parametrize("rows", [ROWS, SHARED, [], [(1, None)]])
 @pytest.mark.parametrize("per_split", [1_000_000, 7])
 def test_matches_counting_every_line(spark, rows, per_split):
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("shard", F.lit("clash")).repartition(3)

@@ -44,7 +44,13 @@ def corpus():
     return rows
 
 
-@pytest.mark.parametrize("rows", [corpus(), [], [(1, None)]])
+def shared_ids():
+    """Rows that share an id, with equal and with different texts."""
+    rows = corpus()
+    return rows + [(i % 20, text) for i, text in rows[60:] if i is not None] + rows[:5] * 5
+
+
+@pytest.mark.parametrize("rows", [corpus(), shared_ids(), [], [(1, None)]])
 def test_matches_brute_force(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("data", F.lit("clash")).repartition(4)
     assert sorted((tuple(r) for r in remove_repeats(docs).collect()), key=str) == expected(rows)
