@@ -3,8 +3,8 @@
 A vector is cut into segments; of each the mean and the deviation (length of
 what the mean leaves over) are kept.  For two vectors, the products of means and
 of deviations give the largest inner product, and so the smallest distance, that
-they can have.  A few segments rule out most vectors, more segments most of the
-rest, and exact products are computed for those that remain.  Vectors travel in
+they can have.  Coarse to fine, those numbers of segments are used whose bounds rule
+out enough, and exact products are computed for what remains.  Vectors travel in
 packed blocks, and every block of queries meets every block of vectors once.
 """
 
@@ -26,6 +26,9 @@ TOP_K = 5
 QUERY_EVERY = 50
 SEGMENTS = (2, 8, 16)  # coarse to fine; the last is also the finest bound
 BLOCK_ROWS = 4096
+TRIED_QUERIES = 32  # queries of a block on which the bounds are tried
+LEAST_EXCLUDED = 0.3  # share of pairs that a bound must rule out to be used
+DENSE = 0.05  # share of pairs from which on all products are computed at once
 BLOCK_SCHEMA = "dim int, ids binary, vectors binary"
 
 
@@ -58,25 +61,42 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.hstack(out)
 
 
+def useful_levels(queries: np.ndarray, vectors: np.ndarray, reach: np.ndarray, slack: np.ndarray) -> list[int]:
+    """Numbers of segments, coarse to fine, whose bounds rule out enough of what
+    the coarser ones leave, as measured on some of the queries.
+
+    Vectors without any structure are ruled out by no bound, and then bounds only cost."""
+    some = slice(0, TRIED_QUERIES)
+    stays, levels = np.ones((len(queries[some]), len(vectors)), bool), []
+    for segments in SEGMENTS:
+        left = stays & (segment_statistics(queries[some], segments) @ segment_statistics(vectors, segments).T + slack[some] >= reach[some, None])
+        if left.sum() <= (1 - LEAST_EXCLUDED) * stays.sum():
+            stays = left
+            levels.append(segments)
+    return levels
+
+
 def search_block(query_ids, queries, ids, vectors, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``k`` best vectors of a block for each query: positions of queries, ids, scores."""
     others = query_ids[:, None] != ids
     slack = 1e-9 * np.linalg.norm(queries, axis=1)[:, None] * np.linalg.norm(vectors, axis=1).max(initial=1) + 1e-6
-    bound = np.where(others, segment_statistics(queries, SEGMENTS[0]) @ segment_statistics(vectors, SEGMENTS[0]).T + slack, -np.inf)
-    # Exact scores of the k most promising give a score that the others must reach.
+    # Exact scores of the k most promising by the coarsest bound give a score that the others must reach.
+    bound = np.where(others, segment_statistics(queries, SEGMENTS[0]) @ segment_statistics(vectors, SEGMENTS[0]).T, -np.inf)
     n = min(k, len(ids))
     best = np.argpartition(-bound, n - 1, axis=1)[:, :n]
-    scores = np.where(np.take_along_axis(others, best, 1), np.einsum("qd,qkd->qk", queries, vectors[best]), -np.inf)
-    reach = scores.min(axis=1)
-    row, column = np.nonzero(others & (bound >= reach[:, None]))
-    for segments in SEGMENTS[1:]:
-        left, right = segment_statistics(queries, segments), segment_statistics(vectors, segments)
-        finer = (left @ right.T)[row, column] + slack[row, 0]
-        stays = finer >= reach[row]
-        row, column = row[stays], column[stays]
-    exact = np.empty(len(row))
-    for a in range(0, len(row), 200_000):
-        exact[a:a + 200_000] = np.einsum("nd,nd->n", queries[row[a:a + 200_000]], vectors[column[a:a + 200_000]])
+    reach = np.where(np.take_along_axis(others, best, 1), np.einsum("qd,qkd->qk", queries, vectors[best]), -np.inf).min(axis=1)
+    stays = others
+    for segments in useful_levels(queries, vectors, reach, slack):
+        stays = stays & (segment_statistics(queries, segments) @ segment_statistics(vectors, segments).T + slack >= reach[:, None])
+    if stays.mean() > DENSE:  # one product of matrices beats one for each pair
+        scores = queries @ vectors.T
+        row, column = np.nonzero(stays & (scores >= reach[:, None]))
+        exact = scores[row, column]
+    else:
+        row, column = np.nonzero(stays)
+        exact = np.empty(len(row))
+        for a in range(0, len(row), 200_000):
+            exact[a:a + 200_000] = np.einsum("nd,nd->n", queries[row[a:a + 200_000]], vectors[column[a:a + 200_000]])
     order = np.lexsort((ids[column], -exact, row))
     row, column, exact = row[order], column[order], exact[order]
     starts = np.searchsorted(row, np.arange(len(query_ids)))

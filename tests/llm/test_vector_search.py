@@ -2,9 +2,10 @@ import math
 import os
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from strideline.llm.vector_search import nearest_vectors, top_k
+from strideline.llm.vector_search import nearest_vectors, search_block, top_k, useful_levels
 
 
 def expected(rows, queries, k=5):
@@ -33,3 +34,19 @@ def test_whole_table(spark, sf001):
     rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(os.path.join(sf001, "embeddings.parquet")).collect()]
     got = sorted(tuple(r) for r in nearest_vectors(spark, sf001).collect())
     assert got == expected(rows, [i for i, _ in rows if i % 50 == 0])
+
+
+def test_bounds_are_used_where_they_exclude(spark):
+    rng = np.random.default_rng(4)
+    steps = np.repeat(rng.normal(0, 300, (40, 16)), 4, axis=1)  # vectors that are level within segments
+    clustered = np.rint(steps[rng.integers(0, 40, 3000)] + rng.normal(0, 8, (3000, 64)))
+    scattered = np.rint(rng.normal(0, 100, (3000, 64)))
+    for vectors, useful in ((clustered, True), (scattered, False)):
+        ids, queries = np.arange(3000), vectors[:300]
+        scores = queries @ vectors.T
+        scores[np.arange(300), np.arange(300)] = -np.inf
+        reach = np.sort(scores, axis=1)[:, -5]
+        assert bool(useful_levels(queries, vectors, reach, np.ones((300, 1)))) == useful
+        row, found, exact = search_block(ids[:300], queries, ids, vectors, 5)
+        want = [sorted(range(3000), key=lambda i, s=s: (-s[i], i))[:5] for s in scores]
+        assert found.reshape(300, 5).tolist() == want and exact.tolist() == scores[row, found].tolist()
