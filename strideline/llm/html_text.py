@@ -128,14 +128,17 @@ UNNAMED = SKIPPED | {"head", "body", "html"}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Whole names in class, id or role that mark matter around the article, with
 #: hyphens for underscores and between words written together.
-AROUND_NAMES = frozenset("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer "
-                         "discussion disqus footer masthead menu nav navbar navigation newsletter notice notification popup promo promoted related "
-                         "replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget alert modal login search "
+AROUND_NAMES = frozenset("ad ads advert advertisement advertising banner breadcrumb breadcrumbs consent cookie cookies disclaimer "
+                         "footer masthead menu nav navbar navigation newsletter notice notification popup promo promoted related "
+                         "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget alert modal login search "
                          "complementary contentinfo ad-slot ad-container ad-banner advert-box cookie-notice cookie-banner cookie-bar cookie-consent site-header "
-                         "site-footer page-footer main-menu main-nav main-navigation site-navigation nav-menu nav-links post-navigation comment-list "
-                         "comments-area comments-section comment-form related-posts related-articles share-buttons social-links social-share "
+                         "site-footer page-footer main-menu main-nav main-navigation site-navigation nav-menu nav-links post-navigation "
+                         "related-posts related-articles share-buttons social-links social-share "
                          "newsletter-signup newsletter-form search-form search-box left-sidebar right-sidebar sidebar-left sidebar-right "
                          "primary-sidebar widget-area promo-box".split())
+#: Names of reader comments, but not of what only says whether there are any.
+COMMENT = re.compile(r"comments?|repl(?:y|ies)|respond|discussion|disqus|comments?-(?:area|author|body|box|content|form|item|list|section|text|thread|wrap|wrapper|\d+)|"
+                     r"(?!(?:no|has|with|without|show|hide|allow|close|closed|open)-)[a-z]+-comments?")
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)", re.S)
 #: An unquoted value at the end of a tag; a slash at its end belongs to the value.
 UNQUOTED_END = re.compile(r"=\s*[^\s\"']+\Z")
@@ -161,6 +164,8 @@ class Element:
     named: bool  # around the article by its class, id or role
     main: Element | None  # the main element that it is or stands in
     article: Element | None  # the outermost article that it is or stands in
+    form: Element | None  # the outermost form that it is or stands in
+    comment: bool  # a reader comment by its name, or in one
     heading: bool
     drawing: bool
     blocks: int
@@ -177,21 +182,32 @@ def _names(attributes: str) -> set[str]:
 
 
 def _unmark_article(texts: list[tuple[str, int, Element]]) -> None:
-    """Names don't count on the main element, the longest article and what holds them."""
-    sizes = Counter()
+    """Names don't count on the main element, the longest article that is no
+    comment, and what holds them.  A form that holds them or most of the page
+    is no form around the article, but the frame of the page."""
+    sizes, forms = Counter(), Counter()
     for text, _, element in texts:
         if element.article:
             sizes[element.article] += len(text)
-    for element in {e.main for _, _, e in texts if e.main} | {e for e, _ in sizes.most_common(1)}:
+        if element.form:
+            forms[element.form] += len(text)
+    longest = max(sizes, key=lambda e: (not e.comment, sizes[e]), default=None)
+    for element in {e.main for _, _, e in texts if e.main} | ({longest} if longest else set()):
         while element:
-            element.named, element = False, element.parent
+            element.named = False
+            element.around = element.around and element.name != "form"
+            element = element.parent
+    whole = sum(len(text) for text, _, _ in texts)
+    for form, size in forms.items():
+        if size * 2 > whole:
+            form.named = form.around = False
 
 
 def text_blocks(page: str) -> list[Block]:
     """The page's text in blocks: runs of text between elements that start a line."""
     blocks: list[tuple[str, int, Element]] = []
     parts: list[tuple[str, bool]] = []
-    open_ = [Element("", None, False, False, None, None, False, False, 0, 0)]
+    open_ = [Element("", None, False, False, None, None, None, False, False, False, 0, 0)]
     elements = open_[:]
     links = 0
 
@@ -237,13 +253,17 @@ def text_blocks(page: str) -> list[Block]:
             if name == "p" and open_[-1].name == "p":
                 open_.pop()  # a paragraph ends where the next begins
             parent = open_[-1]
+            names = _names(attributes) if name not in UNNAMED else set()
+            comment = any(map(COMMENT.fullmatch, names))
             element = Element(name, parent, name in AROUND or name == "header" and not (parent.main or parent.article),
-                              name not in UNNAMED and bool(_names(attributes) & AROUND_NAMES),
-                              parent.main, parent.article, parent.heading or name in HEADINGS, drawing, len(blocks), links)
+                              comment or bool(names & AROUND_NAMES), parent.main, parent.article, parent.form, comment or parent.comment,
+                              parent.heading or name in HEADINGS, drawing, len(blocks), links)
             if name == "main":
                 element.main = element
             elif name == "article" and not parent.article:
                 element.article = element
+            elif name == "form" and not parent.form:
+                element.form = element
             open_.append(element)
             elements.append(element)
     end_block()

@@ -45,6 +45,23 @@ def test_names_do_not_hide_the_article():
         assert main_text(page, TREE) == f"{LONG}\n\n{LONG}", page
 
 
+def test_long_comments_stay_out():
+    article, comment = f"<p>{LONG}</p><p>{LONG}</p>", f"<p>{LONG}</p>" * 9
+    for page in (f'<main><article>{article}</article><section id="comments"><article class="comment">{comment}</article></section></main>',
+                 f'<article>{article}</article><article class="comment">{comment}</article>', f'<div>{article}</div><div class="user-comment">{comment}</div>',
+                 f'<article class="comments-open">{article}</article><ol><li id="comment-17"><article>{comment}</article></ol>',
+                 f'<article class="has-comments">{article}<div class="reader_comments">{comment}</div></article>'):
+        assert main_text(page, TREE) == f"{LONG}\n\n{LONG}", page
+
+
+def test_a_form_around_the_page_hides_nothing():
+    article = f"<p>{LONG}</p><p>{LONG}</p>"
+    for page in (f'<form id="aspnetForm" class="search"><nav><a href=a>One</a></nav><div>{article}</div><footer>{LONG}</footer></form>',
+                 f"<form><main>{article}</main><aside>{LONG * 9}</aside></form><footer>{LONG * 30}</footer>", f"<form><article>{article}</article></form>",
+                 f"<article>{article}<form><p>{LONG}</p><input></form></article>"):
+        assert main_text(page, TREE) == f"{LONG}\n\n{LONG}", page
+
+
 def test_rows(spark):
     rows = [(1, "u", None), (1, "u", None), (None, None, PAGES[0][0]), (2, "v", "<article>" + "<p>word</p>" * 50_000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("text", F.lit("clash"))
