@@ -267,6 +267,43 @@ def permutation_grid(labels: DataFrame, n_draws: int = 10_000, seed: int = 42) -
             .applyInPandas(run, PERMUTATION_SCHEMA))
 
 
+CORRECTED_SCHEMA = (
+    "subject_id bigint, comparison_to string, feature string, observed_diff double, p_value double, n_pre bigint, n_comparison bigint"
+)
+
+
+def corrected_permutation_grid(labels: DataFrame, n_draws: int = 10_000, seed: int = 42) -> DataFrame:
+    """The permutation tests with p-values that hold for all six features of a
+    subject and transition group at once, so that one feature among six doesn't
+    look unusual by chance.
+
+    The features share their draws, which needs whole rows: features that a
+    pre-transition row lacks have no test, and comparison rows that lack one of
+    the others are left out.  One group holds the daily rows of one subject."""
+    import pandas as pd
+
+    from .stats.permutation import corrected_tests, stable_seed
+
+    def run(key, pdf):
+        import numpy as np
+
+        subject, rows = int(key[0]), []
+        pdf = pdf.sort_values(["activity_date", "window_label"])
+        for group, members in TRANSITION_GROUPS.items():
+            pre = pdf.loc[pdf["window_label"].isin(members), FEATURES].astype(float)
+            tested = [f for f in FEATURES if len(pre) and pre[f].notna().all()]
+            comp = pdf.loc[pdf["window_label"] == COMPARISON, tested].astype(float).dropna()
+            found = {}
+            if tested and len(comp):
+                rng = np.random.default_rng(stable_seed(seed, subject, group))
+                found = dict(zip(tested, zip(*corrected_tests(pre[tested].to_numpy(), comp.to_numpy(), n_draws, rng))))
+            rows += [(subject, group, f, *found.get(f, (None, None)), len(pre), len(comp) if f in found else 0) for f in FEATURES]
+        return pd.DataFrame(rows, columns=["subject_id", "comparison_to", "feature", "observed_diff", "p_value", "n_pre", "n_comparison"])
+
+    ship_package(labels.sparkSession)
+    return labels.select("subject_id", "activity_date", "window_label", *FEATURES).groupBy("subject_id").applyInPandas(run, CORRECTED_SCHEMA)
+
+
 def weekly_load_summary(activities: DataFrame) -> DataFrame:
     """Training totals per subject and ISO week (from Monday), with zeros in the
     weeks without activity between a subject's first and last one."""

@@ -178,6 +178,46 @@ def baseline_disagreement(regimes: DataFrame) -> DataFrame:
                  count_where(global_flag & ~regime_flag).alias("only_global")))
 
 
+#: A day this far from its regime's centre is one in a thousand, if the four
+#: signals are normally distributed (99.9 % point of chi-square with 4 degrees).
+FAR_SQUARED = 18.467
+#: A regime needs this many whole days for a covariance that its own days can stand out from.
+LEAST_REGIME_DAYS = 30
+
+
+def joint_outliers(regimes: DataFrame, least_days: int = LEAST_REGIME_DAYS) -> DataFrame:
+    """How far each day's four signals together lie from their regime.
+
+    A regime is a subject's days with the same HRV and resting-HR regime.  Its
+    means and covariance matrix come from one aggregation.  ``distance_squared``
+    is the squared Mahalanobis distance, so a day stands out if its signals don't
+    go together as they usually do, even with each of them within its band;
+    ``largest_z`` is the largest distance of one signal alone, in standard
+    deviations.  Days that lack a signal have no row.  The distance is null in
+    regimes of fewer than ``least_days`` such days and where a signal is constant
+    or follows from the others."""
+    key = ["subject_id", "regime_hrv", "regime_resting_hr"]
+    days = regimes.select(*key, "activity_date", *[F.col(s).cast("double").alias(s) for s in SIGNALS]).na.drop(subset=SIGNALS)
+    pairs = [(i, j) for i in range(len(SIGNALS)) for j in range(i + 1)]
+    about = days.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("regime_days"), *[F.avg(s).alias(f"mean_{i}") for i, s in enumerate(SIGNALS)],
+        *[F.covar_samp(SIGNALS[i], SIGNALS[j]).alias(f"cov_{i}{j}") for i, j in pairs])
+    # Lower triangle L of the covariance (L times its transpose), row by row; no root where a signal adds nothing new.
+    for i, j in pairs:
+        rest = F.col(f"cov_{i}{j}") - sum((F.col(f"low_{i}{k}") * F.col(f"low_{j}{k}") for k in range(j)), F.lit(0.0))
+        value = F.when(rest > 1e-9 * F.col(f"cov_{i}{i}"), F.sqrt(rest)) if i == j else rest / F.col(f"low_{j}{j}")
+        about = about.withColumn(f"low_{i}{j}", value)
+    out = days.join(about, key)
+    # Solving L y = x - mean gives the distance as the length of y.
+    for i, signal in enumerate(SIGNALS):
+        rest = F.col(signal) - F.col(f"mean_{i}") - sum((F.col(f"low_{i}{k}") * F.col(f"y_{k}") for k in range(i)), F.lit(0.0))
+        out = out.withColumn(f"y_{i}", rest / F.col(f"low_{i}{i}"))
+    squared = F.when(F.col("regime_days") >= least_days, sum((F.col(f"y_{i}") ** 2 for i in range(len(SIGNALS))), F.lit(0.0)))
+    largest = F.greatest(*[F.abs(F.try_divide(F.col(s) - F.col(f"mean_{i}"), F.sqrt(f"cov_{i}{i}"))) for i, s in enumerate(SIGNALS)])
+    return out.select("subject_id", "activity_date", "regime_hrv", "regime_resting_hr", "regime_days", squared.alias("distance_squared"),
+                      largest.alias("largest_z")).withColumn("stands_out", F.coalesce(F.col("distance_squared") > FAR_SQUARED, F.lit(False)))
+
+
 def signal_series(daily: DataFrame) -> DataFrame:
     """The four daily signals in long form, nulls dropped per signal."""
     rows = F.array(*[F.struct(F.lit(s).alias("signal"), F.col(s).cast("double").alias("value")) for s in SIGNALS])

@@ -61,20 +61,38 @@ def permutation_test(pre: np.ndarray, comp: np.ndarray, n_draws: int, rng: np.ra
     return float(observed), (extreme + 1) / (n_draws + 1)
 
 
-def exact_p_value(pre, comp) -> float:
-    """Share of all relabellings at least as extreme (for checks on small inputs)."""
-    from itertools import combinations
+def largest_first(values: np.ndarray, pre: np.ndarray, observed: np.ndarray) -> np.ndarray:
+    """For each draw and measure, the largest statistic among the measures whose
+    observed one is no larger.
 
-    pre = np.asarray(pre, dtype=float)
-    comp = np.asarray(comp, dtype=float)
-    pooled = np.concatenate([pre, comp])
-    k, m = len(pre), len(pooled)
-    observed = abs(pre.mean() - comp.mean())
-    total = pooled.sum()
-    hits = count = 0
-    for idx in combinations(range(m), k):
-        s = pooled[list(idx)].sum()
-        d = abs(s / k - (total - s) / (m - k))
-        hits += d >= observed - TIE_TOLERANCE
-        count += 1
-    return hits / count
+    ``pre`` holds the positions drawn as the first group, one row for each draw."""
+    k, n = pre.shape[1], len(values)
+    sums = values[pre].sum(axis=1)
+    apart = np.abs(sums / k - (values.sum(axis=0) - sums) / (n - k))
+    order = np.argsort(observed, kind="stable")
+    out = np.empty_like(apart)
+    out[:, order] = np.maximum.accumulate(apart[:, order], axis=1)
+    return out
+
+
+def corrected_tests(pre: np.ndarray, comp: np.ndarray, n_draws: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Differences in means of several measures (columns), and p-values that hold
+    for all of them at once.
+
+    Step-down max-T: measures are scaled to one deviation and share each draw, so
+    the draws keep how they go together.  A measure is compared with the largest
+    statistic of those that stand out no more than it does, and no p-value is
+    smaller than that of a measure which stands out more."""
+    pooled = np.vstack([pre, comp]).astype(float)
+    spread = pooled.std(axis=0)
+    scaled = (pooled - pooled.mean(axis=0)) / np.where(spread > 0, spread, 1)
+    k, n = len(pre), len(pooled)
+    observed = np.abs(scaled[:k].mean(axis=0) - scaled[k:].mean(axis=0))
+    extreme = np.zeros(len(observed), int)
+    block = max(1, BLOCK_KEYS // (n * max(1, len(observed))))
+    for start in range(0, n_draws, block):
+        drawn = np.argpartition(rng.random((min(block, n_draws - start), n)), k - 1, axis=1)[:, :k]
+        extreme += (largest_first(scaled, drawn, observed) >= observed - TIE_TOLERANCE).sum(axis=0)
+    p_values, order = (extreme + 1) / (n_draws + 1), np.argsort(-observed, kind="stable")
+    p_values[order] = np.maximum.accumulate(p_values[order])
+    return pre.mean(axis=0) - comp.mean(axis=0), p_values

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import daily, load, staging
+from ..operators import daily, load, sketches, staging
 from ..sources.sinks import write_mart
 from ..sources.tables import RawTables
 
@@ -55,6 +55,12 @@ def daily_heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.daily_heart_rate(stage_heart_rate(spark, data_dir))
 
 
+def heart_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly heart-rate quantiles per subject, merged from the stored mart of daily sketches."""
+    daily_sketches = write_mart(sketches.daily_heart_rate_sketches(stage_heart_rate(spark, data_dir)), "heart_rate_sketches")
+    return sketches.span_quantiles(daily_sketches)
+
+
 def daily_activity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workout count, distance, energy, time, climb and sport list per subject and day."""
     return daily.daily_activity_totals(stage_activities(spark, data_dir))

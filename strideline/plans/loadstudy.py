@@ -65,6 +65,11 @@ def permutation_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid
 
 
+def corrected_permutation_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The permutation tests with p-values corrected for testing six features at once."""
+    return load.corrected_permutation_grid(window_labels_frame(spark, data_dir))
+
+
 def load_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training-load study end to end for every subject.
 

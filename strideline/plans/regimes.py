@@ -67,6 +67,11 @@ def baseline_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return regimes.baseline_disagreement(regime_frame(spark, data_dir))
 
 
+def joint_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's four signals together lie from what is usual in their regime."""
+    return regimes.joint_outliers(regime_frame(spark, data_dir))
+
+
 def acwr_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each subject's distance workload ratio is defined and above 1.5."""
     return load.acwr_exposure(features_frame(spark, data_dir))

@@ -28,6 +28,23 @@ def brute_force_segmentation(y, penalty, min_size, tol=1e-9):
 
 
 @pytest.mark.parametrize("seed", range(6))
+def exact_p_value(pre, comp):
+    """Share of all relabellings at least as extreme."""
+    pre = np.asarray(pre, dtype=float)
+    comp = np.asarray(comp, dtype=float)
+    pooled = np.concatenate([pre, comp])
+    k, m = len(pre), len(pooled)
+    observed = abs(pre.mean() - comp.mean())
+    total = pooled.sum()
+    hits = count = 0
+    for idx in combinations(range(m), k):
+        s = pooled[list(idx)].sum()
+        d = abs(s / k - (total - s) / (m - k))
+        hits += d >= observed - permutation.TIE_TOLERANCE
+        count += 1
+    return hits / count
+
+
 def test_segmentation_is_exact_on_small_series(seed):
     rng = np.random.default_rng(seed)
     n = 18
@@ -132,7 +149,7 @@ def test_permutation_p_agrees_with_enumeration(seed):
     k = 1 + seed % 3
     pre = rng.normal(1, 1, k).round(1)
     comp = rng.normal(0, 1, 11).round(1)
-    exact = permutation.exact_p_value(pre, comp)
+    exact = exact_p_value(pre, comp)
     _, p = permutation.permutation_test(pre, comp, 10_000, np.random.default_rng(7))
     assert abs(p - (10_000 * exact + 1) / 10_001) < 0.02
 
@@ -141,7 +158,7 @@ def test_permutation_large_group_uses_key_draws():
     rng = np.random.default_rng(3)
     pre = rng.normal(0.5, 1, 9)
     comp = rng.normal(0, 1, 9)
-    exact = permutation.exact_p_value(pre, comp)
+    exact = exact_p_value(pre, comp)
     _, p = permutation.permutation_test(pre, comp, 10_000, np.random.default_rng(1))
     assert abs(p - (10_000 * exact + 1) / 10_001) < 0.02
 
