@@ -9,6 +9,23 @@ import pytest
 from strideline.operators.stats import changepoint, permutation, stationarity
 
 
+def exact_p_value(pre, comp):
+    """Share of all relabellings at least as extreme."""
+    pre = np.asarray(pre, dtype=float)
+    comp = np.asarray(comp, dtype=float)
+    pooled = np.concatenate([pre, comp])
+    k, m = len(pre), len(pooled)
+    observed = abs(pre.mean() - comp.mean())
+    total = pooled.sum()
+    hits = count = 0
+    for idx in itertools.combinations(range(m), k):
+        s = pooled[list(idx)].sum()
+        d = abs(s / k - (total - s) / (m - k))
+        hits += d >= observed - permutation.TIE_TOLERANCE
+        count += 1
+    return hits / count
+
+
 def brute_force_segmentation(y, penalty, min_size, tol=1e-9):
     """Enumerate every segmentation and keep the best by the same tie rules."""
     n = len(y)
@@ -28,23 +45,6 @@ def brute_force_segmentation(y, penalty, min_size, tol=1e-9):
 
 
 @pytest.mark.parametrize("seed", range(6))
-def exact_p_value(pre, comp):
-    """Share of all relabellings at least as extreme."""
-    pre = np.asarray(pre, dtype=float)
-    comp = np.asarray(comp, dtype=float)
-    pooled = np.concatenate([pre, comp])
-    k, m = len(pre), len(pooled)
-    observed = abs(pre.mean() - comp.mean())
-    total = pooled.sum()
-    hits = count = 0
-    for idx in combinations(range(m), k):
-        s = pooled[list(idx)].sum()
-        d = abs(s / k - (total - s) / (m - k))
-        hits += d >= observed - permutation.TIE_TOLERANCE
-        count += 1
-    return hits / count
-
-
 def test_segmentation_is_exact_on_small_series(seed):
     rng = np.random.default_rng(seed)
     n = 18
