@@ -41,7 +41,8 @@ CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 #: Sizes that bound a task's memory; they change no result.
 PART_CHARS = 1_000_000  # characters of a text that are cut into chunks at once
-CACHED = 300_000  # chunks and words whose ids a task remembers
+CACHED_CHUNKS = 300_000  # chunks and words whose ids a task remembers
+CACHED_WORDS = 100_000
 BATCH_ROWS = 500
 
 
@@ -137,8 +138,8 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.added = re.compile("(" + "|".join(map(re.escape, sorted(vocabulary.added, key=len, reverse=True))) + ")")
-        self.word = lru_cache(CACHED)(self._word)
-        self.chunk = lru_cache(CACHED)(self._chunk)
+        self.word = lru_cache(CACHED_WORDS)(self._word)
+        self.chunk = lru_cache(CACHED_CHUNKS)(self._chunk)
 
     def _word(self, word: str) -> bytes:
         return array("i", merge_word(self.vocabulary, word.encode())).tobytes()

@@ -38,12 +38,17 @@ def sha256_digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def stream_of(spark: SparkSession, path: str) -> DataFrame:
+#: Files of one micro-batch, at most.  Later batches meet the state that earlier
+#: ones kept, and a batch that fails is all that is read again.
+FILES_PER_BATCH = 1000
+
+
+def stream_of(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A Parquet folder or single file as a stream of files.  The path is given
     as a pattern because the file source takes a plain path for a folder."""
     schema = spark.read.parquet(path).schema
     path = path.rstrip("/")
-    return spark.readStream.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]")
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _keeper(n_chars: Column, doc_id: Column, locator: Column) -> Column:

@@ -43,7 +43,6 @@ FOLD = str.maketrans(LOOKS_LIKE | {chr(c): chr((c - 0xFF21) % 32 + 97) for c in
                      | dict.fromkeys(INVISIBLE))
 
 MAX_LABELLED = 20_000  # labelled documents that a lexicon is learned from, at most
-MAX_TERMS = 5_000  # the strongest terms stay
 MIN_WEIGHT = 3.0  # log of how much oftener toxic documents hold a term, at least
 MIN_HARMLESS = 3  # documents that hold an exception phrase, at least
 STEMS = (4, 5, 6)  # letters of the word beginnings that are tried
@@ -171,11 +170,11 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, max_labelled: int = M
         sample.mapInArrow(partial(_count_terms, terms_of=_words_and_stems), "term string, toxic long, other long").groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where(F.col("toxic") >= support)
         .withColumn("weight", weight).where(F.col("weight") >= MIN_WEIGHT)
-        .orderBy(F.desc(F.col("weight") * F.col("toxic")), "term").limit(MAX_TERMS).select("term", "weight").collect())}
+        .orderBy(F.desc(F.col("weight") * F.col("toxic")), "term").select("term", "weight").collect())}
     if terms:
         harmless = (sample.mapInArrow(partial(_count_terms, terms_of=partial(_phrases, terms=frozenset(terms))), "term string, toxic long, other long")
                     .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-                    .where((F.col("toxic") == 0) & (F.col("other") >= MIN_HARMLESS)).orderBy(F.desc("other"), "term").limit(MAX_TERMS).collect())
+                    .where((F.col("toxic") == 0) & (F.col("other") >= MIN_HARMLESS)).orderBy(F.desc("other"), "term").collect())
         exceptions = (*exceptions, *(r.term for r in harmless))
     lexicon = Lexicon(terms, exceptions)
     rows = sample.mapInArrow(partial(_weigh, lexicon=lexicon), "weight double, toxic int").collect()

@@ -57,6 +57,14 @@ def test_state_goes_on_with_new_files(spark):
     assert sorted(tuple(r) for r in got.collect()) == expected(ROWS + more)
 
 
+def test_later_batches_meet_the_kept_state(spark):
+    rows = [(i, f"text {i % 9}") for i in range(60)]
+    path, state_dir = write(spark, rows, parts=5) + "/documents.parquet", tempfile.mkdtemp(prefix="state-")
+    got = duplicate_classes(spark.read.parquet(path), digest_state(stream_of(spark, path, files_per_batch=2), state_dir))
+    assert sorted(tuple(r) for r in got.collect()) == expected(rows)
+    assert spark.read.parquet(f"{state_dir}/updates").select("batch_id").distinct().count() == 3
+
+
 def test_rows_without_id_and_repeated_rows(spark):
     folder = write(spark, [(None, "a"), (None, "a"), (3, "a"), (3, "a"), (None, "b")])
     got = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_duplicates(spark, folder).collect()}
