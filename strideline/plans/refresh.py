@@ -18,7 +18,7 @@ from ..operators import daily, regimes, staging, telemetry
 from ..operators.keys import subject_list
 from ..operators.load import training_load_features
 from ..session import output_path
-from ..sources.sinks import latest_version, new_version, write_mart
+from ..sources.sinks import latest_version, materialize, new_version, write_mart
 from ..sources.store import PARTITIONS, StoredTable
 from ..sources.tables import RawTables
 from .daily import daily_summary_of
@@ -108,7 +108,7 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
         "stg_activities": staging.stage_activities(cur.raw_activities),
         "stg_heart_rate": staging.stage_heart_rate(cur.raw_heart_rate),
         "stg_body_composition": staging.stage_body_composition(cur.raw_body_composition),
-        "stg_activity_streams": telemetry.activity_streams(cur.raw_streams),
+        "stg_activity_streams": materialize(telemetry.activity_streams(cur.raw_streams), "activity-streams"),  # read four times
     }
     for name, df in views.items():
         df.createOrReplaceTempView(name)

@@ -1,5 +1,5 @@
 -- Incomplete, comparison and pre-transition labels of the load rows.
--- uses: training_load_features
+-- needs: training_load_features
 WITH f AS (
   SELECT *, min(activity_date) OVER (PARTITION BY subject_id) AS first_date FROM training_load_features
 ), m AS (

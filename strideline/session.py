@@ -35,15 +35,19 @@ def output_root(spark: SparkSession) -> str:
     """Folder that receives marts, snapshots, quarantine and CSV results.
 
     Taken from ``strideline.output.dir`` when set, else a ``strideline``
-    folder under ``spark.checkpoint.dir``, else the SQL warehouse folder.
-    All three are shared locations on a cluster.
+    folder under ``spark.checkpoint.dir``, else in local mode, or if somebody set
+    it, the SQL warehouse folder.  On a cluster all three must be shared, so
+    without any of them there is no place to write to.
     """
     explicit = spark.conf.get(OUTPUT_DIR_KEY, None)
     if explicit:
         return explicit.rstrip("/")
-    cp = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    conf = spark.sparkContext.getConf()
+    cp = conf.get("spark.checkpoint.dir", None)
     if cp:
         return cp.rstrip("/") + "/strideline"
+    if not conf.get("spark.master", "local").startswith("local") and not conf.contains("spark.sql.warehouse.dir"):
+        raise ValueError(f"set {OUTPUT_DIR_KEY} or spark.checkpoint.dir to a folder that all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/strideline"
 
 
