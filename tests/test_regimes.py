@@ -39,3 +39,9 @@ def test_load_study_queries_match_sql_with_transitions(spark, sf01, name):
     # are checked on the larger tables.
     df = getattr(loadstudy, name)(spark, sf01)
     assert same_as_sql(spark, df, name, sf01) > 0
+
+
+@pytest.mark.parametrize("name", ["acwr_exposure", *LOAD_QUERIES])
+def test_queries_on_load_features_match_sql_on_odd_tables(spark, odd_dir, name):
+    df = getattr(regimes if hasattr(regimes, name) else loadstudy, name)(spark, odd_dir)
+    same_as_sql(spark, df, name, odd_dir)
