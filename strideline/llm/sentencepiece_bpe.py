@@ -4,19 +4,19 @@ The model's vocabulary is read once on the driver and sent to the tasks as
 NumPy tables.  No piece holds a space after another character, so merges never
 cross the start of a word, and each distinct word needs encoding only once in a
 task.  Distinct words are encoded together: their symbols lie in one flat
-array, each round finds every word's best pair, merges the leftmost one in all
+array, each round finds every word's best pair, merges it from the left in all
 words at once and closes the gaps, until no word has a pair left.
 """
 
 from __future__ import annotations
 
 import codecs
-import heapq
 import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,6 @@ UNICODE = 0x110000
 #: Sizes that bound a task's memory; they change no result.
 GROUP_CHARS = 1_000_000  # characters whose words are looked up together
 CACHED_WORDS = 400_000  # words whose ids a task remembers
-ROUND_SYMBOLS = 200  # longer words are merged with a queue instead of in rounds
 
 
 @dataclass(frozen=True)
@@ -47,6 +46,7 @@ class Merges:
     pairs: np.ndarray  # left symbol * 2**32 + right symbol, ascending
     merged: np.ndarray  # piece that each pair makes
     rank: np.ndarray  # order in which pairs merge, equal for equal scores
+    neighbours: np.ndarray  # pairs of characters side by side in some piece, as in ``pairs``
     byte_ids: tuple[int, ...]  # ids of the 256 byte pieces
     pieces: tuple[bytes, ...]  # text of each id, empty for control ids
     starts_with_space: frozenset[int]
@@ -87,6 +87,7 @@ def load_merges(model_file: str) -> Merges:
     return Merges(
         size, chars, pairs, np.array([table[p][0] for p in pairs.tolist()], np.int64),
         np.array([table[p][1] for p in pairs.tolist()], np.int32),
+        np.unique([chars[ord(a)] << 32 | chars[ord(b)] for text in ids for a, b in pairwise(text)]),
         tuple(model.piece_to_id(f"<0x{b:02X}>") for b in range(256)),
         tuple(bytes([int(t[3:5], 16)]) if model.is_byte(i) else b" \xe2\x81\x87 " if model.is_unknown(i)
               else b"" if i in special else t.replace(SPACE, " ").encode() for i, t in enumerate(texts)),
@@ -94,6 +95,10 @@ def load_merges(model_file: str) -> Merges:
         f"{solo}{SPACE}*[^{SPACE}{re.escape(alone)}]+|{SPACE}+")
 
 
+def _is_in(ascending: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return ascending[np.minimum(np.searchsorted(ascending, keys), len(ascending) - 1)] == keys
+
+
 def _lookup(merges: Merges, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rank and resulting piece of pairs; ``NO_PAIR`` where they don't merge."""
     key = left << 32 | right
@@ -102,85 +107,76 @@ def _lookup(merges: Merges, left: np.ndarray, right: np.ndarray) -> tuple[np.nda
 
 
 def merge_rounds(merges: Merges, words: list[str]) -> list[np.ndarray]:
-    """Symbols of each (non-empty) word after all merges."""
+    """Symbols of each (non-empty) word after all merges.
+
+    A word falls into stretches, cut between characters that stand side by side
+    in no piece: no merge crosses such a cut.  A round merges every occurrence
+    of a stretch's best pair, from the left, as long as none of these merges
+    makes a pair that would have to go before the next."""
     symbols = merges.chars[np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4")]
-    word = np.repeat(np.arange(len(words)), [len(w) for w in words])
-    out: list[np.ndarray] = [None] * len(words)  # type: ignore[list-item]
+    ends = np.cumsum([len(w) for w in words])
+    left = np.zeros(len(symbols), np.int64)  # left at each place when all is merged, plus 1; 0 where swallowed
+    place = np.arange(len(symbols))
+    cut = np.ones(len(symbols), bool)
+    cut[1:] = ~_is_in(merges.neighbours, symbols[:-1] << 32 | symbols[1:])
+    cut[ends[:-1]] = True
+    stretch = np.cumsum(cut)
     rank, made = np.full(len(symbols), NO_PAIR), np.zeros(len(symbols), np.int64)
-    inside = np.flatnonzero(word[:-1] == word[1:])
+    inside = np.flatnonzero(~cut[1:])
     rank[inside], made[inside] = _lookup(merges, symbols[inside], symbols[inside + 1])
     while len(symbols):
-        starts = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
+        starts = np.flatnonzero(np.concatenate(([True], stretch[1:] != stretch[:-1])))
         best = np.minimum.reduceat(rank, starts)
-        lengths = np.diff(np.append(starts, len(symbols)))
-        ended = best == NO_PAIR
-        if ended.any():
-            for start, length in zip(starts[ended].tolist(), lengths[ended].tolist(), strict=True):
-                out[word[start]] = symbols[start:start + length]
-            going = np.repeat(~ended, lengths)
-            symbols, word, rank, made = symbols[going], word[going], rank[going], made[going]
-            best, lengths = best[~ended], lengths[~ended]
+        best = np.repeat(best, np.diff(np.append(starts, len(symbols))))
+        going = best != NO_PAIR
+        if not going.all():
+            left[place[~going]] = symbols[~going] + 1
+            symbols, place, stretch, rank, made, best = (
+                a[going] for a in (symbols, place, stretch, rank, made, best))
             if not len(symbols):
                 break
-        at = np.flatnonzero(rank == np.repeat(best, lengths))
-        at = at[np.concatenate(([True], word[at[1:]] != word[at[:-1]]))]  # the leftmost in each word
+        at = _merges_of_round(merges, symbols, stretch, made, np.flatnonzero(rank == best), best)
         symbols[at] = made[at]
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
-        symbols, word, rank, made = symbols[keep], word[keep], rank[keep], made[keep]
-        at -= np.arange(len(at))  # each earlier word lost one symbol
+        symbols, place, stretch, rank, made = (a[keep] for a in (symbols, place, stretch, rank, made))
+        at -= np.arange(len(at))  # each earlier merge took one symbol away
         changed = np.unique(np.concatenate((at, at[at > 0] - 1)))
-        last = changed == len(symbols) - 1
-        same = np.zeros(len(changed), bool)
-        same[~last] = word[changed[~last]] == word[changed[~last] + 1]
         rank[changed] = NO_PAIR
-        rank[changed[same]], made[changed[same]] = _lookup(merges, symbols[changed[same]], symbols[changed[same] + 1])
-    return out
-
-
-def merge_queue(merges: Merges, word: str) -> np.ndarray:
-    """The same for one long word, in time n log n."""
-    symbols = merges.chars[np.frombuffer(word.encode("utf-32-le", "surrogatepass"), "<u4")].tolist()
-    table = _pair_table(merges)
-    following, previous = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-    queue = []
-
-    def offer(left: int, right: int) -> None:
-        if left >= 0 and right < len(symbols) and (found := table.get(symbols[left] << 32 | symbols[right])):
-            heapq.heappush(queue, (found[0], left, right, symbols[left], symbols[right], found[1]))
-
-    for i in range(len(symbols) - 1):
-        offer(i, i + 1)
-    while queue:
-        _, left, right, a, b, piece = heapq.heappop(queue)
-        if symbols[left] != a or symbols[right] != b or following[left] != right:
-            continue
-        symbols[left], symbols[right] = piece, -1
-        following[left] = following[right]
-        if following[left] < len(symbols):
-            previous[following[left]] = left
-        offer(previous[left], left)
-        offer(left, following[left])
-    return np.array([s for s in symbols if s >= 0], np.int64)
-
-
-_TABLES: dict[int, dict[int, tuple[int, int]]] = {}
-
-
-def _pair_table(merges: Merges) -> dict[int, tuple[int, int]]:
-    if id(merges) not in _TABLES:
-        _TABLES.clear()
-        _TABLES[id(merges)] = dict(zip(merges.pairs.tolist(), zip(merges.rank.tolist(), merges.merged.tolist(), strict=True), strict=True))
-    return _TABLES[id(merges)]
+        changed = changed[changed < len(symbols) - 1]
+        changed = changed[stretch[changed] == stretch[changed + 1]]
+        rank[changed], made[changed] = _lookup(merges, symbols[changed], symbols[changed + 1])
+    return [part[part > 0] - 1 for part in np.split(left, ends[:-1])]
+
+
+def _merges_of_round(merges: Merges, symbols, stretch, made, at: np.ndarray, best: np.ndarray) -> np.ndarray:
+    """Those of the best pairs ``at`` that merge one after another before any other pair does."""
+    first = np.concatenate(([True], at[1:] != at[:-1] + 1))
+    in_row = np.arange(len(at)) - np.flatnonzero(first)[np.cumsum(first) - 1]
+    at = at[in_row % 2 == 0]  # of pairs that overlap, every second one
+    more = np.flatnonzero(stretch[at[:-1]] == stretch[at[1:]])  # merges with another one after them
+    if not len(more):
+        return at
+    here = at[more]
+    piece = made[here]
+    stops = _lookup(merges, piece, symbols[here + 2])[0] <= best[here]  # the next pair starts there or later
+    before = np.maximum(here - 1, 0)
+    beside = (more > 0) & (at[more - 1] == here - 2)  # the symbol before was merged in this round, too
+    symbol = np.where(beside, made[np.maximum(here - 2, 0)], symbols[before])
+    stops |= (here > 0) & (stretch[before] == stretch[here]) & (_lookup(merges, symbol, piece)[0] <= best[here])
+    if not stops.any():
+        return at
+    stopped = np.zeros(len(at) + 1, np.int64)
+    stopped[more[stops] + 1] = 1
+    stopped = np.cumsum(stopped)[:-1]  # merges before this one that have to be the last of their round
+    opens = np.concatenate(([True], stretch[at[1:]] != stretch[at[:-1]]))
+    return at[stopped == stopped[np.flatnonzero(opens)[np.cumsum(opens) - 1]]]
 
 
 def encode_words(merges: Merges, words: list[str]) -> dict[str, bytes]:
     """Packed 32-bit ids of each word; characters without a piece become bytes."""
-    short = [w for w in words if len(w) <= ROUND_SYMBOLS]
-    symbols = dict(zip(short, merge_rounds(merges, short), strict=True)) if short else {}
-    symbols |= {w: merge_queue(merges, w) for w in words if len(w) > ROUND_SYMBOLS}
     out = {}
-    for word, found in symbols.items():
+    for word, found in zip(words, merge_rounds(merges, words), strict=True):
         if found.max() >= merges.size:
             found = [i for s in found.tolist() for i in (
                 (s,) if s < merges.size else [merges.byte_ids[b] for b in chr(s - merges.size).encode("utf-8", "surrogatepass")])]

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from strideline.llm.sentencepiece_bpe import (
-    decode_ids, encode_texts, encoded_documents, load_merges, merge_queue, merge_rounds, model_path, token_digests)
+    decode_ids, encode_texts, encoded_documents, load_merges, model_path, token_digests)
 
 MERGES = load_merges(model_path())
 LIBRARY = sentencepiece.SentencePieceProcessor(model_file=model_path())
@@ -39,11 +39,10 @@ def test_decoding_any_ids(ids):
     assert decode_ids(MERGES, ids) == LIBRARY.decode(ids)
 
 
-def test_queue_and_rounds_agree():
+@pytest.mark.parametrize("alphabet", ["a", "ab", "acgt", "etaoinshrdlu", "=-", "ABCDEFabcdef0123456789+/", "的一是不了人", "éèê_"])
+def test_long_words(alphabet):
     rng = random.Random(5)
-    words = ["▁" + "".join(rng.choice("etaoin shrdlu▁") for _ in range(rng.randint(1, 80))).replace(" ", "") for _ in range(500)]
-    for word, symbols in zip(words, merge_rounds(MERGES, words), strict=True):
-        assert merge_queue(MERGES, word).tolist() == symbols.tolist()
+    same(["".join(rng.choices(alphabet, k=k)) for k in (1, 2, 3, 50, 201, 5_000, 60_000)])
 
 
 def test_very_long_text():
