@@ -26,18 +26,35 @@ def exact_p_value(pre, comp):
     return hits / count
 
 
+def kernel_matrix(values):
+    """1 on the diagonal, the clipped Gaussian kernel elsewhere."""
+    y = np.asarray(values, dtype=float).reshape(len(values), -1)
+    distances = ((y[:, None] - y[None, :]) ** 2).sum(axis=2)
+    median = np.median(distances[np.triu_indices(len(y), 1)])
+    kernel = np.exp(-np.clip(distances / median if median > 0 else distances, 0.01, 100))
+    np.fill_diagonal(kernel, 1)
+    return kernel
+
+
+def segmentation_cost(kernel, ends):
+    """Cost of the segments that end at ``ends`` and at the last value."""
+    edges = [0, *(e + 1 for e in ends), len(kernel)]
+    return sum((b - a) - kernel[a:b, a:b].sum() / (b - a) for a, b in itertools.pairwise(edges))
+
+
 def brute_force_segmentation(y, penalty, min_size, tol=1e-9):
     """Enumerate every segmentation and keep the best by the same tie rules."""
     n = len(y)
     if n < 2 * min_size:
         return []
     best = None
+    kernel = kernel_matrix(y)
     for k in range(0, n // min_size):
         for ends in itertools.combinations(range(min_size - 1, n - min_size), k):
             edges = [0] + [e + 1 for e in ends] + [n]
             if any(b - a < min_size for a, b in zip(edges[:-1], edges[1:])):
                 continue
-            total = changepoint.segment_cost(y, list(ends)) + penalty * k
+            total = segmentation_cost(kernel, ends) + penalty * k
             cand = (total, k, ends)
             if best is None or total < best[0] - tol or (abs(total - best[0]) <= tol and (k, ends) < best[1:]):
                 best = cand
@@ -53,6 +70,33 @@ def test_segmentation_is_exact_on_small_series(seed):
         assert changepoint.segment(y, penalty=penalty, min_size=3) == brute_force_segmentation(y, penalty, 3)
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_long_series_agree_with_a_plain_search_over_all_starts(seed):
+    """Rounded values with ties, one and several columns, more values than kernel rows are made at a time."""
+    rng = np.random.default_rng(seed)
+    y = np.round(np.concatenate([rng.normal(level, 1, 70) for level in (0, 3, 3, -2)]), seed % 2)
+    y = np.stack([y, rng.normal(size=len(y))], axis=1) if seed > 1 else y
+    total = kernel_matrix(y).cumsum(axis=0).cumsum(axis=1)
+    total = np.pad(total, ((1, 0), (1, 0)))
+    best = {0: (-2.0, [])}
+    for t in range(10, len(y) + 1):
+        options = [(best[s][0] + 2 + (t - s) - (total[t, t] - total[s, t] - total[t, s] + total[s, s]) / (t - s),
+                    best[s][1] + [s - 1] * (s > 0)) for s in best if t - s >= 10]
+        low = min(cost for cost, _ in options)
+        best[t] = min((o for o in options if o[0] <= low + 1e-9), key=lambda o: (len(o[1]), o[1]))
+    found = changepoint.segment(y, penalty=2, min_size=10)
+    assert found == best[len(y)][1] and len(found) >= 2
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 40, 41, 42, 43])
+def test_median_distance_is_selected_exactly(monkeypatch, n):
+    monkeypatch.setattr(changepoint, "BLOCK", 100)
+    for decimals in (0, 8):
+        y = np.round(np.random.default_rng(n).normal(0, 2, (n, 1)), decimals)
+        distances = [(a - b) ** 2 for a, b in itertools.combinations(y[:, 0].tolist(), 2)]
+        assert changepoint.median_distance(y) == (np.median(distances) if distances else 0)
+
+
 def test_level_shift_is_found_on_last_day_of_first_regime():
     y = [0.0] * 40 + [10.0] * 40
     assert changepoint.segment(y, penalty=10, min_size=14) == [39]
