@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 
@@ -53,36 +55,58 @@ def run_length_filter(values, hazard: float = 1 / 30, mu0: float = 0.0, kappa0:
 def run_length_posteriors(values, hazard: float = 1 / 30, mu0: float = 0.0, kappa0: float = 1.0,
                           alpha0: float = 1.0, beta0: float = 1.0) -> Iterator[np.ndarray]:
     """For each value, the probabilities of run lengths 1, 2, ... given the values so far."""
-    x = np.asarray(values, dtype=float)
-    n = len(x)
-    if n == 0:
-        return
-    log_h, log_1mh = math.log(hazard), math.log1p(-hazard)
-    # lgamma((nu + 1) / 2) - lgamma(nu / 2) for runs of 0..n values (alpha = alpha0 + L / 2).
-    alphas = alpha0 + np.arange(n + 1) / 2.0
-    lg_ratio = np.array([math.lgamma(a + 0.5) - math.lgamma(a) for a in alphas])
-
-    def updated(mu, kappa, beta, v):
-        return ((kappa * mu + v) / (kappa + 1.0), kappa + 1.0, beta + kappa * (v - mu) ** 2 / (2.0 * (kappa + 1.0)))
-
-    # Runs after day 0: one run of length 1.
-    mu, kappa, beta = (np.array([a]) for a in updated(mu0, kappa0, beta0, x[0]))
-    log_post = np.array([0.0])
-    yield np.array([1.0])
-    for t in range(1, n):
-        lengths = np.arange(1, len(log_post) + 1)
-        log_pred = _log_student_t(x[t], mu, kappa, alphas[lengths], beta, lg_ratio[lengths])
-        log_pred0 = float(_log_student_t(x[t], mu0, kappa0, alpha0, beta0, lg_ratio[0]))
-        growth = log_post + log_1mh + log_pred
-        change = _logsumexp(log_post) + log_h + log_pred0
-        joint = np.concatenate([[change], growth])
-        log_post = joint - _logsumexp(joint)
-        yield np.exp(log_post)
-        g_mu, g_kappa, g_beta = updated(mu, kappa, beta, x[t])
-        n_mu, n_kappa, n_beta = updated(mu0, kappa0, beta0, x[t])
-        mu = np.concatenate([[n_mu], g_mu])
-        kappa = np.concatenate([[n_kappa], g_kappa])
-        beta = np.concatenate([[n_beta], g_beta])
+    prior = Prior(mu0, kappa0, alpha0, beta0)
+    runs = None
+    for value in np.asarray(values, dtype=float):
+        runs = first_run(value, prior) if runs is None else next_runs(runs, value, prior, hazard)
+        yield np.exp(runs.log_post)
+
+
+class Prior(NamedTuple):
+    """Normal-Gamma prior of the mean and variance of a run."""
+
+    mu: float = 0.0
+    kappa: float = 1.0
+    alpha: float = 1.0
+    beta: float = 1.0
+
+
+class Runs(NamedTuple):
+    """What is known after a value, for runs of 1, 2, ... values that end with it:
+    their log probabilities and the updated prior of each."""
+
+    log_post: np.ndarray
+    mu: np.ndarray
+    kappa: np.ndarray
+    beta: np.ndarray
+
+
+def first_run(value: float, prior: Prior) -> Runs:
+    """The first value always starts a run."""
+    return Runs(np.zeros(1), *(np.array([a]) for a in _updated(prior.mu, prior.kappa, prior.beta, value)))
+
+
+def next_runs(runs: Runs, value: float, prior: Prior, hazard: float) -> Runs:
+    """Each run goes on with ``value``, or a new one starts with it."""
+    n = len(runs.log_post)
+    ratios = _gamma_ratios(prior.alpha, 1 << n.bit_length())[:n + 1]
+    alphas = prior.alpha + np.arange(n + 1) / 2.0
+    log_pred = _log_student_t(value, runs.mu, runs.kappa, alphas[1:], runs.beta, ratios[1:])
+    log_new = float(_log_student_t(value, prior.mu, prior.kappa, prior.alpha, prior.beta, ratios[0]))
+    joint = np.concatenate(([_logsumexp(runs.log_post) + math.log(hazard) + log_new],
+                            runs.log_post + math.log1p(-hazard) + log_pred))
+    old, new = _updated(runs.mu, runs.kappa, runs.beta, value), _updated(prior.mu, prior.kappa, prior.beta, value)
+    return Runs(joint - _logsumexp(joint), *(np.concatenate(([b], a)) for a, b in zip(old, new, strict=True)))
+
+
+def _updated(mu, kappa, beta, value: float):
+    return (kappa * mu + value) / (kappa + 1.0), kappa + 1.0, beta + kappa * (value - mu) ** 2 / (2.0 * (kappa + 1.0))
+
+
+@lru_cache(maxsize=32)
+def _gamma_ratios(alpha: float, n: int) -> np.ndarray:
+    """``lgamma(a + 1 / 2) - lgamma(a)`` for runs of 0 to ``n`` values, which have ``a = alpha + length / 2``."""
+    return np.array([math.lgamma(a + 0.5) - math.lgamma(a) for a in (alpha + np.arange(n + 1) / 2.0).tolist()])
 
 
 def run_length_filter_direct(values, hazard: float = 1 / 30, mu0: float = 0.0, kappa0: float = 1.0,

@@ -97,7 +97,8 @@ def test_sleep_record_of_the_last_file_name_wins_in_any_order(spark):
     assert [(r.id, json.loads(r.raw_json)["v"], r.loaded_at.hour) for r in got] == [("a", 9, 1)]
 
 
-@pytest.mark.parametrize("job", [streams.stream_sleep_pages, streams.stream_heart_rate_daily, streams.online_deviation_alerts])
+@pytest.mark.parametrize("job", [streams.stream_sleep_pages, streams.stream_heart_rate_daily, streams.online_deviation_alerts,
+                                 streams.online_regime_changes])
 def test_a_second_call_goes_on_from_the_first(spark, sf0001, job):
     first = sorted(map(repr, job(spark, sf0001).collect()))
     assert sorted(map(repr, job(spark, sf0001).collect())) == first
