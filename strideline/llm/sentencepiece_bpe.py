@@ -106,8 +106,8 @@ def _lookup(merges: Merges, left: np.ndarray, right: np.ndarray) -> tuple[np.nda
     return np.where(merges.pairs[at] == key, merges.rank[at], NO_PAIR), merges.merged[at]
 
 
-def merge_rounds(merges: Merges, words: list[str]) -> list[np.ndarray]:
-    """Symbols of each (non-empty) word after all merges.
+def merge_rounds(merges: Merges, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols of all (non-empty) words after all merges, and where each word's end.
 
     A word falls into stretches, cut between characters that stand side by side
     in no piece: no merge crosses such a cut.  A round merges every occurrence
@@ -128,25 +128,25 @@ def merge_rounds(merges: Merges, words: list[str]) -> list[np.ndarray]:
         starts = np.flatnonzero(np.concatenate(([True], stretch[1:] != stretch[:-1])))
         best = np.minimum.reduceat(rank, starts)
         best = np.repeat(best, np.diff(np.append(starts, len(symbols))))
-        going = best != NO_PAIR
-        if not going.all():
-            left[place[~going]] = symbols[~going] + 1
-            symbols, place, stretch, rank, made, best = (
-                a[going] for a in (symbols, place, stretch, rank, made, best))
-            if not len(symbols):
-                break
-        at = _merges_of_round(merges, symbols, stretch, made, np.flatnonzero(rank == best), best)
+        keep = best != NO_PAIR
+        ended = np.flatnonzero(~keep)
+        left[place[ended]] = symbols[ended] + 1
+        at = np.flatnonzero((rank == best) & keep)
+        if not len(at):
+            break
+        at = _merges_of_round(merges, symbols, stretch, made, at, best)
         symbols[at] = made[at]
-        keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
-        symbols, place, stretch, rank, made = (a[keep] for a in (symbols, place, stretch, rank, made))
-        at -= np.arange(len(at))  # each earlier merge took one symbol away
-        changed = np.unique(np.concatenate((at, at[at > 0] - 1)))
+        at = np.cumsum(keep)[at] - 1  # where the merged symbols lie once the gaps are closed
+        kept = np.flatnonzero(keep)
+        symbols, place, stretch, rank, made = (a[kept] for a in (symbols, place, stretch, rank, made))
+        changed = np.concatenate((at, at[at > 0] - 1))
         rank[changed] = NO_PAIR
         changed = changed[changed < len(symbols) - 1]
         changed = changed[stretch[changed] == stretch[changed + 1]]
         rank[changed], made[changed] = _lookup(merges, symbols[changed], symbols[changed + 1])
-    return [part[part > 0] - 1 for part in np.split(left, ends[:-1])]
+    kept = left > 0
+    return left[kept] - 1, np.cumsum(kept)[ends - 1]
 
 
 def _merges_of_round(merges: Merges, symbols, stretch, made, at: np.ndarray, best: np.ndarray) -> np.ndarray:
@@ -175,12 +175,14 @@ def _merges_of_round(merges: Merges, symbols, stretch, made, at: np.ndarray, bes
 
 def encode_words(merges: Merges, words: list[str]) -> dict[str, bytes]:
     """Packed 32-bit ids of each word; characters without a piece become bytes."""
-    out = {}
-    for word, found in zip(words, merge_rounds(merges, words), strict=True):
-        if found.max() >= merges.size:
-            found = [i for s in found.tolist() for i in (
-                (s,) if s < merges.size else [merges.byte_ids[b] for b in chr(s - merges.size).encode("utf-8", "surrogatepass")])]
-        out[word] = np.asarray(found, np.int32).tobytes()
+    symbols, ends = merge_rounds(merges, words)
+    starts = np.concatenate(([0], ends[:-1]))
+    packed = symbols.astype(np.int32).tobytes()
+    out = {word: packed[4 * start:4 * end] for word, start, end in zip(words, starts.tolist(), ends.tolist(), strict=True)}
+    for i in np.flatnonzero(np.maximum.reduceat(symbols, starts) >= merges.size).tolist():
+        ids = [i for s in symbols[starts[i]:ends[i]].tolist() for i in (
+            (s,) if s < merges.size else [merges.byte_ids[b] for b in chr(s - merges.size).encode("utf-8", "surrogatepass")])]
+        out[words[i]] = np.array(ids, np.int32).tobytes()
     return out
 
 
